@@ -21,7 +21,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     With ``schema`` the columns are typed by it; otherwise every column is
     text unless ``infer`` asks Spark to guess types (an extra pass).
     """
-    reader = spark.read.option("header", True)
+    reader = (spark.read.option("header", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", infer).csv(path)
@@ -68,12 +69,15 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header row.
 
+    Text is written exactly as it is, outer spaces included.
+
     ``single_file`` funnels every row through one task; use it only for
     small exports meant for people.
     """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (df.write.mode("overwrite").option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_json(df: DataFrame, path: str) -> None:
