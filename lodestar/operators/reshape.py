@@ -70,10 +70,16 @@ def aligned_arrays(df: DataFrame, key: str, order: Sequence[str], fields: dict[s
     """
     entry = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"__f{i}") for i, c in enumerate(fields.values())])
     grouped = df.groupBy(key).agg(F.array_sort(F.collect_list(entry)).alias("__rows"))
-    return grouped.select(key, *[F.transform("__rows", lambda r, i=i: r[f"__f{i}"]).alias(name)
+    return grouped.select(key, *[F.transform("__rows", _field_getter(f"__f{i}")).alias(name)
                                  for i, name in enumerate(fields)])
 
 
+def _field_getter(field: str):
+    def get(row: Column) -> Column:
+        return row[field]
+    return get
+
+
 def conversation_context(turns: DataFrame, conv: str, order: str, role: str, text: str,
                          out: str = "messages", speaker: str = "user") -> DataFrame:
     """For each non-blank ``speaker`` turn, the ``{role, content}`` history up to and including it.
