@@ -54,5 +54,5 @@ def iso_date(text) -> Column:
 
 def _sql(c) -> str:
     if isinstance(c, str):
-        return f"`{c}`"
+        return ".".join(f"`{part}`" for part in c.split("."))
     raise TypeError("time helpers take column names")
