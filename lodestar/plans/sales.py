@@ -467,13 +467,14 @@ def catalog_entries(spark: SparkSession, dataset: str, path: str, partition_colu
                     written_at: _dt.datetime) -> DataFrame:
     """Metadata rows for one written Parquet dataset: one per partition folder.
 
-    Row and file counts come from scanning the dataset (file names through
-    ``input_file_name``), so they describe what is on storage.
+    Row and file counts come from scanning the dataset (file paths from the
+    ``_metadata`` column), so they describe what is on storage.
     """
     data = spark.read.parquet(path)
     schema_json = json.dumps(json.loads(data.schema.json()), sort_keys=True)
-    grouped = data.groupBy(*partition_columns).agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct(F.input_file_name()).alias("files"))
+    with_file = data.select(*partition_columns, F.col("_metadata.file_path").alias("__file"))
+    grouped = with_file.groupBy(*partition_columns).agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("__file").alias("files"))
     return grouped.select(
         F.lit(dataset).alias("dataset"), F.lit(path).alias("path"), F.lit("parquet").alias("format"),
         F.lit(",".join(partition_columns)).alias("partition_columns"),
