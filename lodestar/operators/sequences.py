@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.context import ensure_checkpoint_dir
 from lodestar.functions import epoch_seconds, iso_date
 
 
@@ -39,6 +40,18 @@ def moving_average(daily: DataFrame, keys: Sequence[str], date: str, values: dic
     return dated
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where one sorted, bucketed event table feeds both a per-bucket
+    summary and the join back to the events: without it Spark would scan,
+    shuffle and sort the events twice.  It also cuts the lineage, so a lost
+    executor recomputes from the checkpoint rather than from the source.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _bucket(sec: Column, bucket_seconds: int) -> Column:
     return F.floor(sec / F.lit(bucket_seconds)).cast("long")
 
@@ -64,6 +77,7 @@ def sessionize(events: DataFrame, user: str, ts: str, gap_seconds: int = 1800,
     prev = F.lag("__sec").over(w)
     e = e.withColumn("__inner_new", F.when(F.col("__sec") - prev > gap_seconds, 1).otherwise(0))
     e = e.withColumn("__inner_run", F.sum("__inner_new").over(w))
+    e = _materialize(e)
 
     buckets = e.groupBy(user, "__bkt").agg(
         F.min("__sec").alias("__first"),
@@ -106,7 +120,7 @@ def sessionize_capped(events: DataFrame, user: str, ts: str, gap_seconds: int =
     with the longest inactivity session, not with the user.
     """
     gap = sessionize(events, user, ts, gap_seconds, bucket_seconds, out="__gap_id", number_out="__g")
-    gap = gap.withColumn("__sec", epoch_seconds(ts))
+    gap = _materialize(gap.withColumn("__sec", epoch_seconds(ts)))
     starts = gap.groupBy(user, "__g").agg(F.array_sort(F.collect_set("__sec")).alias("__secs"))
     fold = F.expr(
         f"aggregate(__secs, named_struct('s', CAST(NULL AS BIGINT), 'b', CAST(array() AS ARRAY<BIGINT>)), "
@@ -139,6 +153,7 @@ def with_previous(df: DataFrame, key: str, order: Sequence[Column], value: str,
     d = df.withColumn("__bkt", bucket).withColumn("__ord", F.struct(*order))
     w = Window.partitionBy(key, "__bkt").orderBy("__ord")
     d = d.withColumn("__prev_in", F.lag(value).over(w)).withColumn("__pos", F.row_number().over(w))
+    d = _materialize(d)
     last = d.groupBy(key, "__bkt").agg(F.max_by(F.col(value), F.col("__ord")).alias("__last"))
     wb = Window.partitionBy(key).orderBy("__bkt")
     last = last.withColumn("__prev_bkt_last", F.lag("__last").over(wb)).drop("__last")

@@ -69,7 +69,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -77,12 +77,20 @@ def _norm(v):
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "is_integer") and not isinstance(v, int):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return f"{x:.6e}"
+    if isinstance(x, tuple):
+        return str(tuple(_sortable(y) for y in x))
+    return str(x)
+
+
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, _sortable(x)) for x in row)
 
 
 def rows_of(df) -> list[tuple]:
