@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions import first_non_blank as _first_non_blank
 from lodestar.functions import round_half_up_ratio
+from lodestar.operators.joins import broadcast_if_small
 from lodestar.sources.schemas import FLAT_SALE_COLUMNS
 
 
@@ -98,9 +99,10 @@ def impute_group_mean(df: DataFrame, group: str, value: str, lookup: DataFrame |
 
     Keeps every row.  ``value`` becomes a double; it stays null when the key is
     null or the whole group is null.  With ``lookup``, its other columns are
-    left-joined on the group key (no match gives nulls).  The per-group means
-    form a table with one row per key, which adaptive execution broadcasts
-    when it is small.
+    left-joined on the group key (no match gives nulls), broadcast when its
+    row count is under the dimension bound.  The per-group means form a
+    table with one row per key, which adaptive execution broadcasts when it
+    is small.
     """
     means = df.groupBy(group).agg(
         round_half_up_ratio(F.sum(value), F.count(value), scale).alias("__mean")
@@ -112,7 +114,7 @@ def impute_group_mean(df: DataFrame, group: str, value: str, lookup: DataFrame |
         key = lookup_key or group
         if key != group:
             lookup = lookup.withColumnRenamed(key, group)
-        out = out.join(F.broadcast(lookup), on=group, how="left")
+        out = out.join(broadcast_if_small(lookup), on=group, how="left")
     return out
 
 

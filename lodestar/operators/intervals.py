@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions import epoch_micros, round_half_up_ratio, seconds_between
+from lodestar.operators.joins import broadcast_if_small
 
 _DAY_MICROS = 86_400_000_000
 
@@ -48,10 +49,10 @@ def daily_utilization(intervals: DataFrame, capacity: DataFrame, key: str, start
     Each interval counts wholly on the date of its start; overlaps add up;
     intervals without an end add nothing; negative durations are summed as
     given.  ``capacity`` has one row per key with its available ``hours`` per
-    day and is a fixed-size dimension, so it is broadcast.
+    day; it is broadcast when its row count is under the dimension bound.
     """
     busy = intervals.groupBy(F.date_format(start, "yyyy-MM-dd").alias(date_out), F.col(key)).agg(
         F.coalesce(F.sum(seconds_between(start, end)), F.lit(0)).alias("__busy_sec"))
-    joined = busy.join(F.broadcast(capacity.select(key, hours)), on=key, how="inner")
+    joined = busy.join(broadcast_if_small(capacity.select(key, hours)), on=key, how="inner")
     rate = round_half_up_ratio(F.col("__busy_sec"), F.col(hours) * 3600, scale)
     return joined.select(date_out, key, rate.alias(out))

@@ -53,6 +53,23 @@ def nth_ranked_group(df: DataFrame, group: str, measure: str, n: int, out: str =
     return totals.withColumn(rank_out, F.rank().over(w)).filter(F.col(rank_out) == n)
 
 
+def top_winner(df: DataFrame, group: Sequence[str], attr: str, weight: Column | None = None,
+               out_score: str = "score") -> DataFrame:
+    """Per group, the ``attr`` value with the largest score; a tie goes to the smallest ``attr``.
+
+    The score is the row count of each (group, ``attr``) or, with ``weight``,
+    its sum; rows with a null ``attr`` take no part, and a null score ranks
+    last.  Scores are aggregated map-side first; the winner is a
+    ``row_number() == 1`` filter, which Spark runs as a ``WindowGroupLimit``
+    on both sides of the shuffle, so each task sends at most one candidate
+    per group and a group holding most of the rows never sorts in one task.
+    """
+    score = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    scores = df.filter(F.col(attr).isNotNull()).groupBy(*group, attr).agg(score.alias(out_score))
+    w = Window.partitionBy(*group).orderBy(F.col(out_score).desc_nulls_last(), F.col(attr).asc())
+    return scores.withColumn("__pick", F.row_number().over(w)).filter(F.col("__pick") == 1).drop("__pick")
+
+
 def group_max_rows(df: DataFrame, group: str, value: str) -> DataFrame:
     """Every row equal to its group's maximum non-null value; a null key is a group.
 

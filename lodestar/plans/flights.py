@@ -1,7 +1,7 @@
 """Flight-leg and aircraft reports.
 
-``aircraft`` is a fixed 320-row dimension and is broadcast; legs are
-aggregated per aircraft before they meet it.
+``aircraft`` is a small fixed dimension, broadcast after its row count is
+checked; legs are aggregated per aircraft before they meet it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lodestar.context import table
 from lodestar.operators.intervals import daily_utilization, peak_concurrency
-from lodestar.operators.joins import fact_counts
+from lodestar.operators.joins import broadcast_if_small, fact_counts
 from lodestar.operators.ranking import flag_group_best, top_k
 
 
@@ -20,7 +20,7 @@ def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return F.broadcast(table(spark, tables_dir, "aircraft"))
+    return broadcast_if_small(table(spark, tables_dir, "aircraft"))
 
 
 AIRCRAFT_DAILY_UTILIZATION_SQL = """

@@ -25,7 +25,7 @@ from lodestar.operators.aggregates import (
     exact_discrete_quantiles,
 )
 from lodestar.operators.cleaning import flatten_sales, mask_columns
-from lodestar.operators.ranking import nth_ranked_group
+from lodestar.operators.ranking import nth_ranked_group, top_winner
 from lodestar.operators.reshape import collect_item_totals, split_with_position, unpivot_columns
 from lodestar.plans.sales_jobs import (
     CATEGORY_COLUMNS,
@@ -499,6 +499,89 @@ def sales_metadata_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/catalog").filter(F.col("path") == flat_path).select(*CATALOG_COLUMNS)
 
 
+# ------------------------------------------------------ customers and months
+
+TOP_CUSTOMER_PER_COUNTRY_SQL = f"""
+SELECT country, customer_id, total_spent FROM (
+  SELECT country, customer_id, sum(payment_amount) AS total_spent FROM {_FLAT_VIEW}
+  WHERE customer_id IS NOT NULL GROUP BY country, customer_id)
+QUALIFY row_number() OVER (PARTITION BY country ORDER BY total_spent DESC NULLS LAST, customer_id) = 1
+"""
+
+
+def top_customer_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single best-spending customer of each country; a tie goes to the smallest customer id.
+
+    Spend sums every payment amount as given (all statuses, repeated rows
+    included), like the other spend reports; a record without a country forms
+    a group of its own.
+    """
+    best = top_winner(_flat(spark, tables_dir), ["country"], "customer_id", F.col("payment_amount"),
+                      out_score="total_spent")
+    return best.select("country", "customer_id", "total_spent")
+
+
+CATEGORY_MONTH_OVER_MONTH_SQL = f"""
+WITH m AS (
+  SELECT category, strftime(CAST(try_strptime(date, '%Y-%m-%d') AS DATE), '%Y-%m') AS month,
+         sum(payment_amount) AS revenue
+  FROM {_FLAT_VIEW}
+  WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+  GROUP BY 1, 2)
+SELECT m.category, m.month, m.revenue, p.revenue AS previous_revenue, m.revenue - p.revenue AS revenue_change
+FROM m LEFT JOIN m p ON m.category IS NOT DISTINCT FROM p.category
+  AND strftime(CAST(m.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m') = p.month
+"""
+
+
+def category_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per category (as given) and calendar month, with the month before and the change.
+
+    Sales with no valid ``yyyy-MM-dd`` date are left out.  The previous
+    month is the calendar month before, not the previous row: a category
+    with no sales that month gets a null previous revenue and change.  The
+    window runs over monthly totals (one row per category and month), never
+    over sale rows.
+    """
+    flat = _flat(spark, tables_dir).withColumn("__d", iso_date("date")).filter(F.col("__d").isNotNull())
+    monthly = flat.groupBy("category", F.date_format("__d", "yyyy-MM").alias("month"),
+                           (F.year("__d") * 12 + F.month("__d")).alias("__m")).agg(
+        F.sum("payment_amount").alias("revenue"))
+    w = Window.partitionBy("category").orderBy("__m").rangeBetween(-1, -1)
+    return (monthly.withColumn("previous_revenue", F.max("revenue").over(w))
+                   .withColumn("revenue_change", F.col("revenue") - F.col("previous_revenue"))
+                   .select("category", "month", "revenue", "previous_revenue", "revenue_change"))
+
+
+REPEAT_BUYER_RATE_SQL = f"""
+WITH d AS (
+  SELECT country, customer_id,
+         count(DISTINCT CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                             THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END) AS days
+  FROM {_FLAT_VIEW} WHERE customer_id IS NOT NULL GROUP BY country, customer_id)
+SELECT country, count(*) AS customers, count(*) FILTER (WHERE days >= 2) AS repeat_customers,
+       (count(*) FILTER (WHERE days >= 2))::DOUBLE / count(*) AS repeat_rate
+FROM d GROUP BY country
+"""
+
+
+def repeat_buyer_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: buying customers, those who bought on two or more distinct days, and the share.
+
+    A customer counts once per country they bought in; purchase days are
+    valid ``yyyy-MM-dd`` dates, so a sale without one adds the customer but
+    no day.  Distinct (country, customer, day) triples are found with a
+    map-side partial distinct, so a customer holding a large share of the
+    rows sends at most one row per day from each task.
+    """
+    flat = _flat(spark, tables_dir).filter(F.col("customer_id").isNotNull())
+    days = flat.groupBy("country", "customer_id").agg(F.count_distinct(iso_date("date")).alias("__days"))
+    per_country = days.groupBy("country").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("__days") >= 2, True)).alias("repeat_customers"))
+    return per_country.withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
+
+
 # ------------------------------------------------------------------ jobs
 
 def sales_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -516,11 +599,12 @@ def csv_round_trip(df: DataFrame, path: str, typed: dict[str, str]) -> DataFrame
 
 
 __all__ = [
-    "category_revenue_share", "completed_sales_daily_metrics", "customer_category_totals",
+    "category_month_over_month", "category_revenue_share", "completed_sales_daily_metrics", "customer_category_totals",
     "customer_spend_segments", "customer_spend_segments_exact", "daily_revenue_by_segment",
     "daily_sales_calendar_average", "daily_sales_metrics", "daily_sales_moving_average",
     "duplicate_transaction_report", "flat_sales_partition_read", "flatten_sales_to_parquet",
-    "mask_customer_identifiers", "nth_country_revenue", "product_name_tokens", "read_sales",
+    "mask_customer_identifiers", "nth_country_revenue", "product_name_tokens", "read_sales", "repeat_buyer_rate",
     "sales_exact_dedup", "sales_json_round_trip", "sales_metadata_catalog", "sales_metrics",
-    "sales_quality_checks", "sales_window_analysis", "top_products_per_category", "unpivot_sales_charges",
+    "sales_quality_checks", "sales_window_analysis", "top_customer_per_country", "top_products_per_category",
+    "unpivot_sales_charges",
 ]

@@ -3,7 +3,8 @@
 ``staff.manager_id`` is text: digits name the manager's ``employee_id``,
 while ``'NULL'``, the empty string or null mean the employee has no manager.
 Reports that follow reporting lines read it through ``digits_to_long``.
-``departments`` is a fixed 15-row dimension and is broadcast.
+``departments`` is a small fixed dimension, broadcast after its row count is
+checked.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from lodestar.functions import digits_to_long
 from lodestar.operators.aggregates import max_unique_value
 from lodestar.operators.cleaning import impute_group_mean
 from lodestar.operators.hierarchy import reporting_chains, subtree_counts
-from lodestar.operators.joins import k_combinations, label_extremes, named_parent_counts
+from lodestar.operators.joins import broadcast_if_small, k_combinations, label_extremes, named_parent_counts
 from lodestar.operators.ranking import global_max_rows, group_max_rows, top_distinct_per_group
 from lodestar.operators.reshape import collect_sorted_values, repeat_rows
 from lodestar.operators.sequences import punch_hours as _punch_hours
@@ -94,7 +95,7 @@ FROM staff s JOIN departments d ON s.department_id = d.department_id CROSS JOIN
 def salary_extreme_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff rows matched to a department, labelled when they hold the company-wide max or min salary."""
     labelled = label_extremes(_staff(spark, tables_dir), "salary")
-    depts = F.broadcast(_departments(spark, tables_dir).select("department_id", "department_name"))
+    depts = broadcast_if_small(_departments(spark, tables_dir).select("department_id", "department_name"))
     return labelled.join(depts, on="department_id", how="inner").select(
         "employee_id", "first_name", "salary", "department_name", "salary_type")
 
@@ -147,7 +148,7 @@ FROM j WHERE salary = (SELECT max(salary) FROM j)
 
 def global_top_salary_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best-paid staff across departments (ranked after the join), with title and department."""
-    depts = F.broadcast(_departments(spark, tables_dir).select("department_id", "department_name"))
+    depts = broadcast_if_small(_departments(spark, tables_dir).select("department_id", "department_name"))
     joined = _staff(spark, tables_dir).join(depts, on="department_id", how="inner")
     return global_max_rows(joined, "salary").select(
         "employee_id", "first_name", "salary", F.col("title").alias("best_paid_title"), "department_name")
@@ -217,3 +218,30 @@ def staff_reporting_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def manager_total_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct and all-depth report counts for every id named as a manager."""
     return subtree_counts(_links(spark, tables_dir), "employee_id", "manager_id")
+
+
+SALARY_BAND_WIDTH = 25_000
+
+STAFF_SALARY_BANDS_SQL = """
+WITH s AS (SELECT DISTINCT employee_id, department_id, salary FROM staff)
+SELECT s.department_id, d.department_name, CAST(floor(s.salary / 25000) * 25000 AS BIGINT) AS salary_band,
+       count(*) AS staff_count
+FROM s LEFT JOIN departments d ON s.department_id = d.department_id
+GROUP BY 1, 2, 3
+"""
+
+
+def staff_salary_bands(spark: SparkSession, tables_dir: str, width: int = SALARY_BAND_WIDTH) -> DataFrame:
+    """Employees per department and salary band (``width`` wide, named by its lower bound).
+
+    Repeated staff rows count once.  A missing salary gives a null band and
+    an unknown or missing department a null name; both are kept as groups.
+    Counts are taken per (department, band) before the small department
+    table is attached.
+    """
+    staff = _staff(spark, tables_dir).select("employee_id", "department_id", "salary").distinct()
+    band = (F.floor(F.col("salary") / width) * width).cast("long")
+    counts = staff.groupBy("department_id", band.alias("salary_band")).agg(F.count(F.lit(1)).alias("staff_count"))
+    depts = broadcast_if_small(_departments(spark, tables_dir).select("department_id", "department_name"))
+    return counts.join(depts, on="department_id", how="left").select(
+        "department_id", "department_name", "salary_band", "staff_count")

@@ -24,6 +24,9 @@ CASES = [
     (sales.flat_sales_partition_read, sales.FLAT_SALES_JAPAN_SQL),
     (sales.sales_exact_dedup, sales.SALES_EXACT_DEDUP_SQL),
     (sales.sales_metrics, sales.DAILY_SALES_MOVING_AVERAGE_SQL),
+    (sales.top_customer_per_country, sales.TOP_CUSTOMER_PER_COUNTRY_SQL),
+    (sales.category_month_over_month, sales.CATEGORY_MONTH_OVER_MONTH_SQL),
+    (sales.repeat_buyer_rate, sales.REPEAT_BUYER_RATE_SQL),
 ]
 
 

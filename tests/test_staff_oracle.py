@@ -22,6 +22,7 @@ CASES = [
     (staff.department_budget_triples, staff.DEPARTMENT_BUDGET_TRIPLES_SQL),
     (staff.department_salary_lists, staff.DEPARTMENT_SALARY_LISTS_SQL),
     (staff.department_repeat_rows, staff.DEPARTMENT_REPEAT_ROWS_SQL),
+    (staff.staff_salary_bands, staff.STAFF_SALARY_BANDS_SQL),
 ]
 
 
