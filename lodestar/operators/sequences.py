@@ -210,15 +210,19 @@ def active_time(events: DataFrame, key: str, ts: str, kind: str, start_value: st
 
 
 def direct_transitions(df: DataFrame, key: str, order: Sequence[Column], state: Column,
-                       source: str, target: str) -> DataFrame:
+                       source: str, target: str, bucket: Column) -> DataFrame:
     """Distinct keys where a ``source`` state is immediately followed by ``target``.
 
     ``state`` should already be normalised; ``source`` and ``target`` are
-    compared to it as given.
+    compared to it as given.  ``order`` lists plain ascending columns (compared
+    as one struct, nulls first); ``bucket`` is a non-decreasing function of
+    it, such as the year of a start date.  Each row's predecessor comes from
+    ``with_previous``, so a key owning many rows is split by bucket rather
+    than sorted in one task.
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    s = df.withColumn("__state", state).withColumn("__next", F.lead("__state").over(w))
-    return (s.filter((F.col("__state") == source) & (F.col("__next") == target))
+    s = df.withColumn("__state", state)
+    s = with_previous(s, key, order, "__state", "__prev", bucket)
+    return (s.filter((F.col("__state") == target) & (F.col("__prev") == source))
              .select(key).distinct())
 
 

@@ -72,6 +72,6 @@ def employer_transitions(spark: SparkSession, tables_dir: str, source: str = TRA
                          target: str = TRANSITION_TARGET) -> DataFrame:
     """People whose job at ``source`` was immediately followed by a job at ``target``."""
     jobs = table(spark, tables_dir, "job_history")
-    order = [F.col("start_date"), F.col("end_date").asc_nulls_last(), folded("employer"), F.col("position")]
+    order = [F.col("start_date"), F.col("end_date").isNull(), F.col("end_date"), folded("employer"), F.col("position")]
     return direct_transitions(jobs, "user_id", order, folded("employer"), source.strip().lower(),
-                              target.strip().lower())
+                              target.strip().lower(), F.year("start_date"))

@@ -71,3 +71,30 @@ def test_broadcast_if_small_checks_the_row_count(spark):
     joined = spark.range(1000).join(hinted, "id")
     assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 50
+
+
+def test_direct_transitions_match_walk_with_heavy_key(spark):
+    import datetime as dt
+
+    from lodestar.operators.sequences import direct_transitions
+
+    rnd = random.Random(11)
+    rows = []
+    for key in range(40):
+        n = 400 if key == 0 else rnd.randint(0, 6)  # key 0 owns most rows, over many years
+        for i in range(n):
+            day = dt.date(2000, 1, 1) + dt.timedelta(days=rnd.randint(0, 9000))
+            rows.append((key, day, rnd.choice(["a", "b", "c"]), i))
+    df = spark.createDataFrame(rows, "k long, d date, s string, i long")
+    got = {r["k"] for r in direct_transitions(df, "k", [F.col("d"), F.col("i")], F.col("s"), "a", "b",
+                                              F.year("d")).collect()}
+    expected = set()
+    by_key = defaultdict(list)
+    for k, d, s, i in rows:
+        by_key[k].append((d, i, s))
+    for k, items in by_key.items():
+        items.sort()
+        if any(x[2] == "a" and y[2] == "b" for x, y in zip(items, items[1:])):
+            expected.add(k)
+    assert got == expected
+    assert 0 in got
