@@ -106,38 +106,148 @@ def sessionize(events: DataFrame, user: str, ts: str, gap_seconds: int = 1800,
     return numbered.drop(*drop)
 
 
+def _first_point_after(points: DataFrame, keys: Sequence[str], lead: int, reach: int) -> DataFrame:
+    """For each point ``__sec`` of a group, ``__next``: the smallest point over ``__sec + lead``.
+
+    Consecutive points of a group must lie at most ``reach`` apart, so the
+    answer, if any, is in ``(__sec + lead, __sec + lead + reach]``.  Points
+    and queries are bucketed by ``reach``: a window over each (group,
+    bucket), which holds at most ``2 * reach`` rows, answers within the
+    query's bucket, and the smallest point of the following bucket answers
+    the rest.
+    """
+    pts = points.select(*keys, F.col("__sec").alias("__v"), F.lit(1).alias("__is_pt"),
+                        F.lit(None).cast("long").alias("__origin"))
+    queries = points.select(*keys, (F.col("__sec") + F.lit(lead + 1)).alias("__v"), F.lit(0).alias("__is_pt"),
+                            F.col("__sec").alias("__origin"))
+    both = pts.unionByName(queries).withColumn("__bk", _bucket(F.col("__v"), reach))
+    ahead = (Window.partitionBy(*keys, "__bk").orderBy("__v", "__is_pt")
+                   .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    found = (both.withColumn("__in", F.min(F.when(F.col("__is_pt") == 1, F.col("__v"))).over(ahead))
+                 .filter(F.col("__is_pt") == 0))
+    following = pts.groupBy(*keys, (_bucket(F.col("__v"), reach) - 1).alias("__bk")).agg(
+        F.min("__v").alias("__following"))
+    j = found.join(following, on=[*keys, "__bk"], how="left")
+    return j.select(*keys, F.col("__origin").alias("__sec"),
+                    F.coalesce(F.col("__in"), F.col("__following")).alias("__next"))
+
+
+def _chain_from_first(nexts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's chain ``first, next(first), next(next(first)), ...`` with positions ``__idx``.
+
+    Pointer doubling: after a round with jump length ``2^j`` the chain holds
+    its first ``2^(j+1)`` members, and the jump table is composed with itself.
+    Groups whose chain stopped growing leave the jump table, so later rounds
+    only touch long chains.  The number of rounds is the logarithm of the
+    longest chain; every round is a join on unique (group, point) keys.
+    Each round's new members and jump table are checkpointed, so the chain
+    is a union of checkpointed parts and the lineage stays short.
+    """
+    ensure_checkpoint_dir(nexts.sparkSession)
+    jump = _materialize(nexts.filter(F.col("__next").isNotNull())
+                             .select(*keys, F.col("__sec").alias("__b"), F.col("__next").alias("__to")))
+    chain = nexts.groupBy(*keys).agg(F.min("__sec").alias("__b")).withColumn("__idx", F.lit(0).cast("long"))
+    step = 1
+    while True:
+        added = _materialize(chain.join(jump, on=[*keys, "__b"], how="inner")
+                                  .select(*keys, F.col("__to").alias("__b"),
+                                          (F.col("__idx") + F.lit(step)).alias("__idx")))
+        if added.isEmpty():
+            return chain
+        chain = chain.unionByName(added)
+        live = jump.join(added.select(*keys).distinct(), on=list(keys), how="left_semi")
+        second = live.select(*keys, F.col("__b").alias("__to"), F.col("__to").alias("__to2"))
+        jump = _materialize(live.join(second, on=[*keys, "__to"], how="inner")
+                                .select(*keys, "__b", F.col("__to2").alias("__to")))
+        step *= 2
+
+
+def _last_member_at_or_before(points: DataFrame, chain: DataFrame, keys: Sequence[str],
+                              reach: int) -> DataFrame:
+    """For each point, ``__idx`` of the last chain member at or before it (within ``reach``).
+
+    Windows run per (group, bucket of ``reach``); a point with no member
+    earlier in its bucket takes the last member of the bucket before.
+    """
+    pts = points.select(*keys, F.col("__sec").alias("__v"), F.lit(1).alias("__is_pt"),
+                        F.lit(None).cast("long").alias("__idx"))
+    members = chain.select(*keys, F.col("__b").alias("__v"), F.lit(0).alias("__is_pt"), "__idx")
+    both = pts.unionByName(members).withColumn("__bk", _bucket(F.col("__v"), reach))
+    behind = (Window.partitionBy(*keys, "__bk").orderBy("__v", "__is_pt")
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (both.withColumn("__in", F.last("__idx", ignorenulls=True).over(behind))
+                 .filter(F.col("__is_pt") == 1))
+    carried = members.groupBy(*keys, (_bucket(F.col("__v"), reach) + 1).alias("__bk")).agg(
+        F.max("__idx").alias("__carry"))
+    j = found.join(carried, on=[*keys, "__bk"], how="left")
+    return j.select(*keys, F.col("__v").alias("__sec"), F.coalesce(F.col("__in"), F.col("__carry")).alias("__idx"))
+
+
+def _folded_chain(points: DataFrame, keys: Sequence[str], cap_seconds: int) -> DataFrame:
+    """Chain of session starts per group, folding the group's sorted seconds in one array.
+
+    For groups whose size is bounded by the caller: the ``aggregate``
+    higher-order function walks the seconds JVM-side and keeps each second
+    more than ``cap_seconds`` after the current start.
+    """
+    fold = F.expr(
+        f"aggregate(__secs, named_struct('s', CAST(NULL AS BIGINT), 'b', CAST(array() AS ARRAY<BIGINT>)), "
+        f"(acc, x) -> IF(acc.s IS NULL OR x - acc.s > {int(cap_seconds)}, "
+        f"named_struct('s', x, 'b', array_append(acc.b, x)), acc), acc -> acc.b)"
+    )
+    starts = points.groupBy(*keys).agg(F.array_sort(F.collect_set("__sec")).alias("__secs"))
+    return starts.select(*keys, F.posexplode(fold).alias("__idx", "__b")).select(
+        *keys, "__b", F.col("__idx").cast("long").alias("__idx"))
+
+
 def sessionize_capped(events: DataFrame, user: str, ts: str, gap_seconds: int = 1800,
                       cap_seconds: int = 7200, bucket_seconds: int = 3600,
-                      out: str = "session_id") -> DataFrame:
+                      out: str = "session_id", fold_limit: int = 50_000) -> DataFrame:
     """Sessions split by inactivity and also capped in length.
 
     Inside each inactivity session, a new session starts at the first event
     whose whole-second time is strictly more than ``cap_seconds`` after the
     current session's first event; the cap then restarts from that event.
-    Each boundary depends on the one before, so the boundaries of an
-    inactivity session are found by folding its sorted distinct seconds with
-    the ``aggregate`` higher-order function (JVM-side); memory per task grows
-    with the longest inactivity session, not with the user.
+    Sessions are numbered per user from 0, as in ``sessionize``.
+
+    Each start depends on the one before, so the starts form a chain.
+    Inactivity sessions spanning at most ``cap_seconds`` are one session.
+    Longer ones with at most ``fold_limit`` events fold their sorted
+    distinct seconds in one array (bounded per row).  Longer ones still are
+    never gathered: every distinct second ``t`` points to the first second
+    after ``t + cap_seconds`` (always within ``gap_seconds`` more, since the
+    session has no longer pause), and the chain from the session's first
+    second is followed by pointer doubling.  Each second then takes the last
+    start at or before it (always within ``cap_seconds + gap_seconds``).
+    The windows of every step run per (user, inactivity session, time
+    bucket), so no task sorts a whole inactivity session.
     """
     gap = sessionize(events, user, ts, gap_seconds, bucket_seconds, out="__gap_id", number_out="__g")
     gap = _materialize(gap.withColumn("__sec", epoch_seconds(ts)))
-    starts = gap.groupBy(user, "__g").agg(F.array_sort(F.collect_set("__sec")).alias("__secs"))
-    fold = F.expr(
-        f"aggregate(__secs, named_struct('s', CAST(NULL AS BIGINT), 'b', CAST(array() AS ARRAY<BIGINT>)), "
-        f"(acc, x) -> IF(acc.s IS NULL OR x - acc.s > {int(cap_seconds)}, "
-        f"named_struct('s', x, 'b', array_append(acc.b, x)), acc), acc -> acc.b)"
-    )
-    starts = starts.select(user, "__g", fold.alias("__starts"))
+    keys = [user, "__g"]
+    spans = gap.groupBy(*keys).agg((F.max("__sec") - F.min("__sec")).alias("__span"),
+                                   F.count(F.lit(1)).alias("__events"))
+    long_spans = spans.filter(F.col("__span") > cap_seconds)
+    points = gap.join(long_spans.select(*keys), on=keys, how="left_semi").select(*keys, "__sec").distinct()
+    small_keys = long_spans.filter(F.col("__events") <= fold_limit).select(*keys)
+    chain = _folded_chain(points.join(small_keys, on=keys, how="left_semi"), keys, cap_seconds)
+    huge_keys = long_spans.filter(F.col("__events") > fold_limit).select(*keys)
+    if not huge_keys.isEmpty():
+        huge_points = _materialize(points.join(huge_keys, on=keys, how="left_semi"))
+        nexts = _first_point_after(huge_points, keys, cap_seconds, max(gap_seconds, 1))
+        chain = chain.unionByName(_chain_from_first(nexts, keys))
+    chain = _materialize(chain)
+    idx = _last_member_at_or_before(points, chain, keys, cap_seconds + max(gap_seconds, 1))
+    chain_sizes = chain.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
+    sizes = spans.join(chain_sizes, on=keys, how="left").select(
+        *keys, F.coalesce(F.col("__size"), F.lit(1)).alias("__size"))
     wg = Window.partitionBy(user).orderBy("__g")
-    starts = starts.withColumn(
-        "__offset",
-        F.coalesce(F.sum(F.size("__starts")).over(wg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    joined = gap.join(starts, on=[user, "__g"], how="inner")
-    idx = F.size(F.filter("__starts", lambda s: s <= F.col("__sec"))) - 1
-    n = (F.col("__offset") + idx).cast("long")
+    offsets = sizes.select(*keys, F.coalesce(F.sum("__size").over(wg.rowsBetween(Window.unboundedPreceding, -1)),
+                                             F.lit(0)).alias("__offset"))
+    joined = gap.join(offsets, on=keys, how="inner").join(idx, on=[*keys, "__sec"], how="left")
+    n = (F.col("__offset") + F.coalesce(F.col("__idx"), F.lit(0))).cast("long")
     return (joined.withColumn(out, F.concat(F.col(user).cast("string"), F.lit("--S"), n.cast("string")))
-                  .drop("__gap_id", "__g", "__sec", "__starts", "__offset"))
+                  .drop("__gap_id", "__g", "__sec", "__offset", "__idx"))
 
 
 def with_previous(df: DataFrame, key: str, order: Sequence[Column], value: str, out: str,

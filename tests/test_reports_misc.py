@@ -44,6 +44,30 @@ def test_capped_sessions_small_case(spark):
     assert got[8] == "1--S0" and got[9] == "1--S1" and got[12] == got[11]
 
 
+def test_capped_sessions_long_unbroken_activity(spark):
+    import random
+
+    rnd = random.Random(5)
+    base = dt.datetime(2025, 3, 1, 0, 0, 0)
+    rows, by_user, eid = [], {}, 0
+    for user, steps in ((7, 900), (8, 40), (9, 3)):
+        sec = rnd.randint(0, 5000)
+        for _ in range(steps):  # user 7 never pauses over 30 minutes for days: one long inactivity session
+            sec += rnd.choice([0, 1, 7, 600, 1799, 1800, 1800, rnd.randint(0, 1800)])
+            if user != 7 and rnd.random() < 0.1:
+                sec += 1801
+            rows.append((eid, user, base + dt.timedelta(seconds=sec, microseconds=rnd.randint(0, 999999))))
+            by_user.setdefault(user, []).append((eid, sec))
+            eid += 1
+    df = spark.createDataFrame(rows, "event_id long, user_id long, event_time timestamp_ntz")
+    expected = _capped_brute(by_user)
+    assert len({v for k, v in expected.items() if v.startswith("7--")}) > 40
+    for fold_limit in (50_000, 100):  # the array fold, then pointer doubling for user 7's long session
+        got = {r.event_id: r.session_id
+               for r in sessionize_capped(df, "user_id", "event_time", fold_limit=fold_limit).collect()}
+        assert got == expected
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_capped_sessions_match_walk(spark, dataset):
     events = web.unique_events(spark, _tables(dataset)).filter(F.col("user_id").isNotNull())
