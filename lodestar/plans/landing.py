@@ -8,10 +8,11 @@ number, raw text and arrival time, and never fails the job.
 The current-state table keeps one row per ``transaction_id``: the line
 latest in arrival order (``batch_id``, then ``line_no``).  Merging is a
 max-by-arrival, so merging files in any grouping or order gives the same
-table.  Each merge writes a new snapshot folder and then records the files
-it merged in a ledger; a file already in the ledger is skipped, so re-running
-a batch changes nothing and a merge interrupted before its ledger entry is
-simply redone.
+table.  The table is kept in hash buckets of ``transaction_id``; a merge
+rewrites only the buckets it touches, writes a new bucket map, and then
+records the files it merged in a ledger.  A file already in the ledger is
+skipped, so re-running a batch changes nothing and a merge interrupted
+before its ledger entry is simply redone.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from lodestar.context import ensure_checkpoint_dir, fresh_dir, table
 from lodestar.operators.cleaning import latest_per_key, sale_flat_columns
 from lodestar.sources.files import write_parquet
 from lodestar.sources.json_records import parse_sale_json
-from lodestar.sources.schemas import FLAT_SALE_SCHEMA
+from lodestar.sources.schemas import FLAT_SALE_SCHEMA, LANDING_SCHEMA
 
 FLAT_COLUMNS = FLAT_SALE_SCHEMA.fieldNames()
 LANDED_COLUMNS = FLAT_COLUMNS + ["channel", "discount", "batch_id", "line_no"]
@@ -153,19 +154,50 @@ def current_version(spark: SparkSession, root: str) -> int:
     return ledger.agg(F.max("version")).first()[0] or 0
 
 
+CURRENT_BUCKETS = 64
+
+
+def _bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _bucket_map(spark: SparkSession, root: str, version: int) -> dict[int, str]:
+    """Bucket -> data folder of the committed ``version`` (at most one row per bucket)."""
+    if version == 0:
+        return {}
+    rows = spark.read.parquet(f"{root}/manifest/v={version}").collect()
+    return {r["bucket"]: r["path"] for r in rows}
+
+
+def _landed_schema(spark: SparkSession):
+    empty = spark.createDataFrame([], LANDING_SCHEMA)
+    return flat_landed(parse_lines(empty)).schema
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The current-state table at ``root``, or None before the first merge."""
     version = current_version(spark, root)
     if version == 0:
         return None
-    return spark.read.parquet(f"{root}/snapshots/v={version}").select(*LANDED_COLUMNS)
+    paths = sorted(_bucket_map(spark, root, version).values())
+    schema = _landed_schema(spark)
+    if not paths:
+        return spark.createDataFrame([], schema).select(*LANDED_COLUMNS)
+    return spark.read.schema(schema).parquet(*paths).select(*LANDED_COLUMNS)
 
 
-def merge_landing(lines: DataFrame, root: str) -> DataFrame:
+def merge_landing(lines: DataFrame, root: str, buckets: int = CURRENT_BUCKETS) -> DataFrame:
     """Upsert landed ``lines`` into the current-state table at ``root``; return the new state.
 
-    Files (``batch_id``, ``file_name``) already in the ledger are skipped.
-    Malformed lines of the merged files go to ``quarantine/v=<version>``.
+    The table is split into ``buckets`` hash buckets of ``transaction_id``.
+    A merge rewrites only the buckets its valid lines fall in, so its cost
+    follows the batch, not the table.  Each attempt writes its buckets to a
+    folder of its own, then the complete bucket map of the new version, and
+    commits by recording the merged files in the ledger; a replay after a
+    crash rewrites the map and commits, and readers only ever follow the
+    map of the last committed version.  Files (``batch_id``, ``file_name``)
+    already in the ledger are skipped.  Malformed lines of the merged files
+    go to ``quarantine/v=<version>``.
     """
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
@@ -180,12 +212,22 @@ def merge_landing(lines: DataFrame, root: str) -> DataFrame:
     nxt = version + 1
     parsed = parse_lines(fresh)
     write_parquet(quarantined(parsed), f"{root}/quarantine/v={nxt}")
-    candidates = flat_landed(parsed)
-    current = read_current(spark, root)
-    if current is not None:
+    candidates = flat_landed(parsed).withColumn("bucket", _bucket_of("transaction_id", buckets))
+    candidates = candidates.checkpoint(eager=True)
+    touched = sorted(r["bucket"] for r in candidates.select("bucket").distinct().collect())
+    bucket_map = _bucket_map(spark, root, version)
+    old_paths = [bucket_map[b] for b in touched if b in bucket_map]
+    if old_paths:
+        current = (spark.read.schema(_landed_schema(spark)).parquet(*old_paths)
+                        .withColumn("bucket", _bucket_of("transaction_id", buckets)))
         candidates = current.unionByName(candidates)
     merged = latest_per_key(candidates, "transaction_id", ["batch_id", "line_no"])
-    write_parquet(merged, f"{root}/snapshots/v={nxt}")
+    attempt = fresh_dir(spark, f"v{nxt}").rsplit("/", 1)[1]
+    data = f"{root}/data/{attempt}"
+    write_parquet(merged.select(*LANDED_COLUMNS, "bucket"), data, ("bucket",))
+    bucket_map.update({b: f"{data}/bucket={b}" for b in touched})
+    spark.createDataFrame(sorted(bucket_map.items()), "bucket int, path string").write.mode("overwrite").parquet(
+        f"{root}/manifest/v={nxt}")
     files = fresh.select("batch_id", "file_name").distinct().withColumn("version", F.lit(nxt))
     files.write.mode("append").parquet(f"{root}/ledger")
     return read_current(spark, root)

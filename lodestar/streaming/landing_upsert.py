@@ -2,9 +2,11 @@
 
 The stream reads landing files (declared schema); each micro-batch is merged
 with ``lodestar.plans.landing.merge_landing``.  The merge skips files it
-has already recorded in its ledger and writes each new state to a fresh
-snapshot folder before recording it, so a micro-batch replayed after a crash
-or a restart changes nothing: the table holds each line exactly once.
+has already recorded in its ledger, rewrites only the hash buckets of the
+table that the micro-batch touches, and commits a new bucket map by
+recording the files, so a micro-batch replayed after a crash or a restart
+changes nothing: the table holds each line exactly once, and a micro-batch
+costs work in proportion to itself, not to the table.
 Malformed lines go to the table's quarantine as a side output.
 """
 

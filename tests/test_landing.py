@@ -78,3 +78,36 @@ def test_audit_counts(spark):
     audit = {r.batch_id: r for r in landing.batch_audit(_lines(spark, ODD_LINES)).collect()}
     assert (audit[1].lines, audit[1].valid, audit[1].malformed, audit[1].new_ids, audit[1].repeat_ids) == (7, 2, 5, 2, 0)
     assert (audit[2].lines, audit[2].valid, audit[2].new_ids, audit[2].repeat_ids) == (2, 2, 0, 2)
+
+
+def _many_lines(spark, batch, ids, status):
+    # Invented sale lines for the test.
+    rows = [(batch, i + 1, f'{{"transaction_id":"T{t}","payment":{{"amount":{t}.5,"status":"{status}"}}}}')
+            for i, t in enumerate(ids)]
+    return _lines(spark, rows)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    root = str(tmp_path / f"buckets-{uuid.uuid4().hex}")
+    landing.merge_landing(_many_lines(spark, 1, range(200), "pending"), root, buckets=16)
+    first = landing._bucket_map(spark, root, 1)
+    assert len(first) == 16
+    state = landing.merge_landing(_many_lines(spark, 2, [5], "completed"), root, buckets=16)
+    second = landing._bucket_map(spark, root, 2)
+    changed = [b for b in second if second[b] != first[b]]
+    assert len(changed) == 1
+    got = {r.transaction_id: r.status for r in state.collect()}
+    assert len(got) == 200 and got["T5"] == "completed" and got["T6"] == "pending"
+
+
+def test_stale_bucket_map_of_a_crashed_merge_is_ignored(spark, tmp_path):
+    root = str(tmp_path / f"crash-{uuid.uuid4().hex}")
+    landing.merge_landing(_many_lines(spark, 1, range(50), "pending"), root, buckets=8)
+    # A merge that died after writing its bucket map but before its ledger entry.
+    spark.createDataFrame([(0, f"{root}/data/missing/bucket=0")], "bucket int, path string").write.parquet(
+        f"{root}/manifest/v=2")
+    assert landing.read_current(spark, root).count() == 50
+    replay = landing.merge_landing(_many_lines(spark, 2, range(40, 60), "completed"), root, buckets=8)
+    got = {r.transaction_id: r.status for r in replay.collect()}
+    assert len(got) == 60 and got["T45"] == "completed" and got["T10"] == "pending"
+    assert landing.current_version(spark, root) == 2
