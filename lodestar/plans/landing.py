@@ -161,12 +161,16 @@ def _bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _bucket_map(spark: SparkSession, root: str, version: int) -> dict[int, str]:
-    """Bucket -> data folder of the committed ``version`` (at most one row per bucket)."""
+def _bucket_map(spark: SparkSession, root: str, version: int) -> tuple[dict[int, str], int | None]:
+    """Bucket -> data folder of the committed ``version``, and the table's bucket count.
+
+    The map has at most one row per bucket.  The count is None while the
+    table holds no rows.
+    """
     if version == 0:
-        return {}
+        return {}, None
     rows = spark.read.parquet(f"{root}/manifest/v={version}").collect()
-    return {r["bucket"]: r["path"] for r in rows}
+    return {r["bucket"]: r["path"] for r in rows}, (rows[0]["buckets"] if rows else None)
 
 
 def _landed_schema(spark: SparkSession):
@@ -174,22 +178,27 @@ def _landed_schema(spark: SparkSession):
     return flat_landed(parse_lines(empty)).schema
 
 
+def _read_buckets(spark: SparkSession, paths: list[str]) -> DataFrame:
+    schema = _landed_schema(spark)
+    if not paths:
+        return spark.createDataFrame([], schema).select(*LANDED_COLUMNS)
+    return spark.read.schema(schema).parquet(*sorted(paths)).select(*LANDED_COLUMNS)
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The current-state table at ``root``, or None before the first merge."""
     version = current_version(spark, root)
     if version == 0:
         return None
-    paths = sorted(_bucket_map(spark, root, version).values())
-    schema = _landed_schema(spark)
-    if not paths:
-        return spark.createDataFrame([], schema).select(*LANDED_COLUMNS)
-    return spark.read.schema(schema).parquet(*paths).select(*LANDED_COLUMNS)
+    return _read_buckets(spark, list(_bucket_map(spark, root, version)[0].values()))
 
 
 def merge_landing(lines: DataFrame, root: str, buckets: int = CURRENT_BUCKETS) -> DataFrame:
     """Upsert landed ``lines`` into the current-state table at ``root``; return the new state.
 
-    The table is split into ``buckets`` hash buckets of ``transaction_id``.
+    The table is split into hash buckets of ``transaction_id``; ``buckets``
+    sets their number when the table gets its first rows (choose it so one
+    bucket holds about a file's worth of rows) and is ignored afterwards.
     A merge rewrites only the buckets its valid lines fall in, so its cost
     follows the batch, not the table.  Each attempt writes its buckets to a
     folder of its own, then the complete bucket map of the new version, and
@@ -197,7 +206,9 @@ def merge_landing(lines: DataFrame, root: str, buckets: int = CURRENT_BUCKETS) -
     crash rewrites the map and commits, and readers only ever follow the
     map of the last committed version.  Files (``batch_id``, ``file_name``)
     already in the ledger are skipped.  Malformed lines of the merged files
-    go to ``quarantine/v=<version>``.
+    go to ``quarantine/v=<version>``.  Lines are parsed once; the merge
+    shuffles once, by bucket, and each task then picks the latest line per
+    id and writes its buckets.
     """
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
@@ -210,27 +221,28 @@ def merge_landing(lines: DataFrame, root: str, buckets: int = CURRENT_BUCKETS) -
     if fresh.isEmpty():
         return read_current(spark, root)
     nxt = version + 1
-    parsed = parse_lines(fresh)
+    bucket_map, stored = _bucket_map(spark, root, version)
+    buckets = stored or buckets
+    parsed = parse_lines(fresh).checkpoint(eager=True)
     write_parquet(quarantined(parsed), f"{root}/quarantine/v={nxt}")
     candidates = flat_landed(parsed).withColumn("bucket", _bucket_of("transaction_id", buckets))
-    candidates = candidates.checkpoint(eager=True)
     touched = sorted(r["bucket"] for r in candidates.select("bucket").distinct().collect())
-    bucket_map = _bucket_map(spark, root, version)
     old_paths = [bucket_map[b] for b in touched if b in bucket_map]
     if old_paths:
-        current = (spark.read.schema(_landed_schema(spark)).parquet(*old_paths)
-                        .withColumn("bucket", _bucket_of("transaction_id", buckets)))
+        current = _read_buckets(spark, old_paths).withColumn("bucket", _bucket_of("transaction_id", buckets))
         candidates = current.unionByName(candidates)
-    merged = latest_per_key(candidates, "transaction_id", ["batch_id", "line_no"])
+    by_bucket = candidates.repartition("bucket")
+    merged = latest_per_key(by_bucket, ["bucket", "transaction_id"], ["batch_id", "line_no"])
     attempt = fresh_dir(spark, f"v{nxt}").rsplit("/", 1)[1]
     data = f"{root}/data/{attempt}"
-    write_parquet(merged.select(*LANDED_COLUMNS, "bucket"), data, ("bucket",))
+    merged.select(*LANDED_COLUMNS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(data)
     bucket_map.update({b: f"{data}/bucket={b}" for b in touched})
-    spark.createDataFrame(sorted(bucket_map.items()), "bucket int, path string").write.mode("overwrite").parquet(
+    entries = [(b, path, buckets) for b, path in sorted(bucket_map.items())]
+    spark.createDataFrame(entries, "bucket int, path string, buckets int").write.mode("overwrite").parquet(
         f"{root}/manifest/v={nxt}")
     files = fresh.select("batch_id", "file_name").distinct().withColumn("version", F.lit(nxt))
     files.write.mode("append").parquet(f"{root}/ledger")
-    return read_current(spark, root)
+    return _read_buckets(spark, list(bucket_map.values()))
 
 
 def landing_upsert_current(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,10 +90,11 @@ def _many_lines(spark, batch, ids, status):
 def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
     root = str(tmp_path / f"buckets-{uuid.uuid4().hex}")
     landing.merge_landing(_many_lines(spark, 1, range(200), "pending"), root, buckets=16)
-    first = landing._bucket_map(spark, root, 1)
-    assert len(first) == 16
-    state = landing.merge_landing(_many_lines(spark, 2, [5], "completed"), root, buckets=16)
-    second = landing._bucket_map(spark, root, 2)
+    first, count = landing._bucket_map(spark, root, 1)
+    assert len(first) == 16 and count == 16
+    state = landing.merge_landing(_many_lines(spark, 2, [5], "completed"), root, buckets=99)  # count is kept
+    second, count = landing._bucket_map(spark, root, 2)
+    assert count == 16
     changed = [b for b in second if second[b] != first[b]]
     assert len(changed) == 1
     got = {r.transaction_id: r.status for r in state.collect()}
@@ -104,7 +105,7 @@ def test_stale_bucket_map_of_a_crashed_merge_is_ignored(spark, tmp_path):
     root = str(tmp_path / f"crash-{uuid.uuid4().hex}")
     landing.merge_landing(_many_lines(spark, 1, range(50), "pending"), root, buckets=8)
     # A merge that died after writing its bucket map but before its ledger entry.
-    spark.createDataFrame([(0, f"{root}/data/missing/bucket=0")], "bucket int, path string").write.parquet(
+    spark.createDataFrame([(0, f"{root}/data/missing/bucket=0", 8)], "bucket int, path string, buckets int").write.parquet(
         f"{root}/manifest/v=2")
     assert landing.read_current(spark, root).count() == 50
     replay = landing.merge_landing(_many_lines(spark, 2, range(40, 60), "completed"), root, buckets=8)
