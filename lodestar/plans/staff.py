@@ -32,8 +32,12 @@ def _departments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(employee_id, manager_id as a number or null) over distinct staff rows."""
-    return (_staff(spark, tables_dir).distinct()
+    """(employee_id, manager_id as a number or null) over distinct staff rows.
+
+    Rows equal in ``employee_id`` are copies, so only the two columns used
+    are read and de-duplicated.
+    """
+    return (_staff(spark, tables_dir).select("employee_id", "manager_id").distinct()
             .select("employee_id", digits_to_long("manager_id").alias("manager_id")))
 
 
@@ -68,7 +72,8 @@ FROM c JOIN (SELECT DISTINCT employee_id, first_name FROM s) e ON e.employee_id
 
 def direct_reports_named(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Managers present in the staff table with their first name and distinct direct reports."""
-    staff = _staff(spark, tables_dir).distinct().withColumn("__mgr", digits_to_long("manager_id"))
+    staff = (_staff(spark, tables_dir).select("employee_id", "manager_id", "first_name").distinct()
+                  .withColumn("__mgr", digits_to_long("manager_id")))
     return named_parent_counts(staff, "employee_id", "__mgr", "first_name")
 
 
@@ -108,8 +113,12 @@ SELECT max(salary) AS salary FROM (
 
 
 def max_unique_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The largest salary held by exactly one (distinct) staff row; one row, null if none."""
-    return max_unique_value(_staff(spark, tables_dir).distinct(), "salary")
+    """The largest salary held by exactly one (distinct) staff row; one row, null if none.
+
+    Staff rows equal in ``employee_id`` are copies, so distinct (id, salary)
+    pairs stand for distinct rows and the scan reads just those two columns.
+    """
+    return max_unique_value(_staff(spark, tables_dir).select("employee_id", "salary").distinct(), "salary")
 
 
 TOP3_SALARIES_PER_DEPARTMENT_SQL = """
