@@ -196,6 +196,15 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 def merge_landing(lines: DataFrame, root: str, buckets: int = CURRENT_BUCKETS) -> DataFrame:
     """Upsert landed ``lines`` into the current-state table at ``root``; return the new state.
 
+    See :func:`commit_landing` for how the merge works.
+    """
+    commit_landing(lines, root, buckets)
+    return read_current(lines.sparkSession, root)
+
+
+def commit_landing(lines: DataFrame, root: str, buckets: int = CURRENT_BUCKETS) -> int:
+    """Upsert landed ``lines`` into the current-state table at ``root``; return the committed version.
+
     The table is split into hash buckets of ``transaction_id``; ``buckets``
     sets their number when the table gets its first rows (choose it so one
     bucket holds about a file's worth of rows) and is ignored afterwards.
@@ -219,7 +228,7 @@ def merge_landing(lines: DataFrame, root: str, buckets: int = CURRENT_BUCKETS) -
         fresh = lines.join(ledger.select("batch_id", "file_name"), on=["batch_id", "file_name"], how="left_anti")
     fresh = fresh.checkpoint(eager=True)
     if fresh.isEmpty():
-        return read_current(spark, root)
+        return version
     nxt = version + 1
     bucket_map, stored = _bucket_map(spark, root, version)
     buckets = stored or buckets
@@ -242,7 +251,7 @@ def merge_landing(lines: DataFrame, root: str, buckets: int = CURRENT_BUCKETS) -
         f"{root}/manifest/v={nxt}")
     files = fresh.select("batch_id", "file_name").distinct().withColumn("version", F.lit(nxt))
     files.write.mode("append").parquet(f"{root}/ledger")
-    return _read_buckets(spark, list(bucket_map.values()))
+    return nxt
 
 
 def landing_upsert_current(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming upsert of landed sale lines into the current-state sales table.
 
 The stream reads landing files (declared schema); each micro-batch is merged
-with ``lodestar.plans.landing.merge_landing``.  The merge skips files it
+with ``lodestar.plans.landing.commit_landing``.  The merge skips files it
 has already recorded in its ledger, rewrites only the hash buckets of the
 table that the micro-batch touches, and commits a new bucket map by
 recording the files, so a micro-batch replayed after a crash or a restart
@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.context import ensure_checkpoint_dir
-from lodestar.plans.landing import merge_landing, read_current
+from lodestar.plans.landing import commit_landing, read_current
 from lodestar.sources.schemas import LANDING_SCHEMA
 
 
@@ -35,7 +35,7 @@ def start_landing_upsert(spark: SparkSession, source_dir: str, table_root: str,
     lines = reader.parquet(source_dir)
 
     def upsert(batch, epoch_id):
-        merge_landing(batch, table_root)
+        commit_landing(batch, table_root)
 
     writer = lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
