@@ -9,6 +9,7 @@ from lodestar.context import table
 from lodestar.operators.aggregates import word_count
 from lodestar.operators.reshape import conversation_context as _context
 from lodestar.operators.reshape import first_by_order
+from lodestar.operators.sequences import with_previous
 
 
 def _turns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +48,40 @@ WHERE word <> '' GROUP BY word
 def chat_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts across all chat texts with a lower-case ASCII letter tokeniser."""
     return word_count(_turns(spark, tables_dir).filter(F.col("content").isNotNull()), "content")
+
+
+ASSISTANT_REPLY_LATENCY_SQL = """
+WITH t AS (SELECT conv_id, turn, min({'s': sent_at, 'r': role}) AS f FROM chat_turns GROUP BY conv_id, turn),
+     p AS (SELECT conv_id, f.s AS sent_at, f.r AS role,
+                  lag(f.s) OVER (PARTITION BY conv_id ORDER BY turn) AS prev_at,
+                  lag(f.r) OVER (PARTITION BY conv_id ORDER BY turn) AS prev_role FROM t)
+SELECT conv_id, count(*) AS replies,
+       avg(date_diff('microsecond', prev_at, sent_at) / 1e6) AS avg_reply_seconds,
+       max(date_diff('microsecond', prev_at, sent_at) / 1e6) AS max_reply_seconds
+FROM p WHERE role = 'assistant' AND prev_role = 'user' GROUP BY conv_id
+"""
+
+TURN_BUCKET = 256
+
+
+def assistant_reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per conversation: assistant turns that answer a user turn, and the mean and longest wait.
+
+    A reply is an assistant turn whose previous turn (by turn number) is a
+    user turn, blank or not; the wait is the time between the two, in
+    seconds.  A turn stored twice counts once, as its earliest-sent copy.
+    Previous turns come from windows over (conversation, block of turn
+    numbers) stitched by a small per-block table, so a very long
+    conversation is not sorted in one task.
+    """
+    first = _turns(spark, tables_dir).groupBy("conv_id", "turn").agg(
+        F.min(F.struct("sent_at", "role")).alias("__f"))
+    turns = first.select("conv_id", "turn", F.col("__f.sent_at").alias("sent_at"), F.col("__f.role").alias("role"),
+                         F.col("__f").alias("__cur"))
+    paired = with_previous(turns, "conv_id", [F.col("turn")], "__cur", "__prev",
+                           F.floor(F.col("turn") / TURN_BUCKET))
+    replies = paired.filter((F.col("role") == "assistant") & (F.col("__prev.role") == "user"))
+    wait = F.expr("timestampdiff(MICROSECOND, __prev.sent_at, sent_at)") / F.lit(1e6)
+    return replies.groupBy("conv_id").agg(
+        F.count(F.lit(1)).alias("replies"), F.avg(wait).alias("avg_reply_seconds"),
+        F.max(wait).alias("max_reply_seconds"))

@@ -25,6 +25,7 @@ CASES = [
     (users.employer_transitions, users.EMPLOYER_TRANSITIONS_SQL),
     (chat.conversation_context, chat.CONVERSATION_CONTEXT_SQL),
     (chat.chat_word_count, chat.CHAT_WORD_COUNT_SQL),
+    (chat.assistant_reply_latency, chat.ASSISTANT_REPLY_LATENCY_SQL),
 ]
 
 
