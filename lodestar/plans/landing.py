@@ -118,17 +118,29 @@ def parse_landing_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ingest_landing(lines: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
-    """Parse landed lines; write valid rows (by country, category) and the quarantine.
+def parse_once(lines: DataFrame) -> DataFrame:
+    """Parsed landing lines checkpointed, so several outputs share one JSON parse."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    return parse_lines(lines).checkpoint(eager=True)
 
-    Both writes overwrite their folders.  Returns the valid rows as written.
+
+def ingest_parsed(parsed: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
+    """Write valid parsed lines (by country, category) and the quarantine; return the valid rows.
+
+    Both writes overwrite their folders.
     """
-    parsed = parse_lines(lines)
     write_parquet(flat_landed(parsed), valid_path, ("country", "category"))
     write_parquet(quarantined(parsed), quarantine_path)
-    spark = lines.sparkSession
     schema = flat_landed(parsed).schema
-    return spark.read.schema(schema).parquet(valid_path).select(*LANDED_COLUMNS)
+    return parsed.sparkSession.read.schema(schema).parquet(valid_path).select(*LANDED_COLUMNS)
+
+
+def ingest_landing(lines: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
+    """Parse landed lines once; write valid rows (by country, category) and the quarantine.
+
+    Both writes overwrite their folders.  Returns the valid rows as written.
+    """
+    return ingest_parsed(parse_once(lines), valid_path, quarantine_path)
 
 
 def landing_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,8 +279,12 @@ def batch_audit(lines: DataFrame) -> DataFrame:
 
     An id is new in the first batch where it appears in a valid line.
     """
-    parsed = parse_lines(lines).select("batch_id", "received_at", "is_corrupt",
-                                       F.col("sale.transaction_id").alias("tid"))
+    return audit_parsed(parse_lines(lines))
+
+
+def audit_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`batch_audit` over lines already parsed by :func:`parse_lines`."""
+    parsed = parsed.select("batch_id", "received_at", "is_corrupt", F.col("sale.transaction_id").alias("tid"))
     first_seen = (parsed.filter(~F.col("is_corrupt")).groupBy("tid")
                         .agg(F.min("batch_id").alias("__first")))
     per_batch_ids = (parsed.filter(~F.col("is_corrupt")).select("batch_id", "tid").distinct()
@@ -293,8 +309,8 @@ def batch_audit(lines: DataFrame) -> DataFrame:
 def landing_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed batch: arrivals, parse results and new versus seen sale ids, stored with the data."""
     root = fresh_dir(spark, "landing_ingest")
-    lines = _landing(spark, tables_dir)
-    ingest_landing(lines, f"{root}/sales", f"{root}/quarantine")
-    audit = batch_audit(lines)
+    parsed = parse_once(_landing(spark, tables_dir))
+    ingest_parsed(parsed, f"{root}/sales", f"{root}/quarantine")
+    audit = audit_parsed(parsed)
     write_parquet(audit, f"{root}/audit")
     return spark.read.schema(audit.schema).parquet(f"{root}/audit").select(*audit.columns)
