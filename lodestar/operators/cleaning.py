@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodestar.functions import first_non_blank as _first_non_blank
 from lodestar.functions import round_half_up_ratio
@@ -98,15 +99,20 @@ def impute_group_mean(df: DataFrame, group: str, value: str, lookup: DataFrame |
     """Replace null ``value`` with its group's mean, rounded half-up to ``scale`` places.
 
     Keeps every row.  ``value`` becomes a double; it stays null when the key is
-    null or the whole group is null.  With ``lookup``, its other columns are
+    null or the whole group is null.  Whole-number columns are averaged in
+    exact integer arithmetic; fractional ones as decimals, so a true half
+    (0.125 to 0.13) is rounded up rather than lost to binary floating point.  With ``lookup``, its other columns are
     left-joined on the group key (no match gives nulls), broadcast when its
     row count is under the dimension bound.  The per-group means form a
     table with one row per key, which adaptive execution broadcasts when it
     is small.
     """
-    means = df.groupBy(group).agg(
-        round_half_up_ratio(F.sum(value), F.count(value), scale).alias("__mean")
-    ).filter(F.col(group).isNotNull())
+    if isinstance(df.schema[value].dataType, T.IntegralType):
+        mean = round_half_up_ratio(F.sum(value), F.count(value), scale)
+    else:
+        exact_sum = F.sum(F.col(value).try_cast("decimal(38,18)"))
+        mean = F.round(F.try_divide(exact_sum, F.count(value)), scale).cast("double")
+    means = df.groupBy(group).agg(mean.alias("__mean")).filter(F.col(group).isNotNull())
     out = df.join(means, on=group, how="left").withColumn(
         value, F.coalesce(F.col(value).cast("double"), F.col("__mean"))
     ).drop("__mean")
