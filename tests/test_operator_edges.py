@@ -153,3 +153,104 @@ def test_sessionize_keeps_order_when_split_over_buckets(spark):
             n += 1
         expected[i] = f"1--S{n}"
     assert got == expected
+
+
+def test_same_day_activity_with_and_without_session_dedupe(spark):
+    from lodestar.operators.joins import same_day_activity
+
+    day = dt.datetime(2025, 5, 5, 9, 0, 0)
+    rows = [(3, day, "session_start", None, None), (3, day, "session_start", None, None),
+            (3, day, "session_start", None, None), (3, day, "order", "o1", 100.0), (3, day, "order", "o2", 190.0),
+            (3, day, "order", "o3", 580.0), (4, day, "order", "o4", 5.0),   # an order without a session
+            (None, day, "session_start", None, None)]
+    df = spark.createDataFrame(rows, "u long, t timestamp_ntz, k string, oid string, v double")
+    args = ("u", "t", "k", "session_start", "order", "oid", "v")
+    true = [(r.u, r.total_orders, r.total_order_value) for r in same_day_activity(df, *args).collect()]
+    joined = [(r.u, r.total_orders, r.total_order_value)
+              for r in same_day_activity(df, *args, dedupe_sessions=False).collect()]
+    assert true == [(3, 3, 870.0)] and joined == [(3, 9, 2610.0)]
+
+
+def test_label_extremes_highest_wins_when_all_equal(spark):
+    from lodestar.operators.joins import label_extremes
+
+    df = spark.createDataFrame([(1, 50), (2, 50), (3, None)], "id long, salary long")
+    got = {r.id: r.salary_type for r in label_extremes(df, "salary").collect()}
+    assert got == {1: "Highest Salary", 2: "Highest Salary", 3: None}
+
+
+def test_group_and_global_maxima_keep_ties_and_skip_all_null_groups(spark):
+    from lodestar.operators.ranking import global_max_rows, group_max_rows
+
+    rows = [(1, "eng", 91), (2, "eng", 91), (3, "eng", 80), (4, "art", None), (5, None, 70), (6, None, 60)]
+    df = spark.createDataFrame(rows, "id long, sub string, marks long")
+    assert sorted(r.id for r in group_max_rows(df, "sub", "marks").collect()) == [1, 2, 5]
+    assert sorted(r.id for r in global_max_rows(df, "marks").collect()) == [1, 2]
+
+
+def test_latest_per_key_null_order_never_wins(spark):
+    from lodestar.operators.cleaning import latest_per_key
+
+    rows = [(1, "a", dt.date(2023, 6, 1)), (1, "b", dt.date(2023, 6, 15)), (1, "c", None), (2, "d", None)]
+    df = spark.createDataFrame(rows, "user_id long, name string, created date")
+    got = {r.user_id: r.name for r in latest_per_key(df, "user_id", "created").collect()}
+    assert got[1] == "b" and 2 in got
+
+
+def test_first_non_blank_treats_whitespace_as_a_value(spark):
+    from lodestar.functions import first_non_blank
+
+    rows = [("", None, "Smith"), (None, " ", "x"), ("", "", None), ("John", "Q", "P")]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    got = [r.v for r in df.select(first_non_blank("a", "b", "c").alias("v")).collect()]
+    assert got == ["Smith", " ", None, "John"]
+
+
+def test_moving_average_rows_versus_calendar_days(spark):
+    from lodestar.operators.sequences import moving_average
+
+    rows = [("k", "2025-01-01", 10.0), ("k", "2025-01-02", 20.0), ("k", "2025-01-10", 30.0), ("k", "bad", 99.0)]
+    df = spark.createDataFrame(rows, "key string, date string, v double")
+    by_rows = {r.date: r.avg_v for r in moving_average(df, ["key"], "date", {"avg_v": "v"}, n=2).collect()}
+    by_days = {r.date: r.avg_v for r in moving_average(df, ["key"], "date", {"avg_v": "v"}, n=2,
+                                                        calendar=True).collect()}
+    assert by_rows == {"2025-01-01": 10.0, "2025-01-02": 15.0, "2025-01-10": 25.0}
+    assert by_days == {"2025-01-01": 10.0, "2025-01-02": 15.0, "2025-01-10": 30.0}
+
+
+def test_punch_hours_pairs_with_previous_punch_of_any_flag(spark):
+    from lodestar.operators.sequences import punch_hours
+
+    h = dt.timedelta(hours=1)
+    base = dt.datetime(2025, 2, 3, 8, 0, 0)
+    rows = [(1, base, "I"), (1, base + 4 * h, "O"), (1, base + 5 * h, " i"), (1, base + 7 * h, "O"),
+            (1, base + 8 * h, "O"),                      # two outs in a row: the second pairs with the first
+            (1, base + 8 * h, "O"),                      # a double tap counts once
+            (2, base, "I"),                              # only an in punch
+            (3, base, "O")]                              # a lone out punch has nothing before it
+    df = spark.createDataFrame(rows, "emp long, t timestamp_ntz, flag string")
+    got = {r.emp: r.total_time for r in punch_hours(df, "emp", "t", "flag").collect()}
+    assert got == {1: 7.0, 2: 0.0, 3: None}
+
+
+def test_aligned_arrays_stay_aligned_with_null_fields(spark):
+    from lodestar.operators.reshape import aligned_arrays
+
+    rows = [(1, 3, "c", None), (1, 1, "a", 1.5), (1, 2, None, 2.5), (2, 1, "z", None)]
+    df = spark.createDataFrame(rows, "k long, pos long, s string, v double")
+    got = {r.k: (r.ss, r.vs) for r in aligned_arrays(df, "k", ["pos"], {"ss": "s", "vs": "v"}).collect()}
+    assert got == {1: (["a", None, "c"], [1.5, 2.5, None]), 2: (["z"], [None])}
+
+
+def test_conversation_context_skips_blank_user_turns_but_keeps_them_in_history(spark):
+    from lodestar.operators.reshape import conversation_context
+
+    # Made-up chat turns for the test.
+    rows = [(1, 0, "system", "be brief"), (1, 1, "user", "hi"), (1, 2, "assistant", "hello"),
+            (1, 3, "user", "   "), (1, 4, "user", "bye"), (2, 0, "user", None)]
+    df = spark.createDataFrame(rows, "conv long, turn long, role string, content string")
+    got = {(r.conv, r.turn): [(m.role, m.content) for m in r.messages]
+           for r in conversation_context(df, "conv", "turn", "role", "content").collect()}
+    assert got == {(1, 1): [("system", "be brief"), ("user", "hi")],
+                   (1, 4): [("system", "be brief"), ("user", "hi"), ("assistant", "hello"), ("user", "   "),
+                            ("user", "bye")]}
