@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lodestar.functions import epoch_micros, round_half_up_ratio, seconds_between
 from lodestar.operators.joins import broadcast_if_small
 
-_DAY_MICROS = 86_400_000_000
+_HOUR_MICROS = 3_600_000_000
 
 
 def peak_concurrency(intervals: DataFrame, start: str, end: str, closed: bool = False,
-                     bucket_micros: int = _DAY_MICROS, out: str = "peak") -> DataFrame:
+                     bucket_micros: int = _HOUR_MICROS, out: str = "peak") -> DataFrame:
     """One row: the most intervals open at the same instant (0 if there are none).
 
     Intervals with a null end or ``end <= start`` are left out.  Intervals are
@@ -20,9 +20,10 @@ def peak_concurrency(intervals: DataFrame, start: str, end: str, closed: bool =
     does not overlap it; ``closed=True`` treats them as ``[start, end]``.
 
     Starts and ends become +1/-1 counts per distinct instant.  Running sums
-    are taken within time buckets, and each bucket's offset comes from a
-    prefix sum over the small table of bucket totals, so no task holds more
-    than one bucket of instants.
+    are taken within time buckets (an hour by default), and each bucket's
+    offset comes from a prefix sum over the small table of bucket totals
+    (about 8,800 rows a year), so no task holds more than one bucket of
+    instants.
     """
     valid = intervals.filter(F.col(end).isNotNull() & (F.col(end) > F.col(start)))
     edges = valid.select(epoch_micros(start).alias("t"), F.lit(1).alias("s"), F.lit(0).alias("e")).unionByName(
