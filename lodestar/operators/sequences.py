@@ -296,7 +296,7 @@ def punch_hours(punches: DataFrame, key: str, ts: str, flag: str, out_flag: str
 
 
 def active_time(events: DataFrame, key: str, ts: str, kind: str, start_value: str, end_value: str,
-                tie_break: str, bucket_seconds: int = 86400) -> DataFrame:
+                tie_break: str, bucket_seconds: int = 3600) -> DataFrame:
     """Active minutes and hours per key, pairing each end marker with the row before it.
 
     Uses rows whose ``kind`` is ``start_value`` or ``end_value``, ordered by
