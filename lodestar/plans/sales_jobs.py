@@ -42,12 +42,14 @@ def flatten_sales_job(spark: SparkSession, src: str, dst: str, fmt: str = "parqu
 
     Overwrites ``dst``.  Rows are rebalanced by the partition columns before
     the write so each partition folder gets a few well-sized files.  Returns
-    the flat table as written (read back).
+    the flat table as written (read back); the written rows are counted only
+    when the ``lodestar.jobs`` logger reports at INFO level.
     """
     flat = flatten_sales(read_sales(spark, src, fmt))
     write_parquet(flat, dst, FLAT_PARTITIONS)
     written = read_flat_sales(spark, dst)
-    log.info("flatten_sales_job wrote %d records to %s", written.count(), dst)
+    if log.isEnabledFor(logging.INFO):
+        log.info("flatten_sales_job wrote %d records to %s", written.count(), dst)
     return written
 
 
