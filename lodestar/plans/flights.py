@@ -116,3 +116,32 @@ def top_flights_by_price(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     """The ``k`` most expensive legs (price descending, then flight id), cutting through ties."""
     legs = _legs(spark, tables_dir).filter(F.col("price").isNotNull()).select("flight_id", "airline", "price")
     return top_k(legs, [F.col("price").desc(), F.col("flight_id").asc()], k)
+
+
+ROUTE_DAILY_PRICE_SPREAD_SQL = """
+WITH g AS (SELECT origin, destination, flight_date, count(*) AS legs, count(price) AS priced_legs,
+                  min(price) AS min_price, avg(price) AS avg_price, max(price) AS max_price
+           FROM flight_legs GROUP BY origin, destination, flight_date),
+     c AS (SELECT origin, destination, flight_date, airline AS cheapest_airline FROM flight_legs
+           WHERE price IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY origin, destination, flight_date ORDER BY price, airline) = 1)
+SELECT g.*, c.cheapest_airline FROM g LEFT JOIN c USING (origin, destination, flight_date)
+"""
+
+
+def route_daily_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route and flight date: legs, priced legs, lowest, mean and highest price, and the cheapest airline.
+
+    Legs without a price count as legs but take no part in the prices; the
+    cheapest airline is the one with the lowest price (alphabetically first
+    on a tie), null when no leg has a price.  Everything is one grouped
+    aggregate (the cheapest airline is the minimum of a (price, airline)
+    pair), so it combines map-side and a busy route never sorts in one task.
+    """
+    price = F.col("price")
+    best = F.min(F.when(price.isNotNull(), F.struct(price.alias("p"), F.col("airline").alias("a"))))
+    return _legs(spark, tables_dir).groupBy("origin", "destination", "flight_date").agg(
+        F.count(F.lit(1)).alias("legs"), F.count(price).alias("priced_legs"), F.min(price).alias("min_price"),
+        F.avg(price).alias("avg_price"), F.max(price).alias("max_price"), best.alias("__best"),
+    ).select("origin", "destination", "flight_date", "legs", "priced_legs", "min_price", "avg_price", "max_price",
+             F.col("__best.a").alias("cheapest_airline"))

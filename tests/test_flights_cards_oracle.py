@@ -17,6 +17,7 @@ CASES = [
     (flights.peak_flights_airborne_closed, flights.PEAK_FLIGHTS_AIRBORNE_CLOSED_SQL),
     (flights.flight_cheapest_fastest, flights.FLIGHT_CHEAPEST_FASTEST_SQL),
     (flights.top_flights_by_price, flights.TOP_FLIGHTS_BY_PRICE_SQL),
+    (flights.route_daily_price_spread, flights.ROUTE_DAILY_PRICE_SPREAD_SQL),
     (cards.card_txns_outside_hours, cards.CARD_TXNS_OUTSIDE_HOURS_SQL),
     (cards.net_card_balance, cards.NET_CARD_BALANCE_SQL),
     (cards.net_card_balance_signed, cards.NET_CARD_BALANCE_SIGNED_SQL),
