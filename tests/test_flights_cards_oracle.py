@@ -22,6 +22,7 @@ CASES = [
     (cards.net_card_balance, cards.NET_CARD_BALANCE_SQL),
     (cards.net_card_balance_signed, cards.NET_CARD_BALANCE_SIGNED_SQL),
     (cards.card_txns_csv_round_trip, cards.CARD_TXNS_CSV_ROUND_TRIP_SQL),
+    (cards.card_monthly_category_spend, cards.CARD_MONTHLY_CATEGORY_SPEND_SQL),
 ]
 
 
