@@ -283,16 +283,29 @@ def punch_hours(punches: DataFrame, key: str, ts: str, flag: str, out_flag: str
     first punch has no predecessor.  The total is 0 for a key with no out
     punch and null when its only out punch is its first punch.
     """
+    p = punch_pairs(punches, key, ts, flag, out_flag, bucket_seconds)
+    return p.groupBy(key).agg(
+        F.when(F.sum(F.col("is_out").cast("int")) == 0, F.lit(0.0))
+         .otherwise(F.sum("hours")).alias(out)
+    )
+
+
+def punch_pairs(punches: DataFrame, key: str, ts: str, flag: str, out_flag: str = "O",
+                bucket_seconds: int = 86400) -> DataFrame:
+    """Distinct punches with ``is_out`` and, on out punches, ``hours`` since the punch before it.
+
+    The rules are those of :func:`punch_hours`; ``hours`` is null on other
+    punches and on an out punch that is its key's first.  The previous
+    punch comes from ``with_previous`` over (key, time bucket).
+    """
     p = punches.distinct().withColumn("__out", F.upper(F.trim(F.col(flag))) == F.lit(out_flag))
     p = p.withColumn("__out", F.coalesce(F.col("__out"), F.lit(False)))
     p = p.withColumn("__us", F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)"))
     p = with_previous(p, key, [F.col(ts), F.col("__out").cast("int")], "__us", "__prev_us",
                       _bucket(epoch_seconds(ts), bucket_seconds))
     hours = (F.col("__us") - F.col("__prev_us")) / F.lit(3_600_000_000.0)
-    return p.groupBy(key).agg(
-        F.when(F.sum(F.col("__out").cast("int")) == 0, F.lit(0.0))
-         .otherwise(F.sum(F.when(F.col("__out"), hours))).alias(out)
-    )
+    return (p.withColumn("hours", F.when(F.col("__out"), hours)).withColumnRenamed("__out", "is_out")
+             .drop("__us", "__prev_us"))
 
 
 def active_time(events: DataFrame, key: str, ts: str, kind: str, start_value: str, end_value: str,

@@ -21,6 +21,7 @@ from lodestar.operators.joins import broadcast_if_small, k_combinations, label_e
 from lodestar.operators.ranking import global_max_rows, group_max_rows, top_distinct_per_group
 from lodestar.operators.reshape import collect_sorted_values, repeat_rows
 from lodestar.operators.sequences import punch_hours as _punch_hours
+from lodestar.operators.sequences import punch_pairs
 
 
 def _staff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,3 +255,34 @@ def staff_salary_bands(spark: SparkSession, tables_dir: str, width: int = SALARY
     depts = broadcast_if_small(_departments(spark, tables_dir).select("department_id", "department_name"))
     return counts.join(depts, on="department_id", how="left").select(
         "department_id", "department_name", "salary_band", "staff_count")
+
+
+PUNCH_OVERTIME_DAYS_SQL = """
+WITH q AS (SELECT emp_id, punch_time, coalesce(upper(trim(flag)) = 'O', false) AS is_out
+           FROM (SELECT DISTINCT * FROM time_punches)),
+     r AS (SELECT *, lag(punch_time) OVER (PARTITION BY emp_id ORDER BY punch_time, is_out) AS prev FROM q),
+     d AS (SELECT emp_id, CAST(punch_time AS DATE) AS day,
+                  sum(date_diff('microsecond', prev, punch_time) / 3600000000.0) AS worked_hours
+           FROM r WHERE is_out GROUP BY emp_id, CAST(punch_time AS DATE))
+SELECT emp_id, day, worked_hours,
+       CASE WHEN worked_hours > 8 THEN worked_hours - 8 WHEN worked_hours IS NOT NULL THEN 0.0 END AS overtime_hours
+FROM d
+"""
+
+WORKDAY_HOURS = 8
+
+
+def punch_overtime_days(spark: SparkSession, tables_dir: str, workday_hours: int = WORKDAY_HOURS) -> DataFrame:
+    """Per employee and day with an out punch: hours worked and hours over a ``workday_hours`` day.
+
+    Each out punch adds the hours since the punch before it (the rules of
+    ``punch_hours``) to the day of the out punch, so a night shift counts on
+    the day it ends.  A day whose only out punch has no punch before it gets
+    null hours and null overtime.
+    """
+    pairs = punch_pairs(table(spark, tables_dir, "time_punches"), "emp_id", "punch_time", "flag")
+    days = pairs.filter(F.col("is_out")).groupBy("emp_id", F.to_date("punch_time").alias("day")).agg(
+        F.sum("hours").alias("worked_hours"))
+    worked = F.col("worked_hours")
+    over = F.when(worked > workday_hours, worked - workday_hours).when(worked.isNotNull(), F.lit(0.0))
+    return days.select("emp_id", "day", "worked_hours", over.alias("overtime_hours"))

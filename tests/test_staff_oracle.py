@@ -23,6 +23,7 @@ CASES = [
     (staff.department_salary_lists, staff.DEPARTMENT_SALARY_LISTS_SQL),
     (staff.department_repeat_rows, staff.DEPARTMENT_REPEAT_ROWS_SQL),
     (staff.staff_salary_bands, staff.STAFF_SALARY_BANDS_SQL),
+    (staff.punch_overtime_days, staff.PUNCH_OVERTIME_DAYS_SQL),
 ]
 
 
