@@ -15,12 +15,12 @@ gives it just the arcs that its documents can take.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,57 +32,52 @@ BLOCK_BYTES = 6_000_000
 GROUP_GRAMS = 2_000_000
 #: Share of an n-gram's own estimate in its probability, by order from two on; the rest comes from one word less.
 WEIGHTS = (0.1, 0.3)
-_END = np.uint64(xxhash.xxh64_intdigest(b" end "))  # no word holds a space
+_RANDOM = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 257, np.uint64)
+_END = _RANDOM[256] & ~np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOW = 40  # bits of an n-gram's hash that are sent within its group
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all tokens, and each text's number of them: words cut at ASCII white space, then one end."""
-    # Word lists keep empty strings where a text begins or ends in white space.
+    """Even 64-bit hashes of all tokens, and each text's number of them: words cut at ASCII white space, then one end."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    coded = lists.flatten().dictionary_encode()
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.cast(pa.large_binary()).to_pylist()], np.uint64)
-    empty = pc.index(coded.dictionary, "").as_py()
-    codes = coded.indices.to_numpy()
-    lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    real = codes != empty
-    owner = owner[real]
-    words = np.bincount(owner, minlength=len(lengths))
-    tokens = np.full(len(owner) + len(lengths), _END)
-    tokens[np.arange(len(owner)) + owner] = hashes[codes[real]] if len(hashes) else 0
-    return tokens, words + 1
-
-
-def _grams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each order, the hash of the n-gram that ends at each token; zero where the text has too few before it."""
+    words = lists.flatten()
+    edges = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+    sizes = np.diff(edges)
+    real = sizes > 0  # a text that begins or ends in white space has empty words there
+    owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))[real]
+    sizes, starts = sizes[real], edges[:-1][real] - edges[0]
+    tokens = np.full(len(owner) + len(lists), _END)
+    if len(sizes):
+        # A word's hash is a polynomial with a random number for each byte.
+        chars = np.frombuffer(words.buffers()[2], np.uint8)[edges[0]:edges[-1]]
+        powers = np.cumprod(np.full(sizes.max(), _MIX))
+        hashes = np.add.reduceat(_RANDOM[chars] * powers[np.arange(len(chars)) - np.repeat(starts, sizes)], starts)
+        hashes = (hashes ^ hashes >> np.uint64(32)) * _MIX
+        tokens[np.arange(len(owner)) + owner] = (hashes ^ hashes >> np.uint64(32)) & ~np.uint64(1)
+    return tokens, np.bincount(owner, minlength=len(lists)) + 1
+
+
+def _grams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
+    """Even hashes of the n-grams that end at each token, one row per n; zero where the text has too few before it."""
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    grams = [tokens]
+    grams = np.zeros((order, len(tokens)), np.uint64)
+    grams[0] = tokens
     for n in range(1, order):
-        longer = np.zeros_like(tokens)
-        before = grams[-1][:-1]
-        longer[1:] = (before * _MIX ^ before >> np.uint64(29)) * _MIX + tokens[1:] * np.uint64(2 * n + 1)
-        longer ^= longer >> np.uint64(32)
-        longer[place < n] = 0
-        grams.append(longer)
+        before = grams[n - 1][:-1]
+        longer = (before * _MIX ^ before >> np.uint64(29)) * _MIX + tokens[1:] * np.uint64(2 * n + 1)
+        grams[n, 1:] = (longer ^ longer >> np.uint64(32)) & ~np.uint64(1)
+        grams[n, place < n] = 0
     return grams
 
 
-def _asked(grams: list[np.ndarray]) -> np.ndarray:
-    """The distinct n-grams of a block, ascending."""
-    found = np.unique(np.concatenate([np.unique(g) for g in grams]))
-    return found[found > 0]
-
-
 def _packed(counts: np.ndarray) -> tuple[bytes, bytes]:
-    """Counts as single bytes, and in full where they are 255 or more."""
-    return np.minimum(counts, 255).astype(np.uint8).tobytes(), counts[counts >= 255].astype("<i8").tobytes()
+    """Counts as single bytes, compressed, and in full where they are 255 or more."""
+    return zlib.compress(np.minimum(counts, 255).astype(np.uint8), 1), counts[counts >= 255].astype("<i8").tobytes()
 
 
 def _unpacked(small: bytes, large: bytes) -> np.ndarray:
-    counts = np.frombuffer(small, np.uint8).astype(np.int64)
+    counts = np.frombuffer(zlib.decompress(small), np.uint8).astype(np.int64)
     counts[counts == 255] = np.frombuffer(large, "<i8")
     return counts
 
@@ -93,7 +88,7 @@ def _corpus_size(docs: DataFrame) -> tuple[int, int, int, int]:
         for batch in batches:
             tokens, lengths = _tokens(batch.column("text"))
             learned = np.repeat(batch.column("learned").to_numpy(zero_copy_only=False).astype(bool), lengths)
-            words, counts = np.unique(tokens[learned], return_counts=True)
+            words, counts = np.unique(tokens[learned], return_counts=True)  # with counts it sorts, which is faster here
             size = pc.sum(pc.binary_length(batch.column("text"))).as_py() or 0
             totals = pa.array([None, None], pa.int64())
             yield pa.record_batch({"word": pa.concat_arrays([pa.array(words.view(np.int64)), totals]),
@@ -162,12 +157,12 @@ def score_texts(docs: DataFrame, learned: Column, id_column: str = "doc_id", tex
     def ask(rows: pa.Table) -> pa.Table:
         words, lengths = _tokens(rows.column("text").combine_chunks())
         grams = _grams(words, lengths, order)
-        asked = _asked(grams)
-        seen = np.zeros(len(asked), np.int64)
-        training = np.repeat(rows.column("learned").to_numpy().astype(bool), lengths)
-        for g in grams:
-            found, n = np.unique(g[training & (g > 0)], return_counts=True)
-            seen[np.searchsorted(asked, found)] += n
+        training = np.repeat(rows.column("learned").to_numpy().astype(np.uint64), lengths)
+        marked = np.sort((grams | training).ravel())  # the lowest bit tells the n-grams to learn from
+        marked = marked[np.searchsorted(marked, 2):]
+        starts = np.flatnonzero(np.diff(marked >> np.uint64(1), prepend=np.uint64(0)))
+        asked = marked[starts] & ~np.uint64(1)
+        seen = np.add.reduceat((marked & np.uint64(1)).astype(np.int64), starts)
         group = (asked >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
         low = asked >> np.uint64(64 - _LOW - bits) & np.uint64((1 << _LOW) - 1)
         cuts = np.concatenate(([0], np.flatnonzero(np.diff(group)) + 1, [len(group)]))
@@ -186,7 +181,7 @@ def score_texts(docs: DataFrame, learned: Column, id_column: str = "doc_id", tex
         grams = (np.frombuffer(b"".join(columns["high"]), np.uint8).astype(np.uint64) << np.uint64(32)
                  | np.frombuffer(b"".join(columns["low"]), "<u4"))
         seen = np.concatenate([_unpacked(*c) for c in zip(columns["small"], columns["large"])])
-        _, which = np.unique(grams, return_inverse=True)
+        which = np.unique(grams, return_inverse=True)[1]
         totals = np.bincount(which, seen).astype(np.int64)[which]
         ends = np.cumsum([len(h) for h in columns["high"]])
         replies = [_packed(part) for part in np.split(totals, ends[:-1])]
@@ -195,13 +190,17 @@ def score_texts(docs: DataFrame, learned: Column, id_column: str = "doc_id", tex
 
     def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
         words, lengths = _tokens(rows.column("text").combine_chunks())
-        grams = _grams(words, lengths, order)
-        asked = _asked(grams)
+        grams = _grams(words, lengths, order).ravel()
         replies = replies.sort_by("group")
         totals = np.concatenate([_unpacked(*c) for c in zip(replies.column("small").to_pylist(), replies.column("large").to_pylist())])
-        if len(totals) != len(asked):
+        places = np.argsort(grams)
+        grams = grams[places]
+        which = np.cumsum(np.diff(grams, prepend=np.uint64(0)) > 0)  # 0 for no n-gram, then as they were asked for
+        if which[-1] != len(totals):
             raise ValueError("a block's documents changed while it was scored")
-        counts = [np.where(g > 0, totals[np.minimum(np.searchsorted(asked, g), len(asked) - 1)], 0) for g in grams]
+        counts = np.empty(len(grams), np.int64)
+        counts[places] = np.concatenate(([0], totals))[which]
+        counts = list(counts.reshape(order, -1))
         ends = np.cumsum(lengths)
         starts = ends - lengths
         automaton = BackoffAutomaton(counts, starts, tokens, types, weights)
