@@ -30,7 +30,7 @@ from lodestar.context import table
 
 SPACE = "▁"
 #: Stretches remembered by a worker; the memory starts anew when it is full.
-REMEMBERED = 400_000
+REMEMBERED = 900_000
 _STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: A longer stretch is not remembered.
 _LONG = 64
@@ -184,13 +184,16 @@ def decode_pieces(ids: str | Column, model: str | None = None) -> Column:
     return F.arrow_udf(of, "string")(ids)
 
 
-def _crc32(lists: pa.Array) -> pa.Array:
-    values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-    return pa.array([zlib.crc32(values[a:b].tobytes()) for a, b in zip(ends, ends[1:])], pa.int64())
-
-
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of pieces, a checksum of their ids, and whether they decode to the same text."""
-    coded = table(spark, tables_dir, "documents").select("doc_id", "text", encode_pieces("text").alias("ids"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), F.arrow_udf(_crc32, "long")("ids").alias("ids_crc32"),
-                        (decode_pieces("ids") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    def coded(texts: pa.Array) -> pa.Array:
+        transducer = _transducer(None)
+        found = []
+        for text in texts.to_pylist():
+            ids = transducer.encode(text or "")
+            found.append({"n_pieces": len(ids) // 4, "ids_crc32": zlib.crc32(ids),
+                          "round_trip": transducer.decode(memoryview(ids).cast("i")) == (text or "")})
+        return pa.array(found, pa.struct([("n_pieces", pa.int64()), ("ids_crc32", pa.int64()), ("round_trip", pa.bool_())]))
+
+    pieces = F.arrow_udf(coded, "struct<n_pieces long, ids_crc32 long, round_trip boolean>")("text")
+    return table(spark, tables_dir, "documents").select("doc_id", pieces.alias("pieces")).select("doc_id", "pieces.*")

@@ -15,8 +15,7 @@ import heapq
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
-from operator import itemgetter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +30,30 @@ LEVELS = (1, 2, 4, 8)
 #: Chi-square value that a term must reach; by chance, about one in twenty million terms does.
 SIGNIFICANT = 30.0
 _WORD = re.compile(r"[^\W\d_]+")
-_CUTS = [itemgetter(slice(0, n)) for n in PREFIXES]
 
 
-def _counts(text: str | None) -> Counter:
-    """Occurrences of each word beginning; a word shorter than the cut counts whole."""
+def _counts(text: str | None, stems: frozenset | None = None) -> Counter:
+    """Occurrences of each word beginning; a word shorter than the cut counts whole.
+
+    Given ``stems``, only words whose shortest beginning is one of them count.
+    """
     words = _WORD.findall(text.lower()) if text else []
-    counts = Counter(map(_CUTS[0], words))
-    for size, cut in zip(PREFIXES[1:], _CUTS[1:]):
-        counts.update({p: n for p, n in Counter(map(cut, words)).items() if len(p) > PREFIXES[0]})
+    first = PREFIXES[0]
+    if stems is not None:
+        words = [w for w in words if w[:first] in stems]
+    counts = Counter([w[:first] for w in words])
+    for size in PREFIXES[1:]:
+        counts.update([w[:size] for w in words if len(w) > first])
     return counts
 
 
-def _terms(counts: Counter, known: frozenset | None = None) -> list[str]:
-    found = counts if known is None else counts.keys() & known
-    return [f"{p}:{level}" for p in found for level in LEVELS if counts[p] >= level]
+def _terms(counts: Counter) -> list[str]:
+    return [f"{p}:{level}" for p, n in counts.items() for level in LEVELS if n >= level]
+
+
+def _stems(terms: Iterable[str]) -> frozenset:
+    """The shortest beginnings of the words that terms are about."""
+    return frozenset(t.rpartition(":")[0][:PREFIXES[0]] for t in terms)
 
 
 class ExampleIndex:
@@ -97,7 +105,7 @@ class ToxicityModel:
     def __init__(self, idf: dict[str, float], examples: list[tuple[object, int, list[str]]], neighbours: int):
         self.number = {t: i for i, t in enumerate(idf)}
         self.idf = list(idf.values())
-        self.known = frozenset(t.rpartition(":")[0] for t in idf)
+        self.stems = _stems(idf)
         self.neighbours = neighbours
         groups: dict[tuple, list] = {}  # examples of one vector are one point with several votes
         for id_, label, terms in sorted(examples, key=lambda e: str(e[0])):
@@ -116,7 +124,7 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> tuple[float, list]:
         """Share of toxic votes among the nearest examples, and the ids of the nearest three."""
-        query = self.vector(_terms(_counts(text), self.known)) if self.number else {}
+        query = self.vector(_terms(_counts(text, self.stems)))
         near = self.index.nearest(query, self.neighbours) if query else []
         votes, toxic = 1.0, self.unmatched
         for cosine, example in near:
@@ -133,13 +141,13 @@ def _term_column(text: str) -> Column:
 
 def _document_frequencies(docs: DataFrame, text: str, terms: list[str]) -> tuple[int, dict[str, int]]:
     """Documents in all, and documents that hold each of the given terms."""
-    known, wanted = frozenset(t.rpartition(":")[0] for t in terms), set(terms)
+    stems, wanted = _stems(terms), set(terms)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
             for t in batch.column(0).to_pylist():
-                counts.update(wanted.intersection(_terms(_counts(t), known)))
+                counts.update(wanted.intersection(_terms(_counts(t, stems))))
                 counts[""] += 1
         yield pa.record_batch({"term": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
