@@ -154,16 +154,20 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str | Sequenc
 
 
 def mask_columns(df: DataFrame, tokenize: Sequence[str] = (), redact: Sequence[str] = (),
-                 salt: str = "", token_length: int = 16) -> DataFrame:
+                 salt: str = "") -> DataFrame:
     """Replace identifiers before data leaves the team.
 
     ``tokenize`` columns become a salted SHA-256 token (the same input always
     gives the same token, so joins and counts still work, but the value cannot
     be read back); ``redact`` columns become null.  Nulls stay null.
+    Tokenising needs a secret ``salt``: without one, anybody could hash all
+    possible identifiers and look the tokens up.
     """
+    if tokenize and not salt:
+        raise ValueError("tokenising needs a secret salt")
     out = df
     for c in tokenize:
-        token = F.substring(F.sha2(F.concat(F.lit(salt), F.col(c).cast("string")), 256), 1, token_length)
+        token = F.sha2(F.concat(F.lit(salt), F.col(c).cast("string")), 256)
         out = out.withColumn(c, F.when(F.col(c).isNotNull(), token))
     for c in redact:
         out = out.withColumn(c, F.lit(None).cast(df.schema[c].dataType))

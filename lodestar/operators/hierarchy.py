@@ -96,7 +96,7 @@ def _walk_cycles(rest: DataFrame, links: DataFrame, node: str, parent: str) -> D
 def subtree_counts(edges: DataFrame, node: str = "employee_id", parent: str = "manager_id",
                    direct: str = "direct_reports", total: str = "total_reports",
                    out_key: str = "manager_id") -> DataFrame:
-    """For every id named as a parent: direct children and all descendants.
+    """For every id named as a parent: direct children and all descendants, itself excluded.
 
     A descendant is a node whose upward chain passes through the id (chains
     stop before revisiting an id).  Tree nodes are added up level by level
@@ -106,7 +106,7 @@ def subtree_counts(edges: DataFrame, node: str = "employee_id", parent: str = "m
     links = _links(edges, node, parent).checkpoint(eager=True)
     tree, cyclic = _resolve(links, node, parent)
     direct_counts = (links.filter(F.col(parent).isNotNull()).groupBy(parent)
-                          .agg(F.count(F.lit(1)).alias(direct)))
+                          .agg(F.count_if(F.col(node) != F.col(parent)).alias(direct)))
 
     tree = tree.join(links, on=node, how="inner")
     cyc_pairs = (cyclic.select(node, F.explode(F.slice("__seen", 2, 1 << 30)).alias("__anc"))

@@ -48,12 +48,12 @@ def fact_counts(dim: DataFrame, facts: DataFrame, key: str, label: str, out: str
 def named_parent_counts(df: DataFrame, child: str, parent: str, name: str,
                         parent_out: str = "manager_id", name_out: str = "manager_name",
                         out: str = "direct_reports") -> DataFrame:
-    """Distinct children per parent that is itself present, with the parent's name.
+    """Distinct other children per parent that is itself present, with the parent's name.
 
     ``parent`` must already hold the parent's id (null for none).  Parents
     absent from the table are dropped.
     """
-    counts = (df.filter(F.col(parent).isNotNull()).select(parent, child).distinct()
+    counts = (df.filter(F.col(parent) != F.col(child)).select(parent, child).distinct()
                 .groupBy(parent).agg(F.count(F.lit(1)).alias(out)))
     names = df.select(F.col(child).alias(parent), F.col(name).alias(name_out)).distinct()
     return counts.join(names, on=parent, how="inner").select(

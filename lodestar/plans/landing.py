@@ -151,16 +151,19 @@ def landing_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ------------------------------------------------------------- current state
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None if there is none; any other fault is raised."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def current_version(spark: SparkSession, root: str) -> int:
     """Latest committed snapshot version of the current-state table at ``root`` (0 if none)."""
-    ledger = _read_or_none(spark, f"{root}/ledger")
+    ledger = _read_or_none(spark, f"{root}/ledger", "version int")
     if ledger is None:
         return 0
     return ledger.agg(F.max("version")).first()[0] or 0
@@ -205,6 +208,17 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return _read_buckets(spark, list(_bucket_map(spark, root, version)[0].values()))
 
 
+def _not_quarantined(malformed: DataFrame, root: str, version: int) -> DataFrame:
+    """Malformed lines without those that a merge up to ``version`` has set aside."""
+    schema = f"{malformed.schema.toDDL()}, v int"
+    held = _read_or_none(malformed.sparkSession, f"{root}/quarantine", schema)
+    if held is None:
+        return malformed
+    held = held.filter(F.col("v") <= version).select(*[F.col(c).alias(f"__{c}") for c in QUARANTINE_COLUMNS])
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in ("batch_id", "file_name", "line_no", "value")]
+    return malformed.join(held, same, "left_anti")
+
+
 def merge_landing(lines: DataFrame, root: str, buckets: int = CURRENT_BUCKETS) -> DataFrame:
     """Upsert landed ``lines`` into the current-state table at ``root``; return the new state.
 
@@ -225,27 +239,23 @@ def commit_landing(lines: DataFrame, root: str, buckets: int = CURRENT_BUCKETS)
     folder of its own, then the complete bucket map of the new version, and
     commits by recording the merged files in the ledger; a replay after a
     crash rewrites the map and commits, and readers only ever follow the
-    map of the last committed version.  Files (``batch_id``, ``file_name``)
-    already in the ledger are skipped.  Malformed lines of the merged files
-    go to ``quarantine/v=<version>``.  Lines are parsed once; the merge
-    shuffles once, by bucket, and each task then picks the latest line per
-    id and writes its buckets.
+    map of the last committed version.  The latest-arriving line of an id
+    wins, so lines that come again change nothing, and the lines of one file
+    may come in any number of merges.  Malformed lines that are not in the
+    quarantine yet go to ``quarantine/v=<version>``.  Lines are parsed once;
+    the merge shuffles once, by bucket, and each task then picks the latest
+    line per id and writes its buckets.
     """
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
     version = current_version(spark, root)
-    ledger = _read_or_none(spark, f"{root}/ledger")
-    fresh = lines
-    if ledger is not None:
-        fresh = lines.join(ledger.select("batch_id", "file_name"), on=["batch_id", "file_name"], how="left_anti")
-    fresh = fresh.checkpoint(eager=True)
-    if fresh.isEmpty():
+    parsed = parse_lines(lines).checkpoint(eager=True)
+    if parsed.isEmpty():
         return version
     nxt = version + 1
     bucket_map, stored = _bucket_map(spark, root, version)
     buckets = stored or buckets
-    parsed = parse_lines(fresh).checkpoint(eager=True)
-    write_parquet(quarantined(parsed), f"{root}/quarantine/v={nxt}")
+    write_parquet(_not_quarantined(quarantined(parsed), root, version), f"{root}/quarantine/v={nxt}")
     candidates = flat_landed(parsed).withColumn("bucket", _bucket_of("transaction_id", buckets))
     touched = sorted(r["bucket"] for r in candidates.select("bucket").distinct().collect())
     old_paths = [bucket_map[b] for b in touched if b in bucket_map]
@@ -261,7 +271,7 @@ def commit_landing(lines: DataFrame, root: str, buckets: int = CURRENT_BUCKETS)
     entries = [(b, path, buckets) for b, path in sorted(bucket_map.items())]
     spark.createDataFrame(entries, "bucket int, path string, buckets int").write.mode("overwrite").parquet(
         f"{root}/manifest/v={nxt}")
-    files = fresh.select("batch_id", "file_name").distinct().withColumn("version", F.lit(nxt))
+    files = parsed.select("batch_id", "file_name").distinct().withColumn("version", F.lit(nxt))
     files.write.mode("append").parquet(f"{root}/ledger")
     return nxt
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -446,15 +447,18 @@ def sales_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ sharing
 
-def mask_customer_identifiers(spark: SparkSession, tables_dir: str, salt: str = "lodestar-share") -> DataFrame:
-    """Flat sales safe to share: customer ids tokenised, cities removed.
+def mask_customer_identifiers(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
+    """Flat sales safe to share: customer and transaction ids tokenised, cities removed.
 
-    The token is a salted SHA-256 prefix, stable for a given salt, so the
+    The token is a salted SHA-256 digest, stable for a given salt, so the
     receiver can still count and join customers without seeing their ids.
+    Keep the salt secret; without one, a new random salt is used, and tokens
+    of two exports do not match.
     Country stays as a coarse location; city is dropped to null.
     """
     flat = _flat(spark, tables_dir)
-    return mask_columns(flat, tokenize=["customer_id"], redact=["city"], salt=salt)
+    return mask_columns(flat, tokenize=["customer_id", "transaction_id"], redact=["city"],
+                        salt=salt or secrets.token_hex(32))
 
 
 # ----------------------------------------------------------------- catalog

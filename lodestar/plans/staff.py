@@ -65,7 +65,7 @@ DIRECT_REPORTS_NAMED_SQL = """
 WITH s AS (SELECT DISTINCT * FROM staff),
      l AS (SELECT DISTINCT employee_id, CAST(manager_id AS BIGINT) AS m FROM s
            WHERE regexp_full_match(manager_id, '[0-9]+')),
-     c AS (SELECT m, count(DISTINCT employee_id) AS n FROM l GROUP BY m)
+     c AS (SELECT m, count(DISTINCT employee_id) AS n FROM l WHERE m <> employee_id GROUP BY m)
 SELECT c.m AS manager_id, e.first_name AS manager_name, c.n AS direct_reports
 FROM c JOIN (SELECT DISTINCT employee_id, first_name FROM s) e ON e.employee_id = c.m
 """

@@ -15,13 +15,16 @@ from pyspark.sql import types as T
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             infer: bool = False) -> DataFrame:
+             infer: bool = False, multi_line: bool = False) -> DataFrame:
     """CSV with a header row.
 
+    ``multi_line`` reads text that holds line breaks; each file is then read
+    by one task, so leave it off for large files without them.
+
     With ``schema`` the columns are typed by it; otherwise every column is
     text unless ``infer`` asks Spark to guess types (an extra pass).
     """
-    reader = (spark.read.option("header", True)
+    reader = (spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         return reader.schema(schema).csv(path)
@@ -69,7 +72,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header row.
 
-    Text is written exactly as it is, outer spaces included.
+    Text is written exactly as it is, outer spaces and line breaks included,
+    and times with their microseconds; ``read_csv`` gives both back.
 
     ``single_file`` funnels every row through one task; use it only for
     small exports meant for people.
@@ -77,6 +81,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     if single_file:
         df = df.coalesce(1)
     (df.write.mode("overwrite").option("header", True)
+       .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]").option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 

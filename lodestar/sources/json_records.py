@@ -5,6 +5,10 @@ text (null when it is not JSON), and ``try_variant_get`` casts the value to a
 declared struct field by field, so a number sent as text (``"68.51"``) reads
 as that number, unknown fields are ignored, and a field of the wrong shape
 becomes null without losing the rest of the record.
+
+``try_parse_json`` stops at the end of the first value and ignores what
+follows.  The text is therefore read as the first element of a list with an
+end mark behind it: text that holds anything but one value has no mark there.
 """
 
 from __future__ import annotations
@@ -15,12 +19,22 @@ from pyspark.sql import functions as F
 from lodestar.sources.schemas import LANDING_SALE_TYPE
 
 
+def _single_value(column: str) -> str:
+    """SQL for the variant that the text of ``column`` holds, null unless it is exactly one JSON value.
+
+    An object that names a key twice is ambiguous, and null too.
+    """
+    listed = f"try_parse_json(concat('[', `{column}`, ',\"end\"]'))"
+    return (f"CASE WHEN try_variant_get({listed}, '$[1]', 'string') = 'end' AND try_variant_get({listed}, '$[2]') IS NULL "
+            f"THEN try_variant_get({listed}, '$[0]') END")
+
+
 def parse_json_records(df: DataFrame, column: str, type_ddl: str, out: str = "parsed") -> DataFrame:
     """Add ``out``: the JSON text in ``column`` cast to the struct ``type_ddl``.
 
     Text that is not JSON, or JSON that is not an object, gives null.
     """
-    return df.withColumn(out, F.expr(f"try_variant_get(try_parse_json(`{column}`), '$', '{type_ddl}')"))
+    return df.withColumn(out, F.expr(f"try_variant_get({_single_value(column)}, '$', '{type_ddl}')"))
 
 
 def _is_sale_object() -> Column:
@@ -38,7 +52,7 @@ def parse_sale_json(df: DataFrame, column: str = "value", out: str = "sale",
     is a non-empty string; for any other line ``out`` is null and ``flag``
     is true.  Malformed input never fails the job.
     """
-    with_variant = df.withColumn("__v", F.expr(f"try_parse_json(`{column}`)"))
+    with_variant = df.withColumn("__v", F.expr(_single_value(column)))
     valid = _is_sale_object()
     parsed = F.expr(f"try_variant_get(__v, '$', '{LANDING_SALE_TYPE}')")
     return (

@@ -49,7 +49,7 @@ def _check(spark, rows):
     got = {r.employee_id: (r.depth, r.top_manager_id) for r in reporting_chains(df).collect()}
     assert got == {e: (depth[e], top[e]) for e in links}
     named = {m for m in links.values() if m is not None}
-    direct = {m: sum(1 for v in links.values() if v == m) for m in named}
+    direct = {m: sum(1 for e, v in links.items() if v == m and e != m) for m in named}
     got_totals = {r.manager_id: (r.direct_reports, r.total_reports) for r in subtree_counts(df).collect()}
     assert got_totals == {m: (direct[m], len(below.get(m, ()))) for m in named}
 

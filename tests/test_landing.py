@@ -44,6 +44,11 @@ ODD_LINES = [
     (1, 5, '[{"transaction_id":"T4"}]'),
     (1, 6, '{"transaction_id":""}'),
     (1, 7, '{"transaction_id":17}'),
+    (1, 8, '{"transaction_id":"T8"} trailing'),
+    (1, 9, '{"transaction_id":"T9"}{"transaction_id":"T10"}'),
+    (1, 10, '{"transaction_id":"T11"},{"transaction_id":"T12"}'),
+    (1, 11, '{"transaction_id":"T13","transaction_id":"T14"}'),
+    (1, 12, None),
     (2, 1, '{"transaction_id":"T1","payment":{"amount":60.0,"status":"refunded"}}'),
     (2, 2, '{"transaction_id":"T2","payment":{"amount":12.5,"details":{"tax":1,"discount":0.5}}}'),
 ]
@@ -52,7 +57,7 @@ ODD_LINES = [
 def test_parse_rules(spark):
     parsed = landing.parse_lines(_lines(spark, ODD_LINES))
     flags = {(r.batch_id, r.line_no): r.is_corrupt for r in parsed.collect()}
-    assert [k for k, v in sorted(flags.items()) if v] == [(1, 3), (1, 4), (1, 5), (1, 6), (1, 7)]
+    assert [k for k, v in sorted(flags.items()) if v] == [(1, n) for n in range(3, 13)]
     flat = {(r.batch_id, r.line_no): r for r in landing.flat_landed(parsed).collect()}
     assert flat[(1, 1)].payment_amount == 68.51 and flat[(1, 1)].channel == "web"
     assert flat[(1, 2)].discount == 0.5 and flat[(1, 2)].channel is None
@@ -66,17 +71,16 @@ def test_upsert_in_runs_equals_one_run_and_rerun_is_noop(spark, tmp_path):
     landing.merge_landing(lines.filter(F.col("batch_id") == 2), root)
     landing.merge_landing(lines.filter(F.col("batch_id") == 1), root)
     again = landing.merge_landing(lines.filter(F.col("batch_id") == 1), root)
-    assert landing.current_version(spark, root) == 2
     assert sorted(rows_of(again)) == sorted(rows_of(one))
     winners = {r.transaction_id: (r.batch_id, r.line_no, r.status) for r in one.collect()}
     assert winners == {"T1": (2, 1, "refunded"), "T2": (2, 2, None)}
     quarantine = spark.read.parquet(f"{root}/quarantine")
-    assert quarantine.count() == 5
+    assert quarantine.count() == 10
 
 
 def test_audit_counts(spark):
     audit = {r.batch_id: r for r in landing.batch_audit(_lines(spark, ODD_LINES)).collect()}
-    assert (audit[1].lines, audit[1].valid, audit[1].malformed, audit[1].new_ids, audit[1].repeat_ids) == (7, 2, 5, 2, 0)
+    assert (audit[1].lines, audit[1].valid, audit[1].malformed, audit[1].new_ids, audit[1].repeat_ids) == (12, 2, 10, 2, 0)
     assert (audit[2].lines, audit[2].valid, audit[2].new_ids, audit[2].repeat_ids) == (2, 2, 0, 2)
 
 
@@ -112,3 +116,19 @@ def test_stale_bucket_map_of_a_crashed_merge_is_ignored(spark, tmp_path):
     got = {r.transaction_id: r.status for r in replay.collect()}
     assert len(got) == 60 and got["T45"] == "completed" and got["T10"] == "pending"
     assert landing.current_version(spark, root) == 2
+
+
+def test_one_file_in_many_merges_and_a_restarted_stream_loses_no_line(spark, tmp_path):
+    from lodestar.streaming.landing_upsert import start_landing_upsert
+
+    # Invented sale lines of a single file, every fifth one broken, stored in parts.
+    rows = [(1, n, f'{{"transaction_id":"T{n}"}}' if n % 5 else "broken") for n in range(1, 41)]
+    source, root, checkpoint = (str(tmp_path / f"{name}-{uuid.uuid4().hex}") for name in ("source", "table", "checkpoint"))
+    for part in range(4):
+        _lines(spark, rows[part * 10:part * 10 + 10]).coalesce(1).write.mode("append").parquet(source)
+        if part in (1, 3):  # the stream stops in between and starts again from its checkpoint
+            start_landing_upsert(spark, source, root, checkpoint, max_files_per_trigger=1, buckets=4).awaitTermination()
+    assert sorted(r.line_no for r in landing.read_current(spark, root).collect()) == [n for n in range(1, 41) if n % 5]
+    landing.merge_landing(_lines(spark, rows), root)
+    assert sorted(r.line_no for r in spark.read.parquet(f"{root}/quarantine").collect()) == list(range(5, 41, 5))
+    assert landing.read_current(spark, root).count() == 32

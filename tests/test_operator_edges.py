@@ -62,9 +62,9 @@ def test_net_balance_missing_side(spark):
 
 
 def test_word_count_keeps_first_letter_run_of_each_piece(spark):
-    df = spark.createDataFrame([("This is a test",), ("isn't  it a TEST",), ("42 test",), (None,)], "value string")
+    df = spark.createDataFrame([("Ships  leave; ships' bells",), ("7 bells",), ("co-op BELLS",), (None,)], "value string")
     got = {r.word: r["count"] for r in word_count(df, "value").collect()}
-    assert got == {"this": 1, "is": 1, "a": 2, "test": 3, "isn": 1, "it": 1}
+    assert got == {"ships": 2, "leave": 1, "bells": 3, "co": 1}
 
 
 def test_repeat_rows_counts(spark):
@@ -155,20 +155,20 @@ def test_sessionize_keeps_order_when_split_over_buckets(spark):
     assert got == expected
 
 
-def test_same_day_activity_with_and_without_session_dedupe(spark):
+def test_same_day_activity_counts_orders_once_per_session_or_per_day(spark):
     from lodestar.operators.joins import same_day_activity
 
-    day = dt.datetime(2025, 5, 5, 9, 0, 0)
-    rows = [(3, day, "session_start", None, None), (3, day, "session_start", None, None),
-            (3, day, "session_start", None, None), (3, day, "order", "o1", 100.0), (3, day, "order", "o2", 190.0),
-            (3, day, "order", "o3", 580.0), (4, day, "order", "o4", 5.0),   # an order without a session
-            (None, day, "session_start", None, None)]
-    df = spark.createDataFrame(rows, "u long, t timestamp_ntz, k string, oid string, v double")
-    args = ("u", "t", "k", "session_start", "order", "oid", "v")
-    true = [(r.u, r.total_orders, r.total_order_value) for r in same_day_activity(df, *args).collect()]
-    joined = [(r.u, r.total_orders, r.total_order_value)
-              for r in same_day_activity(df, *args, dedupe_sessions=False).collect()]
-    assert true == [(3, 3, 870.0)] and joined == [(3, 9, 2610.0)]
+    noon, next_day = dt.datetime(2025, 8, 30, 12), dt.datetime(2025, 8, 31, 0, 0, 1)
+    rows = [("ann", noon, "begin", None, None), ("ann", noon, "begin", None, None), ("ann", noon, "buy", "a", 7.25),
+            ("ann", next_day, "buy", "b", 50.0),   # no session on that day
+            ("bob", noon, "begin", None, None),    # no order
+            ("cyd", next_day, "begin", None, None), ("cyd", next_day, "buy", "c", 1.5), ("cyd", next_day, "buy", "d", None)]
+    df = spark.createDataFrame(rows, "who string, at timestamp_ntz, what string, oid string, paid double")
+    args = ("who", "at", "what", "begin", "buy", "oid", "paid")
+    once = {r.who: (r.total_orders, r.total_order_value) for r in same_day_activity(df, *args).collect()}
+    each = {r.who: (r.total_orders, r.total_order_value)
+            for r in same_day_activity(df, *args, dedupe_sessions=False).collect()}
+    assert once == {"ann": (1, 7.25), "cyd": (2, 1.5)} and each == {"ann": (2, 14.5), "cyd": (2, 1.5)}
 
 
 def test_label_extremes_highest_wins_when_all_equal(spark):
@@ -182,10 +182,10 @@ def test_label_extremes_highest_wins_when_all_equal(spark):
 def test_group_and_global_maxima_keep_ties_and_skip_all_null_groups(spark):
     from lodestar.operators.ranking import global_max_rows, group_max_rows
 
-    rows = [(1, "eng", 91), (2, "eng", 91), (3, "eng", 80), (4, "art", None), (5, None, 70), (6, None, 60)]
-    df = spark.createDataFrame(rows, "id long, sub string, marks long")
-    assert sorted(r.id for r in group_max_rows(df, "sub", "marks").collect()) == [1, 2, 5]
-    assert sorted(r.id for r in global_max_rows(df, "marks").collect()) == [1, 2]
+    rows = [("p", "north", -4), ("q", "north", -9), ("r", "south", None), ("s", "east", 3), ("t", "east", 3), ("u", None, 2)]
+    df = spark.createDataFrame(rows, "site string, region string, level long")
+    assert sorted(r.site for r in group_max_rows(df, "region", "level").collect()) == ["p", "s", "t", "u"]
+    assert sorted(r.site for r in global_max_rows(df, "level").collect()) == ["s", "t"]
 
 
 def test_latest_per_key_null_order_never_wins(spark):

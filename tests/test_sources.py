@@ -45,3 +45,14 @@ def test_partitioned_parquet_read_one_folder_keeps_partition_columns(spark, tmp_
     one = read_parquet(spark, f"{out}/country=US", base_path=out)
     assert sorted((r.id, r.country, r.category) for r in one.collect()) == [(1, "US", "Books"), (2, "US", "Home")]
     assert read_parquet(spark, out).count() == 3
+
+
+def test_csv_keeps_microseconds_quotes_and_line_breaks(spark, tmp_path):
+    import datetime as dt
+
+    from lodestar.sources.files import read_csv, write_csv
+
+    rows = [(1, dt.datetime(2025, 1, 2, 3, 4, 5, 678901), 'two\nlines, "quoted" \\'), (2, dt.datetime(2025, 1, 2), " x ")]
+    df = spark.createDataFrame(rows, "id long, at timestamp_ntz, note string")
+    write_csv(df, str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in read_csv(spark, str(tmp_path / "out"), df.schema, multi_line=True).collect()) == rows
