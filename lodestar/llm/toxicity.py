@@ -29,6 +29,8 @@ PREFIXES = (5, 7)
 LEVELS = (1, 2, 4, 8)
 #: Chi-square value that a term must reach; by chance, about one in twenty million terms does.
 SIGNIFICANT = 30.0
+#: How much oftener than by chance a term's documents must be toxic; weaker terms are in most texts and tell little.
+MIN_LIFT = 3.0
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -180,7 +182,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     chi_square = (a - expected) ** 2 * n * n / (all_ * toxic * (n - toxic) * (1 - (all_ - 0.5) / n))
     terms = (examples.select("label", F.explode("terms").alias("term")).groupBy("term")
                      .agg(F.sum("label").alias("toxic"), F.count("*").alias("docs"))
-                     .filter((a > expected) & (chi_square >= SIGNIFICANT))
+                     .filter((a > F.least(MIN_LIFT * expected, 0.9 * all_)) & (chi_square >= SIGNIFICANT))
                      .orderBy(chi_square.desc(), "term").limit(max_terms))
     chosen = [r.term for r in terms.collect()]
     documents, found = _document_frequencies(docs, text_column, chosen)
