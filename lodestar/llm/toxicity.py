@@ -137,8 +137,14 @@ class ToxicityModel:
 
 
 def _term_column(text: str) -> Column:
-    return F.arrow_udf(lambda texts: pa.array([_terms(_counts(t)) for t in texts.to_pylist()], pa.list_(pa.string())),
-                       "array<string>")(text)
+    """All terms of a text.  They take far more memory in Python than in Arrow, so few texts are held at a time."""
+    kind = pa.list_(pa.string())
+
+    def of(texts: pa.Array) -> pa.Array:
+        slices = (texts.slice(i, 128).to_pylist() for i in range(0, len(texts), 128))
+        return pa.concat_arrays([pa.array([], kind), *(pa.array([_terms(_counts(t)) for t in s], kind) for s in slices)])
+
+    return F.arrow_udf(of, "array<string>")(text)
 
 
 def _document_frequencies(docs: DataFrame, text: str, terms: list[str]) -> tuple[int, dict[str, int]]:
