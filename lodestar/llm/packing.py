@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from lodestar.context import table
 
 CONTEXTS = (512, 1024, 2048, 4096)
-#: Words remembered by a worker; the memory starts anew when it is full.
-REMEMBERED_WORDS = 600_000
+#: Words remembered by a worker; when there are more, the later half goes, since common words come early.
+REMEMBERED_WORDS = 200_000
 #: A worker packs its documents in pools of this many tokens; what does not fill a window moves on to the next pool.
 POOL_TOKENS = 4_000_000
 _BASIC_WORD = re.compile(r"[!-&(-~À-ɏ]+")  # no apostrophes, which can start a part of their own
@@ -64,7 +64,8 @@ class _WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+            for _ in range(REMEMBERED_WORDS // 2):
+                self.popitem()
         if _BASIC_WORD.fullmatch(word):  # in normal form, so only case and parts are left to settle
             ids = b"".join(map(self._part, _PARTS.findall(word.lower())))
         else:
