@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.context import table
+from lodestar.llm.storage import each_text
 
 CONTEXTS = (512, 1024, 2048, 4096)
 #: Words remembered by a worker; when there are more, the later half goes, since common words come early.
@@ -179,7 +180,7 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                           ("ids", pa.list_(pa.int32())), ("doc_tokens", pa.int64()),
                                           ("sequence_id", pa.int64()), ("offset", pa.int64()), ("context", pa.int32()),
                                           ("step_id", pa.int64())])
-            for name, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for name, text in zip(*map(each_text, batch.columns)):
                 texts[number], names[number] = encode_text(text or "", words) + end, name
                 tokens = len(texts[number]) // 4
                 pool += [(min(longest, tokens - start), number, start) for start in range(0, tokens, longest)]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lodestar.context import table
 from lodestar.llm.spans import SPANS, count_kind, listed, of_kinds
+from lodestar.llm.storage import each_text
 
 #: Kinds found by their form, in the order in which spans of one start are listed; random strings come last.
 FORMS = ("assign", "access", "hex")
@@ -78,7 +79,7 @@ def secret_spans(text: str | Column, min_length: int = 20, max_ratio: float = 1.
     def of(texts: pa.Array) -> pa.Array:
         encoding = _encoding(vocabulary_dir)
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
-        return pa.array([_find(t, encoding, candidate, max_ratio) if t else [] for t in texts.to_pylist()], kind)
+        return pa.array([_find(t, encoding, candidate, max_ratio) if t else [] for t in each_text(texts)], kind)
 
     return of(text)
 

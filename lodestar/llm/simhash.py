@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lodestar.context import table
 from lodestar.llm.components import connected_components
-from lodestar.llm.storage import stored
+from lodestar.llm.storage import each_text, stored
 
 SEED = 42
 #: A bucket with more fingerprints than this has more pairs than one-bit neighbours.
@@ -56,7 +56,7 @@ def simhash(text: str | Column, shingle_words: int = 3) -> Column:
     """
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(t, shingle_words) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
+        return pa.array([_fingerprint(t, shingle_words) for t in each_text(texts.cast(pa.binary()))], pa.int64())
 
     return of(text)
 

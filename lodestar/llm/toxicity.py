@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.context import table
-from lodestar.llm.storage import stored
+from lodestar.llm.storage import each_text, stored
 
 PREFIXES = (5, 7)
 LEVELS = (1, 2, 4, 8)
@@ -154,7 +154,7 @@ def _document_frequencies(docs: DataFrame, text: str, terms: list[str]) -> tuple
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for t in batch.column(0).to_pylist():
+            for t in each_text(batch.column(0)):
                 counts.update(wanted.intersection(_terms(_counts(t, stems))))
                 counts[""] += 1
         yield pa.record_batch({"term": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
@@ -203,7 +203,7 @@ def toxicity(model: ToxicityModel, text: str | Column) -> Column:
     kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.string()))])
 
     def scored(texts: pa.Array) -> pa.Array:
-        found = map(shared.value.score, texts.to_pylist())
+        found = map(shared.value.score, each_text(texts))
         return pa.array([{"score": s, "evidence": list(map(str, e))} for s, e in found], kind)
 
     return F.arrow_udf(scored, "struct<score double, evidence array<string>>")(text)
