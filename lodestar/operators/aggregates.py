@@ -8,11 +8,14 @@ per task rather than all of its rows in one task.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.context import ensure_checkpoint_dir
 from lodestar.functions import first_letter_run, safe_ratio
 
 SEGMENT_LABELS = ("Premium", "High", "Medium", "Standard")
@@ -66,49 +69,31 @@ def customer_totals(flat: DataFrame, customer: str = "customer_id", txn: str = "
     )
 
 
-def exact_discrete_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                             max_candidates: int = 2_000_000) -> list:
+def exact_discrete_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> list:
     """Exact discrete quantiles: for each p, the smallest v with at least p of the values <= v.
 
-    Nulls are ignored.  Runs a few small jobs and returns plain values.  No
-    step holds all values in one task: approximate quantiles bracket each
-    target rank, exact counts check the bracket, and only the values inside a
-    bracket (at most ``max_candidates`` of them, narrowed further if needed)
-    are ranked.
+    Nulls are ignored; without other values every quantile is None.  Equal
+    values are counted together first.  The distinct values are then split
+    by range, so the driver sees one count per range, and only the ranges
+    that hold a wanted rank are sorted, each by a task of its own.
     """
-    values = df.select(F.col(value).alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
+    ensure_checkpoint_dir(df.sparkSession)
+    counted = df.select(F.col(value).alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(F.count("*").alias("n"))
+    ranges = counted.repartitionByRange("v").withColumn("range", F.spark_partition_id()).checkpoint()
+    totals = ranges.groupBy("range").agg(F.sum("n").alias("n")).orderBy("range").collect()
+    n = sum(r.n for r in totals)
     if n == 0:
         return [None for _ in probs]
-    ranks = [max(1, math.ceil(p * n - 1e-9)) for p in probs]
-    results = []
-    for k in ranks:
-        lo, hi = None, None
-        accuracy = 10_000
-        while True:
-            scope = values
-            if lo is not None:
-                scope = scope.filter(F.col("v") >= F.lit(lo))
-            if hi is not None:
-                scope = scope.filter(F.col("v") <= F.lit(hi))
-            below = 0 if lo is None else values.filter(F.col("v") < F.lit(lo)).count()
-            inside = scope.count()
-            local_k = k - below
-            if inside <= max_candidates:
-                ranked = scope.orderBy("v").limit(local_k)
-                results.append(ranked.agg(F.max("v")).first()[0])
-                break
-            eps = 2.0 / accuracy
-            qs = [max(0.0, local_k / inside - eps), min(1.0, local_k / inside + eps)]
-            new_lo, new_hi = scope.agg(F.percentile_approx("v", qs, accuracy)).first()[0]
-            check = scope.agg(
-                F.sum(F.when(F.col("v") < F.lit(new_lo), 1).otherwise(0)).alias("lt"),
-                F.sum(F.when(F.col("v") <= F.lit(new_hi), 1).otherwise(0)).alias("le"),
-            ).first()
-            if check["lt"] < local_k <= check["le"]:
-                lo, hi = new_lo, new_hi
-            accuracy *= 10
-    return results
+    ends = list(accumulate(r.n for r in totals))
+    running = F.sum("n").over(Window.partitionBy("range").orderBy("v"))
+    wanted = []
+    for p in probs:
+        rank = max(1, math.ceil(p * n - 1e-9))
+        at = bisect_left(ends, rank)
+        wanted.append((totals[at].range, rank - ends[at] + totals[at].n))
+    ranked = ranges.filter(F.col("range").isin([r for r, _ in wanted])).withColumn("upto", running)
+    return list(ranked.agg(*[F.min(F.when((F.col("range") == r) & (F.col("upto") >= k), F.col("v"))).alias(f"q{i}")
+                             for i, (r, k) in enumerate(wanted)]).first())
 
 
 def assign_segments(totals: DataFrame, value: str, cuts: Sequence[Column | float | None],

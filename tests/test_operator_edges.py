@@ -4,10 +4,11 @@ values worked out by hand, plus brute-force comparisons on random rows."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 from decimal import Decimal
 
-from lodestar.operators.aggregates import max_unique_value, net_balance, word_count
+from lodestar.operators.aggregates import exact_discrete_quantiles, max_unique_value, net_balance, word_count
 from lodestar.operators.cleaning import impute_group_mean, outside_business_hours
 from lodestar.operators.intervals import peak_concurrency
 from lodestar.operators.joins import k_combinations
@@ -254,3 +255,12 @@ def test_conversation_context_skips_blank_user_turns_but_keeps_them_in_history(s
     assert got == {(1, 1): [("system", "be brief"), ("user", "hi")],
                    (1, 4): [("system", "be brief"), ("user", "hi"), ("assistant", "hello"), ("user", "   "),
                             ("user", "bye")]}
+
+
+def test_exact_quantiles_with_heavy_ties(spark):
+    values = [5.0] * 900 + [float(v) for v in range(100)] + [None] * 7
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    known = sorted(v for v in values if v is not None)
+    probs = [0.001, 0.005, 0.4, 0.905, 0.906, 0.95, 1.0]
+    assert exact_discrete_quantiles(df, "v", probs) == [known[math.ceil(p * 1000 - 1e-9) - 1] for p in probs]
+    assert exact_discrete_quantiles(df.filter("v is null"), "v", [0.5, 0.9]) == [None, None]
