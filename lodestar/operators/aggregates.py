@@ -45,15 +45,15 @@ def category_share(flat: DataFrame, group: str = "category", txn: str = "transac
                    amount: str = "payment_amount") -> DataFrame:
     """Revenue, transaction count and 0-1 share of total revenue per group.
 
-    The grand total is one aggregate row over the (small) per-group table,
-    broadcast to it; no unpartitioned window touches the input rows.
+    The grand total is taken over the per-group table, which has one row per
+    category, so the input is read once.
     """
     per_group = flat.groupBy(group).agg(
         F.sum(amount).alias("category_revenue"),
         F.count(txn).alias("category_transactions"),
     )
-    total = per_group.agg(F.sum("category_revenue").alias("__total"))
-    return per_group.crossJoin(F.broadcast(total)).select(
+    total = F.sum("category_revenue").over(Window.partitionBy())
+    return per_group.withColumn("__total", total).select(
         group, "category_revenue", "category_transactions",
         F.when(F.col("__total") != 0, F.col("category_revenue") / F.col("__total")).alias("revenue_percentage"),
     )
@@ -96,6 +96,26 @@ def exact_discrete_quantiles(df: DataFrame, value: str, probs: Sequence[float])
                              for i, (r, k) in enumerate(wanted)]).first())
 
 
+def group_medians(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
+    """Exact median of the non-null values of each non-null group; an even number gives the mean of the middle two.
+
+    Equal values are counted together and then split by range over all
+    groups, so no task sorts or holds a whole group.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counted = df.select(F.col(group), F.col(value).alias("v")).dropna().groupBy(group, "v").agg(F.count("*").alias("n"))
+    ranges = counted.repartitionByRange(group, "v").withColumn("range", F.spark_partition_id()).checkpoint()
+    by_group = Window.partitionBy(group)
+    sizes = ranges.groupBy(group, "range").agg(F.sum("n").alias("size"))
+    earlier = F.sum("size").over(by_group.orderBy("range")) - F.col("size")
+    sizes = sizes.select(group, "range", earlier.alias("earlier"), F.sum("size").over(by_group).alias("total"))
+    within = F.sum("n").over(Window.partitionBy(group, "range").orderBy("v"))
+    ranked = ranges.join(sizes, [group, "range"]).withColumn("upto", F.col("earlier") + within)
+    low = F.min(F.when(2 * F.col("upto") >= F.col("total"), F.col("v")))
+    high = F.min(F.when(2 * F.col("upto") > F.col("total"), F.col("v")))
+    return ranked.groupBy(group).agg(((low + high) / 2).alias(out))
+
+
 def assign_segments(totals: DataFrame, value: str, cuts: Sequence[Column | float | None],
                     labels: Sequence[str] = SEGMENT_LABELS, out: str = "segment") -> DataFrame:
     """Label rows by ascending cut points ``cuts`` (p40, p70, p90 by default).
@@ -117,17 +137,17 @@ def customer_segments(flat: DataFrame, cuts: Sequence[float] = (0.4, 0.7, 0.9),
     """Per-customer spend statistics with a spend segment.
 
     Cut points are percentiles of ``total_spent`` over customers with a
-    non-null total.  The default uses ``percentile_approx`` (one aggregate
-    row, broadcast back); ``exact=True`` uses exact discrete percentiles.
+    non-null total: approximate ones by default, exact discrete ones with
+    ``exact=True``.  The totals are checkpointed, so the input is read once.
     """
-    totals = customer_totals(flat, customer, txn, amount)
+    ensure_checkpoint_dir(flat.sparkSession)
+    totals = customer_totals(flat, customer, txn, amount).checkpoint()
     if exact:
         values = exact_discrete_quantiles(totals, "total_spent", cuts)
-        return assign_segments(totals, "total_spent", values)
-    approx = totals.agg(F.percentile_approx("total_spent", list(cuts), accuracy).alias("__cuts"))
-    joined = totals.crossJoin(F.broadcast(approx))
-    cut_cols = [F.col("__cuts")[i] for i in range(len(cuts))]
-    return assign_segments(joined, "total_spent", cut_cols).drop("__cuts")
+    else:
+        found = totals.agg(F.percentile_approx("total_spent", list(cuts), accuracy)).first()[0]
+        values = found or [None] * len(cuts)
+    return assign_segments(totals, "total_spent", values)
 
 
 def child_counts(df: DataFrame, child: str, parent: str, out: str = "employee_count") -> DataFrame:

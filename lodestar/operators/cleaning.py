@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from lodestar.functions import first_non_blank as _first_non_blank
 from lodestar.functions import round_half_up_ratio
-from lodestar.operators.joins import broadcast_if_small
 from lodestar.sources.schemas import FLAT_SALE_COLUMNS
 
 
@@ -102,10 +101,7 @@ def impute_group_mean(df: DataFrame, group: str, value: str, lookup: DataFrame |
     null or the whole group is null.  Whole-number columns are averaged in
     exact integer arithmetic; fractional ones as decimals, so a true half
     (0.125 to 0.13) is rounded up rather than lost to binary floating point.  With ``lookup``, its other columns are
-    left-joined on the group key (no match gives nulls), broadcast when its
-    row count is under the dimension bound.  The per-group means form a
-    table with one row per key, which adaptive execution broadcasts when it
-    is small.
+    left-joined on the group key (no match gives nulls).
     """
     if isinstance(df.schema[value].dataType, T.IntegralType):
         mean = round_half_up_ratio(F.sum(value), F.count(value), scale)
@@ -120,7 +116,7 @@ def impute_group_mean(df: DataFrame, group: str, value: str, lookup: DataFrame |
         key = lookup_key or group
         if key != group:
             lookup = lookup.withColumnRenamed(key, group)
-        out = out.join(broadcast_if_small(lookup), on=group, how="left")
+        out = out.join(lookup, on=group, how="left")
     return out
 
 

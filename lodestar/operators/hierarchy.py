@@ -1,13 +1,11 @@
 """Reporting-tree operators over an adjacency list (employee -> manager).
 
-Both operators walk the tree level by level with joins: a top-down pass
-from the roots gives each employee its depth and top manager, and a
-bottom-up pass over the levels adds up subtree sizes.  Each level is one
-join over that level's rows only, and lineage is cut with ``checkpoint()``
-every few levels so deep trees do not build ever-growing plans.  Employees
-whose chain runs into a cycle are never reached from a root; they are
-resolved by walking their chains explicitly, carrying the ids seen so far,
-which stops a chain just before it would revisit an id.
+Chains are followed by pointer doubling: every round joins each id's pointer
+to the pointer it leads to, so pointers skip 1, 2, 4, ... links, and a chain
+of a million links takes about twenty rounds.  Cycles are found the same way
+first and cut open, which leaves a forest; what a cycle adds to the chains
+that run into it is put back at the end.  Each round is checkpointed, so
+plans stay short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -17,44 +15,58 @@ from pyspark.sql import functions as F
 
 from lodestar.context import ensure_checkpoint_dir
 
-_CHECKPOINT_EVERY = 4
-
-
-def _cut(df: DataFrame, step: int) -> DataFrame:
-    if step % _CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df
 
+def _nodes(edges: DataFrame, node: str, parent: str) -> DataFrame:
+    """One row per id: ``up``, its smallest parent (null for none), and ``listed``, false for ids only named as a parent."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = edges.groupBy(F.col(node).alias("id")).agg(F.min(parent).alias("up")).withColumn("listed", F.lit(True))
+    named = links.filter("up IS NOT NULL").selectExpr("up AS id", "CAST(NULL AS BIGINT) AS up", "false AS listed")
+    return (links.unionByName(named).groupBy("id").agg(F.max("up").alias("up"), F.max("listed").alias("listed"))
+                 .checkpoint())
 
-def _links(edges: DataFrame, node: str, parent: str) -> DataFrame:
-    """One parent per node (the smallest when rows disagree), null for none."""
-    return edges.groupBy(node).agg(F.min(parent).alias(parent))
 
+def _cycles(nodes: DataFrame) -> DataFrame:
+    """The ids that lie on a cycle, with the smallest id on it as ``cycle``.
 
-def _resolve(links: DataFrame, node: str, parent: str) -> tuple[DataFrame, DataFrame]:
-    """Split nodes into those reached from a root (with depth and top) and the rest, walked."""
-    nodes = links.select(node)
-    absent = (links.filter(F.col(parent).isNotNull()).select(F.col(parent).alias(node)).distinct()
-                   .join(nodes, on=node, how="left_anti"))
-    roots = links.filter(F.col(parent).isNull()).select(node, F.lit(0).alias("depth"), F.col(node).alias("top"))
-    hanging = (links.join(absent.select(F.col(node).alias(parent)), on=parent, how="inner")
-                    .select(node, F.lit(1).alias("depth"), F.col(parent).alias("top")))
-    frontier = roots.unionByName(hanging).checkpoint(eager=True)
-    resolved = frontier
-    children = links.filter(F.col(parent).isNotNull())
-    step = 0
+    Ids whose chain ends drop out once their pointer passes the end.  When a
+    round loses no id, merges no pointers and finds no smaller id, every
+    pointer rests on a cycle and has been round it.
+    """
+    state = nodes.filter("up IS NOT NULL").selectExpr("id", "up AS jump", "id AS low")
+    before = None
     while True:
-        step += 1
-        nxt = (children.join(frontier.select(F.col(node).alias(parent), F.col("depth").alias("__d"), "top"),
-                             on=parent, how="inner")
-                       .select(node, (F.col("__d") + 1).alias("depth"), "top"))
-        nxt = nxt.checkpoint(eager=True)
-        if nxt.isEmpty():
+        ahead = state.selectExpr("id AS jump", "jump AS next_jump", "low AS next_low")
+        state = state.join(ahead, "jump").selectExpr(
+            "id", "next_jump AS jump", "least(low, next_low) AS low", "next_low < low AS lower").checkpoint()
+        left, targets, lowered = state.agg(F.count("*"), F.count_distinct("jump"), F.count_if("lower")).first()
+        if left == 0 or (before == (left, targets) and lowered == 0):
             break
-        resolved = _cut(resolved.unionByName(nxt), step)
-        frontier = nxt
-    rest = links.join(resolved.select(node), on=node, how="left_anti")
-    return resolved, _walk_cycles(rest, links, node, parent)
+        before = (left, targets)
+    on_cycle = state.selectExpr("jump AS id").distinct()
+    return state.join(on_cycle, "id", "left_semi").selectExpr("id", "low AS cycle").checkpoint()
+
+
+def _climb(forest: DataFrame) -> DataFrame:
+    """Per id of a forest: links up to its root (``depth``), the root (``top``) and the ids below it (``below``)."""
+    children = forest.filter("up IS NOT NULL").groupBy(F.col("up").alias("id")).agg(F.count("*").alias("children"))
+    state = forest.join(children, "id", "left").selectExpr(
+        "id", "up AS jump", "CAST(up IS NOT NULL AS BIGINT) AS depth", "coalesce(up, id) AS top",
+        "coalesce(children, 0) AS below").checkpoint()
+    while not state.filter("jump IS NOT NULL").isEmpty():
+        ahead = state.selectExpr("id AS jump", "jump AS next_jump", "depth AS more_depth", "top AS next_top")
+        lower = (state.filter("jump IS NOT NULL").groupBy(F.col("jump").alias("id"))
+                      .agg(F.sum("below").alias("more_below")))
+        state = state.join(ahead, "jump", "left").join(lower, "id", "left").selectExpr(
+            "id", "next_jump AS jump", "depth + coalesce(more_depth, 0) AS depth", "coalesce(next_top, top) AS top",
+            "below + coalesce(more_below, 0) AS below").checkpoint()
+    return state
+
+
+def _resolve(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids on cycles, and :func:`_climb` over the forest left when those ids lose their parent."""
+    cycles = _cycles(nodes)
+    forest = nodes.join(cycles, "id", "left").selectExpr("id", "CASE WHEN cycle IS NULL THEN up END AS up")
+    return cycles, _climb(forest)
 
 
 def reporting_chains(edges: DataFrame, node: str = "employee_id", parent: str = "manager_id",
@@ -63,34 +75,16 @@ def reporting_chains(edges: DataFrame, node: str = "employee_id", parent: str =
 
     A chain ends at a node with no parent or at a parent id that is not a
     node itself (that id is then the top).  A chain that would revisit an id
-    stops before the repeat.
+    stops before the repeat, so one that enters a cycle goes round it once.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    links = _links(edges, node, parent).checkpoint(eager=True)
-    tree, cyclic = _resolve(links, node, parent)
-    both = tree.unionByName(cyclic.select(node, "depth", "top"))
-    return both.select(node, F.col("depth").cast("int").alias(depth), F.col("top").cast("long").alias(top))
-
-
-def _walk_cycles(rest: DataFrame, links: DataFrame, node: str, parent: str) -> DataFrame:
-    """Chains of nodes that never reach a root, walked with their visited ids."""
-    state = rest.select(node, F.col(node).alias("__cur"), F.array(F.col(node)).alias("__seen"),
-                        F.lit(False).alias("__done"))
-    step = 0
-    while not state.filter(~F.col("__done")).isEmpty():
-        step += 1
-        stepped = state.join(links.select(F.col(node).alias("__cur"), F.col(parent).alias("__up")),
-                             on="__cur", how="left")
-        stop = F.col("__done") | F.col("__up").isNull() | F.array_contains("__seen", F.col("__up"))
-        state = stepped.select(
-            node,
-            F.when(stop, F.col("__cur")).otherwise(F.col("__up")).alias("__cur"),
-            F.when(stop, F.col("__seen")).otherwise(F.array_append("__seen", F.col("__up"))).alias("__seen"),
-            stop.alias("__done"),
-        )
-        state = _cut(state, step)
-    return state.select(node, (F.size("__seen") - 1).alias("depth"), F.col("__cur").alias("top"),
-                        F.col("__seen"))
+    nodes = _nodes(edges, node, parent)
+    cycles, climbed = _resolve(nodes)
+    lengths = cycles.groupBy("cycle").agg(F.count("*").alias("length"))
+    rounds = cycles.join(nodes, "id").join(lengths, "cycle").selectExpr("up AS top", "id AS last", "length - 1 AS more")
+    chains = climbed.join(nodes.filter("listed").select("id"), climbed["id"].eqNullSafe(nodes["id"]), "left_semi")
+    return chains.join(rounds, "top", "left").select(
+        F.col("id").alias(node), F.expr("CAST(depth + coalesce(more, 0) AS INT)").alias(depth),
+        F.expr("CAST(coalesce(last, top) AS BIGINT)").alias(top))
 
 
 def subtree_counts(edges: DataFrame, node: str = "employee_id", parent: str = "manager_id",
@@ -98,41 +92,16 @@ def subtree_counts(edges: DataFrame, node: str = "employee_id", parent: str = "m
                    out_key: str = "manager_id") -> DataFrame:
     """For every id named as a parent: direct children and all descendants, itself excluded.
 
-    A descendant is a node whose upward chain passes through the id (chains
-    stop before revisiting an id).  Tree nodes are added up level by level
-    from the deepest; nodes caught in cycles count along their walked chains.
+    A descendant is a node whose upward chain passes through the id.  Chains
+    that enter a cycle pass through all of it, so every id on a cycle has the
+    others on it, and all that hang below them, as descendants.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    links = _links(edges, node, parent).checkpoint(eager=True)
-    tree, cyclic = _resolve(links, node, parent)
-    direct_counts = (links.filter(F.col(parent).isNotNull()).groupBy(parent)
-                          .agg(F.count_if(F.col(node) != F.col(parent)).alias(direct)))
-
-    tree = tree.join(links, on=node, how="inner")
-    cyc_pairs = (cyclic.select(node, F.explode(F.slice("__seen", 2, 1 << 30)).alias("__anc"))
-                       .groupBy("__anc").agg(F.countDistinct(node).alias("__below")))
-
-    tree = tree.select(node, parent, "depth").checkpoint(eager=True)
-    max_depth = tree.agg(F.max("depth")).first()[0]
-    sizes = None
-    carried = None
-    for level in range(max_depth if max_depth is not None else 0, 0, -1):
-        level_nodes = tree.filter(F.col("depth") == level)
-        if carried is not None:
-            level_nodes = level_nodes.join(carried, on=node, how="left")
-        else:
-            level_nodes = level_nodes.withColumn("__below", F.lit(None).cast("long"))
-        contrib = (level_nodes.groupBy(parent)
-                              .agg(F.sum(F.coalesce(F.col("__below"), F.lit(0)) + 1).alias("__below"))
-                              .withColumnRenamed(parent, node))
-        contrib = contrib.checkpoint(eager=True)
-        sizes = contrib if sizes is None else sizes.unionByName(contrib)
-        carried = contrib
-    if sizes is None:
-        sizes = tree.select(node, F.lit(0).cast("long").alias("__below")).limit(0)
-    sizes = sizes.groupBy(node).agg(F.sum("__below").alias("__below"))
-    all_sizes = sizes.unionByName(cyc_pairs.withColumnRenamed("__anc", node)).groupBy(node).agg(
-        F.sum("__below").alias(total))
-    named = direct_counts.withColumnRenamed(parent, out_key)
-    result = named.join(all_sizes.withColumnRenamed(node, out_key), on=out_key, how="left")
-    return result.select(out_key, F.col(direct).cast("long"), F.coalesce(F.col(total), F.lit(0)).cast("long").alias(total))
+    nodes = _nodes(edges, node, parent)
+    cycles, climbed = _resolve(nodes)
+    direct_counts = (nodes.filter("up IS NOT NULL").groupBy(F.col("up").alias("id"))
+                          .agg(F.count_if(F.col("id") != F.col("up")).alias("direct")))
+    whole = climbed.join(cycles, "id").groupBy("cycle").agg(F.sum(F.col("below") + 1).alias("whole"))
+    around = cycles.join(whole, "cycle").select("id", "whole")
+    return direct_counts.join(climbed, "id").join(around, "id", "left").select(
+        F.col("id").alias(out_key), F.col("direct").alias(direct),
+        F.expr("coalesce(whole - 1, below)").alias(total))

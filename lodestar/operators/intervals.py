@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.context import ensure_checkpoint_dir
 from lodestar.functions import epoch_micros, round_half_up_ratio, seconds_between
-from lodestar.operators.joins import broadcast_if_small
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -23,15 +23,17 @@ def peak_concurrency(intervals: DataFrame, start: str, end: str, closed: bool =
     are taken within time buckets (an hour by default), and each bucket's
     offset comes from a prefix sum over the small table of bucket totals
     (about 8,800 rows a year), so no task holds more than one bucket of
-    instants.
+    instants.  The instants are checkpointed, so the intervals are read once.
     """
+    ensure_checkpoint_dir(intervals.sparkSession)
     valid = intervals.filter(F.col(end).isNotNull() & (F.col(end) > F.col(start)))
-    edges = valid.select(epoch_micros(start).alias("t"), F.lit(1).alias("s"), F.lit(0).alias("e")).unionByName(
-        valid.select(epoch_micros(end).alias("t"), F.lit(0).alias("s"), F.lit(1).alias("e")))
+    edges = valid.select(F.inline(F.array(
+        F.struct(epoch_micros(start).alias("t"), F.lit(1).alias("s"), F.lit(0).alias("e")),
+        F.struct(epoch_micros(end).alias("t"), F.lit(0).alias("s"), F.lit(1).alias("e")))))
     per_instant = edges.groupBy("t").agg(F.sum("s").alias("s"), F.sum("e").alias("e"))
     per_instant = per_instant.withColumn("b", F.floor(F.col("t") / F.lit(bucket_micros)).cast("long"))
     w = Window.partitionBy("b").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    per_instant = per_instant.withColumn("run", F.sum(F.col("s") - F.col("e")).over(w))
+    per_instant = per_instant.withColumn("run", F.sum(F.col("s") - F.col("e")).over(w)).checkpoint()
     totals = per_instant.groupBy("b").agg(F.sum(F.col("s") - F.col("e")).alias("net"))
     wb = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("offset", F.coalesce(F.sum("net").over(wb), F.lit(0)))
@@ -50,10 +52,10 @@ def daily_utilization(intervals: DataFrame, capacity: DataFrame, key: str, start
     Each interval counts wholly on the date of its start; overlaps add up;
     intervals without an end add nothing; negative durations are summed as
     given.  ``capacity`` has one row per key with its available ``hours`` per
-    day; it is broadcast when its row count is under the dimension bound.
+    day.
     """
     busy = intervals.groupBy(F.date_format(start, "yyyy-MM-dd").alias(date_out), F.col(key)).agg(
         F.coalesce(F.sum(seconds_between(start, end)), F.lit(0)).alias("__busy_sec"))
-    joined = busy.join(broadcast_if_small(capacity.select(key, hours)), on=key, how="inner")
+    joined = busy.join(capacity.select(key, hours), on=key, how="inner")
     rate = round_half_up_ratio(F.col("__busy_sec"), F.col(hours) * 3600, scale)
     return joined.select(date_out, key, rate.alias(out))

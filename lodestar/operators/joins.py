@@ -1,11 +1,8 @@
 """Join-shaped operators.
 
 Each side is aggregated to its join key before joining where the semantics
-allow, so joins move per-key summaries instead of raw rows.  A dimension
-table is broadcast only after its row count is checked against a bound
-(``broadcast_if_small``); over the bound it is joined by shuffle.  Tables
-derived from the data are left to adaptive execution, which broadcasts them
-only when their measured size is under its threshold.
+allow, so joins move per-key summaries instead of raw rows.  Which side is
+broadcast, if any, is left to Spark, which goes by the measured size.
 """
 
 from __future__ import annotations
@@ -18,20 +15,6 @@ from pyspark.sql import functions as F
 
 from lodestar.functions import epoch_seconds
 
-DIMENSION_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check counts at most ``max_rows + 1`` rows, one small job (Parquet
-    footers for a plain table scan).  A table over the bound is returned
-    as is, so the join shuffles both sides (or adaptive execution picks a
-    broadcast from the measured size).
-    """
-    seen = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if seen <= max_rows else df
-
 
 def fact_counts(dim: DataFrame, facts: DataFrame, key: str, label: str, out: str = "count",
                 fact_filter: Column | None = None) -> DataFrame:
@@ -139,12 +122,9 @@ def k_combinations(df: DataFrame, name: str, cost: str, k: int = 3, prefix: str
     """Every set of ``k`` different names, alphabetical within the row, with summed cost.
 
     Output grows as C(n, k): use it on small dimension tables only.  Sides
-    are joined on strict ``<`` of the names, so each set is built once; the
-    distinct names are broadcast when their count is under the dimension
-    bound.
+    are joined on strict ``<`` of the names, so each set is built once.
     """
-    base = df.select(F.col(name).alias("__n"), F.col(cost).alias("__c")).distinct()
-    small = broadcast_if_small(base)
+    small = df.select(F.col(name).alias("__n"), F.col(cost).alias("__c")).distinct()
     parts = [small.select(F.col("__n").alias(f"{prefix}{i + 1}"), F.col("__c").alias(f"__c{i + 1}"))
              for i in range(k)]
     combo = parts[0]

@@ -183,26 +183,9 @@ def _last_member_at_or_before(points: DataFrame, chain: DataFrame, keys: Sequenc
     return j.select(*keys, F.col("__v").alias("__sec"), F.coalesce(F.col("__in"), F.col("__carry")).alias("__idx"))
 
 
-def _folded_chain(points: DataFrame, keys: Sequence[str], cap_seconds: int) -> DataFrame:
-    """Chain of session starts per group, folding the group's sorted seconds in one array.
-
-    For groups whose size is bounded by the caller: the ``aggregate``
-    higher-order function walks the seconds JVM-side and keeps each second
-    more than ``cap_seconds`` after the current start.
-    """
-    fold = F.expr(
-        f"aggregate(__secs, named_struct('s', CAST(NULL AS BIGINT), 'b', CAST(array() AS ARRAY<BIGINT>)), "
-        f"(acc, x) -> IF(acc.s IS NULL OR x - acc.s > {int(cap_seconds)}, "
-        f"named_struct('s', x, 'b', array_append(acc.b, x)), acc), acc -> acc.b)"
-    )
-    starts = points.groupBy(*keys).agg(F.array_sort(F.collect_set("__sec")).alias("__secs"))
-    return starts.select(*keys, F.posexplode(fold).alias("__idx", "__b")).select(
-        *keys, "__b", F.col("__idx").cast("long").alias("__idx"))
-
-
 def sessionize_capped(events: DataFrame, user: str, ts: str, gap_seconds: int = 1800,
                       cap_seconds: int = 7200, bucket_seconds: int = 3600,
-                      out: str = "session_id", fold_limit: int = 50_000) -> DataFrame:
+                      out: str = "session_id") -> DataFrame:
     """Sessions split by inactivity and also capped in length.
 
     Inside each inactivity session, a new session starts at the first event
@@ -212,9 +195,7 @@ def sessionize_capped(events: DataFrame, user: str, ts: str, gap_seconds: int =
 
     Each start depends on the one before, so the starts form a chain.
     Inactivity sessions spanning at most ``cap_seconds`` are one session.
-    Longer ones with at most ``fold_limit`` events fold their sorted
-    distinct seconds in one array (bounded per row).  Longer ones still are
-    never gathered: every distinct second ``t`` points to the first second
+    Longer ones are never gathered: every distinct second ``t`` points to the first second
     after ``t + cap_seconds`` (always within ``gap_seconds`` more, since the
     session has no longer pause), and the chain from the session's first
     second is followed by pointer doubling.  Each second then takes the last
@@ -225,18 +206,11 @@ def sessionize_capped(events: DataFrame, user: str, ts: str, gap_seconds: int =
     gap = sessionize(events, user, ts, gap_seconds, bucket_seconds, out="__gap_id", number_out="__g")
     gap = _materialize(gap.withColumn("__sec", epoch_seconds(ts)))
     keys = [user, "__g"]
-    spans = gap.groupBy(*keys).agg((F.max("__sec") - F.min("__sec")).alias("__span"),
-                                   F.count(F.lit(1)).alias("__events"))
+    spans = gap.groupBy(*keys).agg((F.max("__sec") - F.min("__sec")).alias("__span"))
     long_spans = spans.filter(F.col("__span") > cap_seconds)
-    points = gap.join(long_spans.select(*keys), on=keys, how="left_semi").select(*keys, "__sec").distinct()
-    small_keys = long_spans.filter(F.col("__events") <= fold_limit).select(*keys)
-    chain = _folded_chain(points.join(small_keys, on=keys, how="left_semi"), keys, cap_seconds)
-    huge_keys = long_spans.filter(F.col("__events") > fold_limit).select(*keys)
-    if not huge_keys.isEmpty():
-        huge_points = _materialize(points.join(huge_keys, on=keys, how="left_semi"))
-        nexts = _first_point_after(huge_points, keys, cap_seconds, max(gap_seconds, 1))
-        chain = chain.unionByName(_chain_from_first(nexts, keys))
-    chain = _materialize(chain)
+    points = _materialize(gap.join(long_spans.select(*keys), on=keys, how="left_semi").select(*keys, "__sec").distinct())
+    nexts = _first_point_after(points, keys, cap_seconds, max(gap_seconds, 1))
+    chain = _materialize(_chain_from_first(nexts, keys))
     idx = _last_member_at_or_before(points, chain, keys, cap_seconds + max(gap_seconds, 1))
     chain_sizes = chain.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
     sizes = spans.join(chain_sizes, on=keys, how="left").select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lodestar.context import table
 from lodestar.operators.intervals import daily_utilization, peak_concurrency
-from lodestar.operators.joins import broadcast_if_small, fact_counts
+from lodestar.operators.joins import fact_counts
 from lodestar.operators.ranking import flag_group_best, top_k
 
 
@@ -20,7 +20,7 @@ def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return broadcast_if_small(table(spark, tables_dir, "aircraft"))
+    return table(spark, tables_dir, "aircraft")
 
 
 AIRCRAFT_DAILY_UTILIZATION_SQL = """

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lodestar.context import ensure_checkpoint_dir, fresh_dir, table
+from lodestar.operators.aggregates import daily_metrics
 from lodestar.operators.cleaning import latest_per_key, sale_flat_columns
-from lodestar.sources.files import write_parquet
+from lodestar.sources.files import BLANK_KEYS, mark_blank_keys, restore_blank_keys, write_parquet
 from lodestar.sources.json_records import parse_sale_json
 from lodestar.sources.schemas import FLAT_SALE_SCHEMA, LANDING_SCHEMA
 
@@ -129,10 +130,11 @@ def ingest_parsed(parsed: DataFrame, valid_path: str, quarantine_path: str) -> D
 
     Both writes overwrite their folders.
     """
-    write_parquet(flat_landed(parsed), valid_path, ("country", "category"))
+    valid = mark_blank_keys(flat_landed(parsed), ("country", "category"))
+    write_parquet(valid, valid_path, ("country", "category"))
     write_parquet(quarantined(parsed), quarantine_path)
-    schema = flat_landed(parsed).schema
-    return parsed.sparkSession.read.schema(schema).parquet(valid_path).select(*LANDED_COLUMNS)
+    written = parsed.sparkSession.read.schema(valid.schema).parquet(valid_path)
+    return restore_blank_keys(written, ("country", "category")).select(*LANDED_COLUMNS)
 
 
 def ingest_landing(lines: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
@@ -225,7 +227,8 @@ def merge_landing(lines: DataFrame, root: str, buckets: int = CURRENT_BUCKETS) -
     See :func:`commit_landing` for how the merge works.
     """
     commit_landing(lines, root, buckets)
-    return read_current(lines.sparkSession, root)
+    current = read_current(lines.sparkSession, root)
+    return _read_buckets(lines.sparkSession, []) if current is None else current
 
 
 def commit_landing(lines: DataFrame, root: str, buckets: int = CURRENT_BUCKETS) -> int:
@@ -282,6 +285,36 @@ def landing_upsert_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_landing(_landing(spark, tables_dir), root)
 
 
+LANDING_TO_DAILY_METRICS_SQL = f"""
+SELECT date, country, category, count(*) AS total_transactions, sum(payment_amount) AS total_revenue,
+       avg(payment_amount) AS avg_order_value, sum(transaction_fee) AS total_fees, sum(tax) AS total_tax,
+       count(DISTINCT customer_id) AS unique_customers
+FROM ({LANDING_UPSERT_CURRENT_SQL}) GROUP BY date, country, category
+"""
+
+
+def restate_daily_metrics(lines: DataFrame, root: str, metrics_path: str) -> DataFrame:
+    """Merge the batches not merged before into the table at ``root`` and rewrite the daily metrics from it.
+
+    A corrected sale moves to the group it has now.  A run that failed after
+    its merge only has the metrics left to write.
+    """
+    spark = lines.sparkSession
+    merged = _read_or_none(spark, f"{root}/ledger", "batch_id bigint")
+    if merged is not None:
+        lines = lines.join(merged.distinct(), "batch_id", "left_anti")
+    daily = mark_blank_keys(daily_metrics(merge_landing(lines, root)), ["country"])
+    write_parquet(daily, metrics_path, ["country"])
+    return restore_blank_keys(spark.read.schema(daily.schema).parquet(metrics_path), ["country"]).select(
+        *[c for c in daily.columns if c != BLANK_KEYS])
+
+
+def landing_to_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily metrics of the current state of all landed sales, stored by country."""
+    root = fresh_dir(spark, "landed_daily")
+    return restate_daily_metrics(_landing(spark, tables_dir), f"{root}/sales", f"{root}/daily")
+
+
 # ------------------------------------------------------------------ audit
 
 def batch_audit(lines: DataFrame) -> DataFrame:

@@ -15,13 +15,12 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.context import ensure_checkpoint_dir, fresh_dir, table
+from lodestar.context import ensure_checkpoint_dir, fresh_dir, table, work_root
 from lodestar.functions import iso_date
 from lodestar.operators.aggregates import (
     assign_segments,
     category_share,
     customer_segments,
-    customer_totals,
     daily_metrics,
     exact_discrete_quantiles,
 )
@@ -83,7 +82,7 @@ def flat_sales_partition_read(spark: SparkSession, tables_dir: str, country: str
     """One country's slice of the partitioned flat sales, read through partition pruning."""
     dst = fresh_dir(spark, "flat_sales")
     flatten_sales_job(spark, f"{tables_dir.rstrip('/')}/sales_records.parquet", dst)
-    return read_flat_sales(spark, dst).filter(F.col("country") == F.lit(country))
+    return read_flat_sales(spark, dst, country)
 
 
 SALES_EXACT_DEDUP_SQL = f"SELECT DISTINCT * FROM ({FLAT_SALES_SQL})"
@@ -227,16 +226,9 @@ FROM t, c
 """
 
 
-def _exact_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    totals = customer_totals(_flat(spark, tables_dir)).checkpoint(eager=True)
-    cuts = exact_discrete_quantiles(totals, "total_spent", (0.4, 0.7, 0.9))
-    return assign_segments(totals, "total_spent", cuts)
-
-
 def customer_spend_segments_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer spend with a segment cut at exact discrete 40th/70th/90th percentiles."""
-    return _exact_segments(spark, tables_dir).select(*SEGMENT_COLUMNS)
+    return customer_segments(_flat(spark, tables_dir), exact=True).select(*SEGMENT_COLUMNS)
 
 
 DAILY_REVENUE_BY_SEGMENT_SQL = f"""
@@ -252,11 +244,15 @@ def daily_revenue_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily revenue, transactions and buyers per exact customer spend segment.
 
     Sales are first summed per (date, customer), so the join to the segment
-    table moves one row per customer and day, however hot a customer is.
+    table moves one row per customer and day, however hot a customer is.  The
+    customers' totals come from the same sums, so sales are read once.
     """
-    segments = _exact_segments(spark, tables_dir).select(F.col("customer_id").alias("__cust"), "segment")
+    ensure_checkpoint_dir(spark)
     per_day = _flat(spark, tables_dir).groupBy("date", "customer_id").agg(
-        F.sum("payment_amount").alias("__rev"), F.count("transaction_id").alias("__n"))
+        F.sum("payment_amount").alias("__rev"), F.count("transaction_id").alias("__n")).checkpoint()
+    totals = per_day.groupBy(F.col("customer_id").alias("__cust")).agg(F.sum("__rev").alias("total_spent")).checkpoint()
+    cuts = exact_discrete_quantiles(totals, "total_spent", (0.4, 0.7, 0.9))
+    segments = assign_segments(totals, "total_spent", cuts).select("__cust", "segment")
     j = per_day.join(segments, per_day["customer_id"].eqNullSafe(segments["__cust"]), "inner")
     return j.groupBy("date", "segment").agg(
         F.sum("__rev").alias("revenue"), F.sum("__n").cast("long").alias("transactions"),
@@ -488,19 +484,20 @@ def catalog_entries(spark: SparkSession, dataset: str, path: str, partition_colu
     )
 
 
-def sales_metadata_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the flat sales dataset and record its metadata in a catalog table.
+def sales_metadata_catalog(spark: SparkSession, tables_dir: str, catalog: str | None = None) -> DataFrame:
+    """Write the flat sales dataset and record its metadata in the ``catalog`` table.
 
-    The catalog is appended to (one row per partition folder of each write)
-    and the rows of this write are returned.
+    Every run adds one row per partition folder that it wrote, and returns
+    these; earlier entries stay.  By default the catalog lies in the shared
+    folder for intermediate data.
     """
-    root = fresh_dir(spark, "sales_catalog")
-    flat_path = f"{root}/flat_sales"
+    catalog = catalog or f"{work_root(spark)}/sales_catalog"
+    flat_path = fresh_dir(spark, "flat_sales")
     written_at = _dt.datetime.now().replace(microsecond=0)
     flatten_sales_job(spark, f"{tables_dir.rstrip('/')}/sales_records.parquet", flat_path)
     entries = catalog_entries(spark, "flat_sales", flat_path, ["country", "category"], written_at)
-    entries.write.mode("append").parquet(f"{root}/catalog")
-    return spark.read.parquet(f"{root}/catalog").filter(F.col("path") == flat_path).select(*CATALOG_COLUMNS)
+    entries.write.mode("append").parquet(catalog)
+    return spark.read.parquet(catalog).filter(F.col("path") == flat_path).select(*CATALOG_COLUMNS)
 
 
 # ------------------------------------------------------ customers and months

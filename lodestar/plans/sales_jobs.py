@@ -11,10 +11,18 @@ from lodestar.operators.aggregates import category_share, customer_segments, dai
 from lodestar.operators.cleaning import flatten_sales
 from lodestar.operators.ranking import rank_within
 from lodestar.operators.sequences import moving_average
-from lodestar.sources.files import read_parquet, write_parquet
+from lodestar.sources.files import (
+    BLANK_KEYS,
+    mark_blank_keys,
+    read_json_files,
+    read_parquet,
+    restore_blank_keys,
+    write_parquet,
+)
 from lodestar.sources.schemas import FLAT_SALE_SCHEMA, SALE_SCHEMA
 
 log = logging.getLogger("lodestar.jobs")
+log.setLevel(logging.INFO)
 
 FLAT_PARTITIONS = ("country", "category")
 DAILY_KEYS = ("date", "country", "category")
@@ -28,13 +36,15 @@ CATEGORY_COLUMNS = ["category", "category_revenue", "category_transactions", "re
 
 def read_sales(spark: SparkSession, src: str, fmt: str = "parquet") -> DataFrame:
     """Nested sale records read with the declared schema (never inferred)."""
-    reader = spark.read.schema(SALE_SCHEMA)
-    return reader.json(src) if fmt == "json" else reader.parquet(src)
+    return read_json_files(spark, src, SALE_SCHEMA) if fmt == "json" else read_parquet(spark, src, SALE_SCHEMA)
 
 
-def read_flat_sales(spark: SparkSession, path: str) -> DataFrame:
-    """The flat sales dataset, partition columns recovered from folder names as text."""
-    return read_parquet(spark, path, schema=FLAT_SALE_SCHEMA).select(*FLAT_SALE_SCHEMA.fieldNames())
+def read_flat_sales(spark: SparkSession, path: str, country: str | None = None) -> DataFrame:
+    """The flat sales dataset, or only the folders of one ``country``; partition columns are text."""
+    flat = read_parquet(spark, path, f"{FLAT_SALE_SCHEMA.toDDL()}, {BLANK_KEYS} array<string>")
+    if country is not None:
+        flat = flat.filter(F.col("country") == country)
+    return restore_blank_keys(flat, FLAT_PARTITIONS).select(*FLAT_SALE_SCHEMA.fieldNames())
 
 
 def flatten_sales_job(spark: SparkSession, src: str, dst: str, fmt: str = "parquet") -> DataFrame:
@@ -42,15 +52,13 @@ def flatten_sales_job(spark: SparkSession, src: str, dst: str, fmt: str = "parqu
 
     Overwrites ``dst``.  Rows are rebalanced by the partition columns before
     the write so each partition folder gets a few well-sized files.  Returns
-    the flat table as written (read back); the written rows are counted only
-    when the ``lodestar.jobs`` logger reports at INFO level.
+    the flat table as written (read back) and logs its number of records,
+    which Spark takes from the Parquet footers.
     """
     flat = flatten_sales(read_sales(spark, src, fmt))
-    write_parquet(flat, dst, FLAT_PARTITIONS)
-    written = read_flat_sales(spark, dst)
-    if log.isEnabledFor(logging.INFO):
-        log.info("flatten_sales_job wrote %d records to %s", written.count(), dst)
-    return written
+    write_parquet(mark_blank_keys(flat, FLAT_PARTITIONS), dst, FLAT_PARTITIONS)
+    log.info("flatten_sales_job wrote %d records to %s", spark.read.parquet(dst).count(), dst)
+    return read_flat_sales(spark, dst)
 
 
 def daily_with_moving_average(flat: DataFrame, calendar: bool = False) -> DataFrame:

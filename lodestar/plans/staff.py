@@ -3,8 +3,7 @@
 ``staff.manager_id`` is text: digits name the manager's ``employee_id``,
 while ``'NULL'``, the empty string or null mean the employee has no manager.
 Reports that follow reporting lines read it through ``digits_to_long``.
-``departments`` is a small fixed dimension, broadcast after its row count is
-checked.
+``departments`` is a small dimension.
 """
 
 from __future__ import annotations
@@ -17,11 +16,12 @@ from lodestar.functions import digits_to_long
 from lodestar.operators.aggregates import max_unique_value
 from lodestar.operators.cleaning import impute_group_mean
 from lodestar.operators.hierarchy import reporting_chains, subtree_counts
-from lodestar.operators.joins import broadcast_if_small, k_combinations, label_extremes, named_parent_counts
+from lodestar.operators.joins import k_combinations, label_extremes, named_parent_counts
 from lodestar.operators.ranking import global_max_rows, group_max_rows, top_distinct_per_group
-from lodestar.operators.reshape import collect_sorted_values, repeat_rows
+from lodestar.operators.reshape import collect_sorted_values, explode_array, repeat_rows
 from lodestar.operators.sequences import punch_hours as _punch_hours
 from lodestar.operators.sequences import punch_pairs
+from lodestar.sources.files import read_json
 
 
 def _staff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ FROM staff s JOIN departments d ON s.department_id = d.department_id CROSS JOIN
 def salary_extreme_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff rows matched to a department, labelled when they hold the company-wide max or min salary."""
     labelled = label_extremes(_staff(spark, tables_dir), "salary")
-    depts = broadcast_if_small(_departments(spark, tables_dir).select("department_id", "department_name"))
+    depts = _departments(spark, tables_dir).select("department_id", "department_name")
     return labelled.join(depts, on="department_id", how="inner").select(
         "employee_id", "first_name", "salary", "department_name", "salary_type")
 
@@ -158,7 +158,7 @@ FROM j WHERE salary = (SELECT max(salary) FROM j)
 
 def global_top_salary_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best-paid staff across departments (ranked after the join), with title and department."""
-    depts = broadcast_if_small(_departments(spark, tables_dir).select("department_id", "department_name"))
+    depts = _departments(spark, tables_dir).select("department_id", "department_name")
     joined = _staff(spark, tables_dir).join(depts, on="department_id", how="inner")
     return global_max_rows(joined, "salary").select(
         "employee_id", "first_name", "salary", F.col("title").alias("best_paid_title"), "department_name")
@@ -230,6 +230,12 @@ def manager_total_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subtree_counts(_links(spark, tables_dir), "employee_id", "manager_id")
 
 
+def roster_rows(spark: SparkSession, rosters: str) -> DataFrame:
+    """One row per department and entry of its list of employee ids, from JSON records in the folder ``rosters``."""
+    records = read_json(spark, rosters, "dept_id bigint, e_id array<bigint>")
+    return explode_array(records, ["dept_id"], "e_id", "e_id")
+
+
 SALARY_BAND_WIDTH = 25_000
 
 STAFF_SALARY_BANDS_SQL = """
@@ -252,7 +258,7 @@ def staff_salary_bands(spark: SparkSession, tables_dir: str, width: int = SALARY
     staff = _staff(spark, tables_dir).select("employee_id", "department_id", "salary").distinct()
     band = (F.floor(F.col("salary") / width) * width).cast("long")
     counts = staff.groupBy("department_id", band.alias("salary_band")).agg(F.count(F.lit(1)).alias("staff_count"))
-    depts = broadcast_if_small(_departments(spark, tables_dir).select("department_id", "department_name"))
+    depts = _departments(spark, tables_dir).select("department_id", "department_name")
     return counts.join(depts, on="department_id", how="left").select(
         "department_id", "department_name", "salary_band", "staff_count")
 

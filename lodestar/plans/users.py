@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.context import fresh_dir, table
-from lodestar.functions import folded
+from lodestar.functions import epoch_micros, folded
+from lodestar.operators.aggregates import group_medians
 from lodestar.operators.cleaning import latest_per_key, with_first_non_blank
 from lodestar.operators.sequences import direct_transitions, validity_ranges
 from lodestar.sources.files import write_parquet
@@ -59,6 +60,27 @@ def user_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(history.schema).parquet(path).select(*history.columns)
 
 
+USER_ACTIVATION_LAG_SQL = """
+WITH u AS (SELECT min(created_at) AS created, min(activated_at) AS activated FROM app_users
+           WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT strftime(created, '%Y-%m') AS created_month, count(activated) AS activated_users,
+       median(epoch_us(activated) - epoch_us(created)) / 3600000000 AS median_hours
+FROM u WHERE created IS NOT NULL GROUP BY 1
+"""
+
+
+def user_activation_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of account creation: users ever activated, and the exact median of hours it took them."""
+    per_user = (_users(spark, tables_dir).filter("user_id IS NOT NULL").groupBy("user_id")
+                .agg(F.min("created_at").alias("created"), F.min("activated_at").alias("activated"))
+                .filter("created IS NOT NULL"))
+    lags = per_user.select(F.date_format("created", "yyyy-MM").alias("created_month"),
+                           (epoch_micros("activated") - epoch_micros("created")).alias("lag"))
+    activated = lags.groupBy("created_month").agg(F.count("lag").alias("activated_users"))
+    return activated.join(group_medians(lags, "created_month", "lag"), "created_month", "left").select(
+        "created_month", "activated_users", (F.col("median") / 3_600_000_000).alias("median_hours"))
+
+
 EMPLOYER_TRANSITIONS_SQL = """
 WITH j AS (SELECT user_id, lower(trim(employer)) AS emp,
                   lead(lower(trim(employer))) OVER (PARTITION BY user_id

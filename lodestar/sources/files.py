@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BLANK_KEYS = "blank_keys"
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              infer: bool = False, multi_line: bool = False) -> DataFrame:
@@ -31,7 +36,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.option("inferSchema", infer).csv(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+def read_json(spark: SparkSession, path: str | list[str], schema: T.StructType | str | None = None,
               multiline: bool = False) -> DataFrame:
     """JSON records; one object per line, or whole-file documents with ``multiline``.
 
@@ -58,6 +63,34 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str | No
     return reader.parquet(path)
 
 
+def read_json_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON files that hold either one object per line or one array of objects, over any number of lines.
+
+    A first pass finds the files with a line that opens an array.  Each of
+    those is read whole by one task; all others are split as usual.
+    """
+    opens = F.max(F.col("value").rlike(r"^\s*\["))
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select("value", "_metadata.file_path")
+    rows = spark.createDataFrame([], schema)
+    files = {unquote(r.file_path): r.array for r in lines.groupBy("file_path").agg(opens.alias("array")).collect()}
+    for array in (False, True):
+        chosen = [f for f, is_array in files.items() if is_array == array]
+        if chosen:
+            rows = rows.unionByName(read_json(spark, chosen, schema, multiline=array))
+    return rows
+
+
+def mark_blank_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Name the ``keys`` that are empty text in a column of its own: partition folders keep empty text as null."""
+    return df.withColumn(BLANK_KEYS, F.array_compact(F.array(*[F.when(F.col(k) == "", k) for k in keys])))
+
+
+def restore_blank_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Undo :func:`mark_blank_keys` after reading.  Filter on the partition columns first, so that folders are skipped."""
+    blank = {k: F.when(F.array_contains(BLANK_KEYS, k), "").otherwise(F.col(k)) for k in keys}
+    return df.withColumns(blank).drop(BLANK_KEYS)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite ``path`` with ``df`` as Parquet, partitioned by ``partition_by``."""
     cols = list(partition_by)

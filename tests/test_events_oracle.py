@@ -20,6 +20,8 @@ CASES = [
     (web.session_order_value_per_minute, web.SESSION_ORDER_VALUE_PER_MINUTE_SQL),
     (web.user_event_arrays, web.USER_EVENT_ARRAYS_SQL),
     (web.session_funnel, web.SESSION_FUNNEL_SQL),
+    (web.user_retention_cohorts, web.USER_RETENTION_COHORTS_SQL),
+    (users.user_activation_lag, users.USER_ACTIVATION_LAG_SQL),
     (users.first_non_blank_name, users.FIRST_NON_BLANK_NAME_SQL),
     (users.user_history_versions, users.USER_HISTORY_VERSIONS_SQL),
     (users.employer_transitions, users.EMPLOYER_TRANSITIONS_SQL),

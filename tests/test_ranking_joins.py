@@ -7,7 +7,6 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from lodestar.operators.joins import broadcast_if_small
 from lodestar.operators.ranking import top_winner
 
 
@@ -63,16 +62,6 @@ def test_top_winner_plan_limits_before_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-def test_broadcast_if_small_checks_the_row_count(spark):
-    df = spark.range(50)
-    assert broadcast_if_small(df, max_rows=10) is df
-    hinted = broadcast_if_small(df, max_rows=50)
-    assert hinted is not df
-    joined = spark.range(1000).join(hinted, "id")
-    assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
-    assert joined.count() == 50
-
-
 def test_direct_transitions_match_walk_with_heavy_key(spark):
     import datetime as dt
 

@@ -62,10 +62,7 @@ def test_capped_sessions_long_unbroken_activity(spark):
     df = spark.createDataFrame(rows, "event_id long, user_id long, event_time timestamp_ntz")
     expected = _capped_brute(by_user)
     assert len({v for k, v in expected.items() if v.startswith("7--")}) > 40
-    for fold_limit in (50_000, 100):  # the array fold, then pointer doubling for user 7's long session
-        got = {r.event_id: r.session_id
-               for r in sessionize_capped(df, "user_id", "event_time", fold_limit=fold_limit).collect()}
-        assert got == expected
+    assert {r.event_id: r.session_id for r in sessionize_capped(df, "user_id", "event_time").collect()} == expected
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
