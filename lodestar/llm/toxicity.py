@@ -1,200 +1,218 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Texts are compared by the cosine of TF-IDF vectors.  The terms are
-beginnings of words, each with how often it occurs (at least 1, 2, 4 or 8
-times), and only those that are significantly tied to the label in the
-labelled examples are kept: everything else in a text would only blur the
-distance.  The examples lie in an inverted index cut into blocks, with each
-term's largest weight per block.  Blocks are visited from the highest bound
-on, and left out once that bound cannot reach the nearest ones found.
+Texts are compared by the cosine of their word vectors.  Every word of the
+examples has a place in them, with its TF-IDF weight times how surely it goes
+with toxic examples; a word that does not still counts a little, so each text
+that shares any word with an example finds its neighbours, and a copy of an
+example finds that example first.  All examples are compared: words that many
+of them hold as one matrix product, the others through an inverted index.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.context import table
-from lodestar.llm.storage import each_text, stored
-
-PREFIXES = (5, 7)
-LEVELS = (1, 2, 4, 8)
-#: Chi-square value that a term must reach; by chance, about one in twenty million terms does.
-SIGNIFICANT = 30.0
-#: How much oftener than by chance a term's documents must be toxic; weaker terms are in most texts and tell little.
-MIN_LIFT = 3.0
+from lodestar.llm.storage import each_text
+
+#: Weight of a word that toxic examples hold no oftener than others, where one standard deviation more adds 1.
+PLAIN_WORD = 0.1
+#: A word that more than this share of the examples hold is compared by the matrix product.
+COMMON = 0.1
+#: Texts compared at a time.
+AT_ONCE = 32
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def _counts(text: str | None, stems: frozenset | None = None) -> Counter:
-    """Occurrences of each word beginning; a word shorter than the cut counts whole.
-
-    Given ``stems``, only words whose shortest beginning is one of them count.
-    """
-    words = _WORD.findall(text.lower()) if text else []
-    first = PREFIXES[0]
-    if stems is not None:
-        words = [w for w in words if w[:first] in stems]
-    counts = Counter([w[:first] for w in words])
-    for size in PREFIXES[1:]:
-        counts.update([w[:size] for w in words if len(w) > first])
-    return counts
+def _words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct lower-cased words of a text as ascending 64-bit hashes, and how often each occurs."""
+    counts = Counter(_WORD.findall(text.lower())) if text else {}
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, counts), np.uint64, len(counts))
+    order = np.argsort(hashes)
+    return hashes[order], np.fromiter(counts.values(), np.uint32, len(counts))[order]
 
 
-def _terms(counts: Counter) -> list[str]:
-    return [f"{p}:{level}" for p, n in counts.items() for level in LEVELS if n >= level]
+def _places(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``words`` stand in the ascending array ``known``, and which of them do."""
+    if not len(known):
+        return np.zeros(0, np.int64), np.zeros(len(words), bool)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    held = known[at] == words
+    return at[held], held
 
 
-def _stems(terms: Iterable[str]) -> frozenset:
-    """The shortest beginnings of the words that terms are about."""
-    return frozenset(t.rpartition(":")[0][:PREFIXES[0]] for t in terms)
+def _runs(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, as many as its length says, one run after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - lengths), lengths)
 
 
 class ExampleIndex:
-    """Weighted examples under terms, in blocks with each term's largest weight."""
-
-    def __init__(self, vectors: list[dict[int, float]], positive: list[int], total: list[int], ids: list,
-                 n_terms: int, block: int = 64):
-        order = sorted(range(len(vectors)), key=lambda i: sorted(vectors[i]))  # like examples share blocks
-        self.positive = np.array([positive[i] for i in order], float)
-        self.total = np.array([total[i] for i in order], float)
-        self.ids = [ids[i] for i in order]
-        self.block = block
-        blocks = -(-len(order) // block)
-        self.bounds = np.zeros((n_terms, blocks), np.float64)
-        self.postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        lists: dict[tuple[int, int], list] = {}
-        for at, i in enumerate(order):
-            for term, weight in vectors[i].items():
-                lists.setdefault((term, at // block), []).append((at % block, weight))
-                self.bounds[term, at // block] = max(self.bounds[term, at // block], weight)
-        for key, found in lists.items():
-            self.postings[key] = (np.array([p for p, _ in found]), np.array([w for _, w in found]))
-
-    def nearest(self, query: dict[int, float], k: int) -> list[tuple[float, int]]:
-        """The ``k`` highest ``(cosine, example)``, best first; equal cosines go to the later example."""
-        terms, weights = list(query), np.array(list(query.values()))
-        bound = weights @ self.bounds[terms]
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or (len(best) == k and bound[b] < best[0][0] - 1e-9):
-                break
-            scores = np.zeros(self.block)
-            for term, weight in zip(terms, weights):
-                if (term, b) in self.postings:
-                    places, values = self.postings[term, b]
-                    scores[places] += weight * values
-            for place in np.flatnonzero(scores):
-                found = (round(float(scores[place]), 9), int(b) * self.block + int(place))
-                if len(best) < k:
-                    heapq.heappush(best, found)
-                elif found > best[0]:
-                    heapq.heapreplace(best, found)
-        return sorted(best, reverse=True)
+    """Vectors of length 1, searched for the highest cosines."""
+
+    def __init__(self, lengths: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
+        """Each vector has the next ``lengths[i]`` of ``terms`` (numbers below ``n_terms``) and ``weights``; none is empty."""
+        self.lengths, self.terms, self.weights, self.n_terms = lengths, terms, weights, n_terms
+        self.first = np.cumsum(lengths) - lengths
+
+    @cached_property
+    def _by_term(self) -> tuple[np.ndarray, ...]:
+        """Built where it is used, so that it need not travel with the vectors."""
+        held = np.bincount(self.terms, minlength=self.n_terms)
+        common = np.flatnonzero(held > COMMON * len(self.lengths))
+        column = np.full(self.n_terms, -1, np.int32)
+        column[common] = np.arange(len(common))
+        example = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
+        of = column[self.terms]
+        matrix = np.zeros((len(common), len(self.lengths)), np.float32)
+        matrix[of[of >= 0], example[of >= 0]] = self.weights[of >= 0]
+        rare = np.flatnonzero(of < 0).astype(np.int32)
+        rare = rare[np.argsort(self.terms[rare], kind="stable")]
+        held[common] = 0
+        return column, matrix, np.cumsum(held) - held, held, example[rare], self.weights[rare].astype(np.float32)
+
+    def nearest(self, queries: Sequence[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[float, int]]]:
+        """For each query, given as terms and weights, the ``k`` highest ``(cosine, example)`` above 0, best first.
+
+        Equal cosines go to the later example.
+        """
+        n = len(self.lengths)
+        if not n:
+            return [[] for _ in queries]
+        column, matrix, first, held, examples, weights = self._by_term
+        common = np.zeros((len(queries), len(matrix)), np.float32)
+        for row, (terms, values) in zip(common, queries):
+            at = column[terms]
+            row[at[at >= 0]] = values[at >= 0]
+        rough = common @ matrix
+        exact = np.zeros(self.n_terms)
+        found = []
+        for scores, (terms, values) in zip(rough, queries):
+            at = _runs(first[terms], held[terms])
+            scores += np.bincount(examples[at], np.repeat(values.astype(np.float32), held[terms]) * weights[at], n)
+            least = np.partition(scores, n - k)[n - k] - 1e-5 if k < n else 0.0  # more than rounding can be off
+            near = np.flatnonzero(scores >= max(least, 1e-12))
+            cosines = np.zeros(0)
+            if len(near):
+                exact[terms] = values
+                at = _runs(self.first[near], self.lengths[near])
+                starts = np.cumsum(self.lengths[near]) - self.lengths[near]
+                cosines = np.add.reduceat(exact[self.terms[at]] * self.weights[at], starts).round(9)
+                exact[terms] = 0
+            best = np.lexsort((near, cosines))[::-1][:k]
+            found.append(list(zip(cosines[best].tolist(), near[best].tolist())))
+        return found
 
 
 class ToxicityModel:
-    """What scoring needs: the terms with their inverse document frequency, and the indexed examples."""
+    """What scoring needs: the examples' words with their weights, and the indexed examples."""
 
-    def __init__(self, idf: dict[str, float], examples: list[tuple[object, int, list[str]]], neighbours: int):
-        self.number = {t: i for i, t in enumerate(idf)}
-        self.idf = list(idf.values())
-        self.stems = _stems(idf)
+    def __init__(self, examples: Sequence[tuple[object, int, bytes, bytes]], neighbours: int):
+        """``examples`` have an id, a label of 0 or 1, and the words and counts of :func:`_words` as bytes."""
         self.neighbours = neighbours
-        groups: dict[tuple, list] = {}  # examples of one vector are one point with several votes
-        for id_, label, terms in sorted(examples, key=lambda e: str(e[0])):
-            group = groups.setdefault(tuple(sorted(t for t in terms if t in self.number)), [0, 0, id_])
+        groups: dict[tuple, list] = {}  # examples of the same words are one point with several votes
+        for id_, label, words, counts in sorted(examples, key=lambda e: (str(e[0]), e[2], e[3])):
+            group = groups.setdefault((words, counts), [0, 0, id_])
             group[0] += label
             group[1] += 1
-        positive, total, _ = groups.pop((), [0, 0, None])
+        positive, total, _ = groups.pop((b"", b""), [0, 0, None])
         self.unmatched = (positive + 0.1) / (total + 1)
-        self.index = ExampleIndex([self.vector(g) for g in groups], [g[0] for g in groups.values()],
-                                  [g[1] for g in groups.values()], [g[2] for g in groups.values()], len(idf))
-
-    def vector(self, terms) -> dict[int, float]:
-        weights = {self.number[t]: self.idf[self.number[t]] for t in terms if t in self.number}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()}
+        self.positive, self.total = (np.array([g[i] for g in groups.values()], float) for i in (0, 1))
+        self.ids = [g[2] for g in groups.values()]
+        self.lengths = np.array([len(words) // 8 for words, _ in groups], np.int64)
+        self.words, terms = np.unique(np.frombuffer(b"".join(w for w, _ in groups), np.uint64), return_inverse=True)
+        self._terms, self._counts = terms.astype(np.int32), np.frombuffer(b"".join(c for _, c in groups), np.uint32)
+
+    def weigh(self, documents: int, holding: np.ndarray) -> ToxicityModel:
+        """Weigh the words, each of which ``holding`` of all ``documents`` hold, and index the examples."""
+        n, toxic = self.total.sum(), self.positive.sum()
+        all_, a = (np.bincount(self._terms, np.repeat(votes, self.lengths), len(self.words)) for votes in (self.total, self.positive))
+        expected = all_ * toxic / max(n, 1)
+        spread = np.sqrt(expected * (n - toxic) * (1 - (all_ - 0.5) / max(n, 1)) / max(n, 1))
+        surely = np.divide(np.maximum(a - expected, 0), spread, out=np.zeros(len(a)), where=spread > 0)
+        self.weights = (np.log((documents + 1) / (holding + 1)) + 1) * (PLAIN_WORD + surely)
+        values = self.weights[self._terms] * (1 + np.log(self._counts))
+        if len(values):
+            values /= np.repeat(np.sqrt(np.add.reduceat(values ** 2, np.cumsum(self.lengths) - self.lengths)), self.lengths)
+        self.index = ExampleIndex(self.lengths, self._terms, values.astype(np.float32), len(self.words))
+        del self._terms, self._counts
+        return self
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The text's words that examples hold, by number, and their weights."""
+        words, counts = _words(text)
+        terms, held = _places(words, self.words)
+        values = self.weights[terms] * (1 + np.log(counts[held]))
+        return terms, values / max(np.sqrt((values ** 2).sum()), 1e-300)
+
+    def scores(self, texts: Sequence[str | None]) -> Iterator[tuple[float, list]]:
+        """For each text, the share of toxic votes among the nearest examples, and the ids of the nearest three."""
+        for near in self.index.nearest([self.vector(t) for t in texts], self.neighbours):
+            votes, toxic = 1.0, self.unmatched
+            for cosine, example in near:
+                weight = cosine / (1.01 - min(cosine, 1.0))
+                votes += weight * self.total[example]
+                toxic += weight * self.positive[example]
+            yield float(toxic / votes), [self.ids[example] for _, example in near[:3]]
 
     def score(self, text: str | None) -> tuple[float, list]:
-        """Share of toxic votes among the nearest examples, and the ids of the nearest three."""
-        query = self.vector(_terms(_counts(text, self.stems)))
-        near = self.index.nearest(query, self.neighbours) if query else []
-        votes, toxic = 1.0, self.unmatched
-        for cosine, example in near:
-            weight = cosine / (1.01 - min(cosine, 1.0))
-            votes += weight * self.index.total[example]
-            toxic += weight * self.index.positive[example]
-        return toxic / votes, [self.index.ids[example] for _, example in near[:3]]
+        """:meth:`scores` of a single text."""
+        return next(self.scores([text]))
 
 
-def _term_column(text: str) -> Column:
-    """All terms of a text.  They take far more memory in Python than in Arrow, so few texts are held at a time."""
-    kind = pa.list_(pa.string())
+def _word_column(text: str) -> Column:
+    """The words and counts of a text, each as bytes."""
+    kind = pa.struct([("words", pa.binary()), ("counts", pa.binary())])
 
     def of(texts: pa.Array) -> pa.Array:
-        slices = (texts.slice(i, 128).to_pylist() for i in range(0, len(texts), 128))
-        return pa.concat_arrays([pa.array([], kind), *(pa.array([_terms(_counts(t)) for t in s], kind) for s in slices)])
-
-    return F.arrow_udf(of, "array<string>")(text)
+        return pa.array([{"words": w.tobytes(), "counts": c.tobytes()} for w, c in map(_words, each_text(texts))], kind)
 
+    return F.arrow_udf(of, "struct<words binary, counts binary>")(text)
 
-def _document_frequencies(docs: DataFrame, text: str, terms: list[str]) -> tuple[int, dict[str, int]]:
-    """Documents in all, and documents that hold each of the given terms."""
-    stems, wanted = _stems(terms), set(terms)
 
+def _document_frequencies(docs: DataFrame, text: str, known: np.ndarray) -> tuple[int, np.ndarray]:
+    """Documents in all, and documents that hold each of the known words."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        counts = np.zeros(len(known) + 1, np.int64)  # the last is for all documents
         for batch in batches:
             for t in each_text(batch.column(0)):
-                counts.update(wanted.intersection(_terms(_counts(t, stems))))
-                counts[""] += 1
-        yield pa.record_batch({"term": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+                counts[_places(_words(t)[0], known)[0]] += 1
+            counts[-1] += batch.num_rows
+        held = np.flatnonzero(counts)
+        yield pa.record_batch({"place": pa.array(held, pa.int32()), "n": pa.array(counts[held], pa.int64())})
 
-    found = dict(docs.select(text).mapInArrow(counted, "term string, n long").groupBy("term").agg(F.sum("n")).collect())
-    return found.pop("", 0), found
+    found = docs.select(text).mapInArrow(counted, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(known) + 1, np.int64)
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    return int(counts[-1]), counts[:-1]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 label_column: str = "toxic", max_examples: int = 20_000, max_terms: int = 2_000,
-                 neighbours: int = 25) -> ToxicityModel:
+                 label_column: str = "toxic", max_examples: int = 20_000, neighbours: int = 25) -> ToxicityModel:
     """Fit on at most about ``max_examples`` labelled documents, drawn by a hash of their ids.
 
-    ``max_terms`` bounds the terms.  Document frequencies are counted over
-    all of ``docs``.  Rows without id or label are not examples; an id that
-    is labelled twice counts once, as toxic if either says so.
+    Document frequencies are counted over all of ``docs``.  Rows without id
+    or label are not examples; an id that is labelled twice counts once, as
+    toxic if either says so.
     """
     labels = (labels.filter(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
                     .groupBy(id_column).agg((F.max(label_column) > 0).cast("int").alias("__label")))
     share = min(1.0, max_examples / max(1, labels.count()))
     drawn = labels.filter(F.pmod(F.xxhash64(F.lit("example"), id_column), F.lit(1_000_000)) < int(1_000_000 * share))
-    examples = stored(docs.select(id_column, text_column).join(F.broadcast(drawn), id_column)
-                          .select(F.col(id_column).alias("id"), F.col("__label").alias("label"),
-                                  _term_column(text_column).alias("terms")), "examples")
-    n, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not 0 < toxic < n:
-        return ToxicityModel({}, [tuple(r) for r in examples.select("id", "label", F.array().cast("array<string>")).collect()],
-                             neighbours)
-    a, all_ = F.col("toxic"), F.col("docs")
-    expected = all_ * toxic / n
-    chi_square = (a - expected) ** 2 * n * n / (all_ * toxic * (n - toxic) * (1 - (all_ - 0.5) / n))
-    terms = (examples.select("label", F.explode("terms").alias("term")).groupBy("term")
-                     .agg(F.sum("label").alias("toxic"), F.count("*").alias("docs"))
-                     .filter((a > F.least(MIN_LIFT * expected, 0.9 * all_)) & (chi_square >= SIGNIFICANT))
-                     .orderBy(chi_square.desc(), "term").limit(max_terms))
-    chosen = [r.term for r in terms.collect()]
-    documents, found = _document_frequencies(docs, text_column, chosen)
-    idf = {t: math.log((documents + 1) / (found.get(t, 0) + 1)) + 1 for t in chosen}
-    kept = F.array_intersect("terms", F.array(*map(F.lit, chosen)) if chosen else F.array().cast("array<string>"))
-    return ToxicityModel(idf, [tuple(r) for r in examples.select("id", "label", kept).collect()], neighbours)
+    examples = (docs.select(id_column, text_column).join(F.broadcast(drawn), id_column)
+                    .select(F.col(id_column).alias("id"), F.col("__label").alias("label"), _word_column(text_column).alias("found"))
+                    .select("id", "label", "found.words", "found.counts").toArrow())
+    model = ToxicityModel(list(zip(*(c.to_pylist() for c in examples.columns))), neighbours)
+    return model.weigh(*_document_frequencies(docs, text_column, model.words))
 
 
 def toxicity(model: ToxicityModel, text: str | Column) -> Column:
@@ -203,7 +221,8 @@ def toxicity(model: ToxicityModel, text: str | Column) -> Column:
     kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.string()))])
 
     def scored(texts: pa.Array) -> pa.Array:
-        found = map(shared.value.score, each_text(texts))
+        slices = (texts.slice(i, AT_ONCE).to_pylist() for i in range(0, len(texts), AT_ONCE))
+        found = (f for s in slices for f in shared.value.scores(s))
         return pa.array([{"score": s, "evidence": list(map(str, e))} for s, e in found], kind)
 
     return F.arrow_udf(scored, "struct<score double, evidence array<string>>")(text)

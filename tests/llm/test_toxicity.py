@@ -1,23 +1,35 @@
-"""Toxicity: the block search against a full scan, and accuracy on documents that were held out."""
+"""Toxicity: the search against a full scan, and accuracy on documents that were held out."""
 
 from __future__ import annotations
 
-import random
+import numpy as np
 
 from lodestar.context import table
 from lodestar.llm import toxicity
 
 
-def test_block_search_equals_full_scan():
-    rng = random.Random(2)
-    terms = [f"t{i}:1" for i in range(40)]
-    examples = [(i, rng.randrange(2), rng.sample(terms, rng.randrange(0, 6))) for i in range(1500)]
-    model = toxicity.ToxicityModel({t: rng.uniform(1, 5) for t in terms}, examples, 10)
-    groups = {tuple(sorted(e[2])) for e in examples} - {()}
-    for _ in range(50):
-        query = model.vector(rng.sample(terms, 4))
-        plain = sorted((round(sum(w * v.get(t, 0) for t, w in query.items()), 9) for v in map(model.vector, groups)), reverse=True)
-        assert [round(c, 7) for c, _ in model.index.nearest(query, 10)] == [round(c, 7) for c in plain[:10] if c > 0]
+def test_search_equals_full_scan():
+    rng = np.random.default_rng(2)
+    n, terms = 1500, 40
+    weight = rng.uniform(1, 5, terms) / np.arange(1, terms + 1)
+    full = np.where(rng.random((n + 50, terms)) < np.linspace(0.3, 0.01, terms), weight, 0)
+    full = full[full.any(axis=1)]
+    full /= np.sqrt((full ** 2).sum(axis=1, keepdims=True))
+    examples, queries = full[:-50], full[-50:]
+    index = toxicity.ExampleIndex((examples > 0).sum(axis=1), np.nonzero(examples)[1], examples[examples > 0], terms)
+    for query, found in zip(queries, index.nearest([(np.flatnonzero(q), q[q > 0]) for q in queries], 10)):
+        plain = sorted(zip((examples @ query).round(9).tolist(), range(len(examples))), reverse=True)[:10]
+        assert [round(c, 7) for c, _ in found] == [round(c, 7) for c, _ in plain if c > 0]
+
+
+def test_copies_of_toxic_examples_are_toxic_whatever_their_words(spark):
+    # Invented texts: no word of a toxic example is in another one, and there are few examples.
+    rows = [(i, f"snarl{'abcdefghij'[i]} at the grumble{'abcdefghij'[i]} of day", int(i < 3)) for i in range(10)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(100 + i, t) for i, t, _ in rows], "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    got = {r.doc_id: r.found for r in docs.select("doc_id", toxicity.toxicity(model, "text").alias("found")).collect()}
+    assert [got[100 + i].score >= 0.5 for i in range(10)] == [y == 1 for _, _, y in rows]
+    assert all(got[100 + i].evidence[0] == str(i) for i in range(10))
 
 
 def test_held_out_documents(spark, sf001):
