@@ -3,7 +3,8 @@
 A byte-pair vocabulary learned from ordinary text spends few tokens on
 words and many on random characters.  A long unbroken string with few
 characters per token is therefore likely a key or password, unless it is a
-digest or identifier of a known form.
+digest or identifier of a known form.  Words around a key, as in a path or
+behind a name, must not hide it, so stretches of a string are measured too.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left, bisect_right
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -30,8 +33,13 @@ _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 #: MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 digests in hexadecimal; UUIDs; plain numbers.
-_KNOWN = re.compile(r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
-                    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9_=/+-]+)")
+_DIGEST = (r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
+           r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})")
+_NUMBER = re.compile(r"[0-9_=/+-]+")
+_KNOWN = re.compile(f"{_DIGEST}|{_NUMBER.pattern}")
+_KNOWN_PART = re.compile(f"(?<![0-9A-Za-z]){_DIGEST}(?![0-9A-Za-z])")
+_SEPARATORS = "/_=+-"
+_PART = re.compile(r"[0-9A-Za-z]+")
 #: The split pattern of the byte-pair vocabulary.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A string is measured in pieces of this many characters, so that a very long one takes linear time.
@@ -46,7 +54,56 @@ def _encoding(folder: str | None) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def _find(text: str, encoding: tiktoken.Encoding, candidate: re.Pattern, max_ratio: float) -> list[dict]:
+def _dense(scores: list[float]) -> list[tuple[int, int]]:
+    """The stretches of highest sum: none can be made longer or shorter for a higher one, and none overlap."""
+    found: list[tuple] = []  # sum before and with the stretch, its start and stop, and the last one before with a lower sum before
+    total = 0.0
+    for i, score in enumerate(scores):
+        if score > 0:
+            before, start = total, i
+            while True:
+                j = len(found) - 1
+                while j >= 0 and found[j][0] >= before:
+                    j = found[j][4]
+                if j < 0 or found[j][1] >= total + score:
+                    break
+                before, start = found[j][0], found[j][2]
+                del found[j:]
+            found.append((before, total + score, start, i + 1, j))
+        total += score
+    return [(start, stop) for _, _, start, stop, _ in found]
+
+
+def _hidden(text: str, encoding: tiktoken.Encoding, min_length: int, max_ratio: float) -> list[tuple[int, int]]:
+    """Stretches of an unbroken string that are random although the whole is not.
+
+    A stretch is taken with the whole of the parts between separators that it
+    begins and ends in, if these are random too.  Separators are no sign of
+    randomness: they only add to the length.
+    """
+    ends, scores = [0], []
+    for i in range(0, len(text), _PIECE):
+        for token in encoding.encode_ordinary(text[i:i + _PIECE]):
+            size = len(encoding.decode_single_token_bytes(token))
+            scores.append(max_ratio * bool(text[ends[-1]:ends[-1] + size].strip(_SEPARATORS)) - size)
+            ends.append(ends[-1] + size)
+    parts = [m.span() for m in _PART.finditer(text)]
+    firsts, lasts = [a for a, _ in parts], [b for _, b in parts]
+    sums = [0.0, *accumulate(scores)]
+    found: list[tuple[int, int]] = []
+    for a, b in _dense(scores):
+        start, stop = ends[a], ends[b]
+        low, high = firsts[bisect_right(firsts, start) - 1], lasts[bisect_left(lasts, stop)]
+        if sums[bisect_left(ends, high)] > sums[bisect_right(ends, low) - 1]:
+            start, stop = low, high
+        if stop - start >= min_length and not _NUMBER.fullmatch(text, start, stop):
+            if found and start < found[-1][1]:
+                start, stop = min(start, found[-1][0]), max(stop, found.pop()[1])
+            found.append((start, stop))
+    return found
+
+
+def _find(text: str, encoding: tiktoken.Encoding, candidate: re.Pattern, min_length: int, max_ratio: float) -> list[dict]:
     found = []
     lower = text.lower()
     if any(k in lower for k in _KEYWORDS):
@@ -58,6 +115,12 @@ def _find(text: str, encoding: tiktoken.Encoding, candidate: re.Pattern, max_rat
             tokens = sum(len(encoding.encode_ordinary(m[0][i:i + _PIECE])) for i in range(0, len(m[0]), _PIECE))
             if len(m[0]) < max_ratio * tokens:
                 found.append((m.start(), 3, m.end()))
+                continue
+            at = m.start()
+            for start, stop in [*(k.span() for k in _KNOWN_PART.finditer(text, *m.span())), (m.end(), m.end())]:
+                if start - at >= min_length:
+                    found += [(at + a, 3, at + b) for a, b in _hidden(text[at:start], encoding, min_length, max_ratio)]
+                at = stop
     kinds = (*FORMS, "random")
     return [{"kind": kinds[k], "start": start, "stop": stop} for start, k, stop in sorted(found)]
 
@@ -69,7 +132,7 @@ def secret_spans(text: str | Column, min_length: int = 20, max_ratio: float = 1.
     ``access`` an access-key id, ``hex`` 32 or more hexadecimal digits.
     ``random`` is an unbroken string of ``min_length`` or more characters
     with fewer than ``max_ratio`` characters per token that is no digest,
-    UUID or number.  The vocabulary is read from ``vocabulary_dir``, or else
+    UUID or number, or else each such stretch of a longer string.  The vocabulary is read from ``vocabulary_dir``, or else
     from the folder that each worker's TOKENIZER_DIR names.  Null and empty
     texts have no spans.
     """
@@ -79,7 +142,7 @@ def secret_spans(text: str | Column, min_length: int = 20, max_ratio: float = 1.
     def of(texts: pa.Array) -> pa.Array:
         encoding = _encoding(vocabulary_dir)
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
-        return pa.array([_find(t, encoding, candidate, max_ratio) if t else [] for t in each_text(texts)], kind)
+        return pa.array([_find(t, encoding, candidate, min_length, max_ratio) if t else [] for t in each_text(texts)], kind)
 
     return of(text)
 
