@@ -294,15 +294,13 @@ FROM ({LANDING_UPSERT_CURRENT_SQL}) GROUP BY date, country, category
 
 
 def restate_daily_metrics(lines: DataFrame, root: str, metrics_path: str) -> DataFrame:
-    """Merge the batches not merged before into the table at ``root`` and rewrite the daily metrics from it.
+    """Merge ``lines`` into the table at ``root`` and rewrite the daily metrics from it.
 
-    A corrected sale moves to the group it has now.  A run that failed after
-    its merge only has the metrics left to write.
+    A corrected sale moves to the group it has now.  Lines merged before
+    change nothing, so a run can be repeated, and the lines of one batch may
+    come in any number of runs.
     """
     spark = lines.sparkSession
-    merged = _read_or_none(spark, f"{root}/ledger", "batch_id bigint")
-    if merged is not None:
-        lines = lines.join(merged.distinct(), "batch_id", "left_anti")
     daily = mark_blank_keys(daily_metrics(merge_landing(lines, root)), ["country"])
     write_parquet(daily, metrics_path, ["country"])
     return restore_blank_keys(spark.read.schema(daily.schema).parquet(metrics_path), ["country"]).select(

@@ -58,6 +58,13 @@ def test_daily_metrics_are_the_same_when_batches_come_in_two_runs(spark, sf001):
     assert_same(rows_of(df), sql_rows(duck(sf001), landing.LANDING_TO_DAILY_METRICS_SQL, df.columns))
 
 
+def test_daily_metrics_are_the_same_when_the_lines_of_a_batch_come_in_two_runs(spark, sf001):
+    lines, root = spark.read.parquet(f"{sf001}/sales_landing.parquet"), fresh_dir(spark, "daily_parts")
+    for odd in (0, 1):
+        df = landing.restate_daily_metrics(lines.filter(F.col("line_no") % 2 == odd), f"{root}/sales", f"{root}/daily")
+    assert_same(rows_of(df), sql_rows(duck(sf001), landing.LANDING_TO_DAILY_METRICS_SQL, df.columns))
+
+
 def test_flat_sales_keep_empty_keys_and_log_their_number(spark, caplog):
     root = fresh_dir(spark, "empty_keys")
     rows = [("a", "", "Books"), ("b", None, ""), ("c", "Japan", None)]
