@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def text_runs(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[int, int]]:
@@ -29,11 +30,11 @@ def cut_words(texts: pa.Array, blanks: bytes = WHITE_SPACE, breaks: bytes = b"")
     latter also end a piece, as the end of a text does.  Piece numbers only
     tell neighbouring words apart.  A null text has no words.
     """
-    texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if not len(texts) or edges[0] == edges[-1]:
         return pa.array([], pa.string()), np.empty(0, np.int64), np.empty(0, np.int64)
-    chars = np.frombuffer(texts.buffers()[2], np.uint8)[edges[0]:edges[-1]]
+    chars = _LOWER[np.frombuffer(texts.buffers()[2], np.uint8)[edges[0]:edges[-1]]]
     edges = edges - edges[0]
     inside = np.ones(256, bool)
     inside[list(blanks + breaks)] = False
