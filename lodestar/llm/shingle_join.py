@@ -91,7 +91,11 @@ def _subset_rows(n: int, percent: int) -> int:
 
 @functools.cache
 def _left_out(n: int, k: int) -> np.ndarray:
-    return np.array(list(combinations(range(n), k)), np.int64).reshape(-1, k)
+    return np.array(list(combinations(range(n), k)), np.int64).reshape(math.comb(n, k), k)
+
+
+def _counter_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
 def _counters(sets: DataFrame) -> np.ndarray:
@@ -99,8 +103,8 @@ def _counters(sets: DataFrame) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for shingles in _arrays(batch.column("shingles")):
-                total += 0 if not len(shingles) else np.bincount((shingles & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+            held = np.concatenate([np.empty(0, np.uint64), *_arrays(batch.column("shingles"))])
+            total += np.bincount(_counter_of(held), minlength=COUNTERS)
         rows = total.reshape(-1, COUNTER_ROW)
         yield pa.record_batch([pa.array(range(len(rows)), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())],
                               names=["row", "counts"])
@@ -119,7 +123,7 @@ def _counters(sets: DataFrame) -> np.ndarray:
 
 def _rarest(shingles: np.ndarray, counters: np.ndarray, percent: int) -> np.ndarray:
     """The rarest shingles of a set, so many that every similar set has one of them among its own rarest."""
-    order = np.lexsort((shingles, counters[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)]))
+    order = np.lexsort((shingles, counters[_counter_of(shingles)]))
     return shingles[order[:len(shingles) - -(-percent * len(shingles) // 100) + 1]]
 
 
@@ -131,7 +135,7 @@ def _cheapest_boundary(sets: DataFrame, counters: np.ndarray, percent: int) -> i
         scans = np.zeros((2, MAX_LISTED + 1))
         for batch in batches:
             for s in _arrays(batch.column("shingles")):
-                lists = counters[(_rarest(s, counters, percent) & np.uint64(COUNTERS - 1)).astype(np.int64)]
+                lists = counters[_counter_of(_rarest(s, counters, percent))]
                 scans[:, len(s)] += 1, np.maximum(lists - usual, 1).sum()
         yield pa.record_batch([pa.array(np.arange(MAX_LISTED + 1)), pa.array(scans[0]), pa.array(scans[1])],
                               names=["n", "sets", "scanned"])
@@ -178,7 +182,7 @@ def _small_links(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
 
 
 def _list_entries(sets: DataFrame, counters: np.ndarray, boundary: int, percent: int) -> DataFrame:
-    """Inverted lists as rows ``(shingle, node, n)``; only shingles that several sets have among their rarest."""
+    """Inverted lists of the rarest shingles of each set, as rows ``(shingle, node, n)``."""
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen = [_rarest(s, counters, percent) for s in _arrays(batch.column("shingles"))]
@@ -189,8 +193,7 @@ def _list_entries(sets: DataFrame, counters: np.ndarray, boundary: int, percent:
                                        pa.array(np.repeat(batch.column("n").to_numpy(), sizes))], names=["shingle", "node", "n"])
 
     within_reach = F.col("n") >= _partner_sizes(boundary + 1, percent)[0]
-    rows = sets.filter(within_reach).select("node", "n", "shingles").mapInArrow(entries, "shingle long, node long, n int")
-    return rows
+    return sets.filter(within_reach).select("node", "n", "shingles").mapInArrow(entries, "shingle long, node long, n int")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -218,6 +221,7 @@ def _large_links(entries: DataFrame, sets: DataFrame, links: DataFrame, boundary
     """
     possible = ((F.greatest("n_a", "n_b") > boundary)
                 & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
+    helped = True
     while True:
         roots = stored(connected_components(links), "roots")
         open_ = entries.select("shingle", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -229,7 +233,7 @@ def _large_links(entries: DataFrame, sets: DataFrame, links: DataFrame, boundary
         rows, left = per_list.agg(F.sum("c"), F.sum((F.col("c") * F.col("c") - F.col("same")) / 2)).first()
         if not rows:
             return links
-        last = left <= FEW_PAIRS * rows
+        last = left <= FEW_PAIRS * rows or not helped
         if last:
             other = entries.select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
             met = entries.join(other, "shingle").filter("a < node")
@@ -238,7 +242,7 @@ def _large_links(entries: DataFrame, sets: DataFrame, links: DataFrame, boundary
                                                F.col("hub.root").alias("root_a")), "shingle")
         pairs = met.filter("root_a <> root").withColumnRenamed("n", "n_b").filter(possible).select("a", F.col("node").alias("b"))
         found = stored(_similar(pairs.distinct(), sets, percent), "similar")
-        links = links.unionAll(found)
+        links, helped = links.unionAll(found), not found.isEmpty()
         if last:
             return links
 
