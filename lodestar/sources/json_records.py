@@ -9,6 +9,7 @@ becomes null without losing the rest of the record.
 ``try_parse_json`` stops at the end of the first value and ignores what
 follows.  The text is therefore read as the first element of a list with an
 end mark behind it: text that holds anything but one value has no mark there.
+The mark is the text's own hash, which no text can hold.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ def _single_value(column: str) -> str:
 
     An object that names a key twice is ambiguous, and null too.
     """
-    listed = f"try_parse_json(concat('[', `{column}`, ',\"end\"]'))"
-    return (f"CASE WHEN try_variant_get({listed}, '$[1]', 'string') = 'end' AND try_variant_get({listed}, '$[2]') IS NULL "
+    mark = f"md5(CAST(`{column}` AS BINARY))"
+    listed = f"try_parse_json(concat('[', `{column}`, ',\"', {mark}, '\"]'))"
+    return (f"CASE WHEN try_variant_get({listed}, '$[1]', 'string') = {mark} AND try_variant_get({listed}, '$[2]') IS NULL "
             f"THEN try_variant_get({listed}, '$[0]') END")
 
 
@@ -44,6 +46,12 @@ def _is_sale_object() -> Column:
     return F.coalesce((tid_type == F.lit("STRING")) & (F.length(tid_text) > 0), F.lit(False))
 
 
+def sale_variants(df: DataFrame, column: str = "value", out: str = "record") -> DataFrame:
+    """Add ``out``: the JSON value in ``column``, with all its fields, or null where it is no valid sale."""
+    return (df.withColumn("__v", F.expr(_single_value(column))).withColumn(out, F.when(_is_sale_object(), F.col("__v")))
+              .drop("__v"))
+
+
 def parse_sale_json(df: DataFrame, column: str = "value", out: str = "sale",
                     flag: str = "is_corrupt") -> DataFrame:
     """Parse landed sale JSON into ``out`` (the landing sale struct) and ``flag``.

@@ -49,6 +49,7 @@ ODD_LINES = [
     (1, 10, '{"transaction_id":"T11"},{"transaction_id":"T12"}'),
     (1, 11, '{"transaction_id":"T13","transaction_id":"T14"}'),
     (1, 12, None),
+    (1, 13, '{"transaction_id":"T15"},"end"] junk'),
     (2, 1, '{"transaction_id":"T1","payment":{"amount":60.0,"status":"refunded"}}'),
     (2, 2, '{"transaction_id":"T2","payment":{"amount":12.5,"details":{"tax":1,"discount":0.5}}}'),
 ]
@@ -57,7 +58,7 @@ ODD_LINES = [
 def test_parse_rules(spark):
     parsed = landing.parse_lines(_lines(spark, ODD_LINES))
     flags = {(r.batch_id, r.line_no): r.is_corrupt for r in parsed.collect()}
-    assert [k for k, v in sorted(flags.items()) if v] == [(1, n) for n in range(3, 13)]
+    assert [k for k, v in sorted(flags.items()) if v] == [(1, n) for n in range(3, 14)]
     flat = {(r.batch_id, r.line_no): r for r in landing.flat_landed(parsed).collect()}
     assert flat[(1, 1)].payment_amount == 68.51 and flat[(1, 1)].channel == "web"
     assert flat[(1, 2)].discount == 0.5 and flat[(1, 2)].channel is None
@@ -75,12 +76,12 @@ def test_upsert_in_runs_equals_one_run_and_rerun_is_noop(spark, tmp_path):
     winners = {r.transaction_id: (r.batch_id, r.line_no, r.status) for r in one.collect()}
     assert winners == {"T1": (2, 1, "refunded"), "T2": (2, 2, None)}
     quarantine = spark.read.parquet(f"{root}/quarantine")
-    assert quarantine.count() == 10
+    assert quarantine.count() == 11
 
 
 def test_audit_counts(spark):
     audit = {r.batch_id: r for r in landing.batch_audit(_lines(spark, ODD_LINES)).collect()}
-    assert (audit[1].lines, audit[1].valid, audit[1].malformed, audit[1].new_ids, audit[1].repeat_ids) == (12, 2, 10, 2, 0)
+    assert (audit[1].lines, audit[1].valid, audit[1].malformed, audit[1].new_ids, audit[1].repeat_ids) == (13, 2, 11, 2, 0)
     assert (audit[2].lines, audit[2].valid, audit[2].new_ids, audit[2].repeat_ids) == (2, 2, 0, 2)
 
 
