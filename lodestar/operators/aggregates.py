@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -233,3 +233,22 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[floa
 def share_columns(num: str, den: str) -> Column:
     """0-1 fraction ``num / den`` as a double; null when ``den`` is 0."""
     return safe_ratio(num, den)
+
+
+def subtotals(df: DataFrame, keys: Sequence[str], value: str, distinct: str, total: str = "total", rows: str = "rows",
+              distinct_out: str = "distinct_values") -> DataFrame:
+    """Sum, row count and exact distinct count for every subset of ``keys``, from all of them to none.
+
+    ``by_<key>`` tells whether a row is grouped by that key; a null key is a
+    group of its own.  The rows are read and shuffled once: they are first
+    added up per group and value of ``distinct``, and only those sums are
+    repeated for the subsets.  The grand total is likewise put together from
+    sums per value, not from rows.
+    """
+    each = df.groupBy(*keys, distinct).agg(F.sum(value).alias("__v"), F.count("*").alias("__n"))
+    subsets = [[*chosen, distinct] for size in range(len(keys), -1, -1) for chosen in combinations(keys, size)]
+    flags = [f"by_{k}" for k in keys]
+    spread = each.groupingSets(subsets, *keys, distinct).agg(
+        *[(F.grouping(k) == 0).alias(f) for k, f in zip(keys, flags)], F.sum("__v").alias("__v"), F.sum("__n").alias("__n"))
+    return spread.groupBy(*flags, *keys).agg(F.sum("__v").alias(total), F.sum("__n").alias(rows),
+                                             F.count(distinct).alias(distinct_out))

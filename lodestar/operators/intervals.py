@@ -1,4 +1,4 @@
-"""Interval operators: concurrency peaks and utilisation."""
+"""Interval operators: concurrency peaks, overlaps and utilisation."""
 
 from __future__ import annotations
 
@@ -59,3 +59,37 @@ def daily_utilization(intervals: DataFrame, capacity: DataFrame, key: str, start
     joined = busy.join(capacity.select(key, hours), on=key, how="inner")
     rate = round_half_up_ratio(F.col("__busy_sec"), F.col(hours) * 3600, scale)
     return joined.select(date_out, key, rate.alias(out))
+
+
+def overlapping_pairs(intervals: DataFrame, key: str, id_column: str, start: str, end: str,
+                      bin_micros: int = _HOUR_MICROS) -> DataFrame:
+    """Each pair of intervals of one key that share an instant, once: both ids, the key and the shared time.
+
+    Intervals are half-open; those with a null end or ``end <= start`` are
+    left out.  In every pair one interval holds the start of the other.  An
+    interval is listed in the time bins it touches, and looks up the one bin
+    of its own start.  Bins double in width from level to level and each
+    interval takes the level of its own length, so it touches two bins at
+    most, however long it is, and short ones are not compared with all others
+    of a heavily used key.
+    """
+    valid = intervals.filter(F.col(end) > F.col(start)).select(
+        F.col(key).alias("k"), F.col(id_column).alias("id"), F.col(start).alias("starts"), F.col(end).alias("ends"),
+        epoch_micros(start).alias("s"), epoch_micros(end).alias("e"))
+    level = F.greatest(F.lit(0), F.ceil(F.log2((F.col("e") - F.col("s")) / F.lit(bin_micros)))).cast("int")
+    valid = valid.withColumn("level", level)
+    width = lambda at: F.lit(bin_micros) * F.pow(F.lit(2), at).cast("long")
+    bin_of = lambda t, at: F.floor(t / width(at)).cast("long")
+    levels = [r.level for r in valid.select("level").distinct().collect()]  # the logarithm of the longest interval at most
+    if not levels:
+        levels = [0]
+    holding = valid.select("*", F.explode(F.sequence(bin_of(F.col("s"), F.col("level")),
+                                                     bin_of(F.col("e") - 1, F.col("level")))).alias("bin")).alias("h")
+    starting = valid.drop("level").withColumn("level", F.explode(F.array(*[F.lit(n) for n in levels])))
+    starting = starting.withColumn("bin", bin_of(F.col("s"), F.col("level"))).alias("o")
+    h, o = (lambda c: F.col(f"h.{c}")), (lambda c: F.col(f"o.{c}"))
+    holds = (h("s") < o("s")) & (o("s") < h("e")) & (h("id") != o("id")) | (h("s") == o("s")) & (h("id") < o("id"))
+    same_bin = (h("k") == o("k")) & (h("level") == o("level")) & (h("bin") == o("bin"))
+    return holding.join(starting, same_bin & holds).select(
+        F.least(h("id"), o("id")).alias(f"{id_column}_1"), F.greatest(h("id"), o("id")).alias(f"{id_column}_2"), h("k").alias(key),
+        o("starts").alias("overlap_start"), F.least(h("ends"), o("ends")).alias("overlap_end"))

@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions import epoch_seconds
+from lodestar.functions import epoch_micros, epoch_seconds
 
 
 def fact_counts(dim: DataFrame, facts: DataFrame, key: str, label: str, out: str = "count",
@@ -132,3 +132,36 @@ def k_combinations(df: DataFrame, name: str, cost: str, k: int = 3, prefix: str
         combo = combo.join(parts[i], F.col(f"{prefix}{i}") < F.col(f"{prefix}{i + 1}"))
     total = reduce(lambda a, b: a + b, [F.col(f"__c{i + 1}") for i in range(k)])
     return combo.select(*[f"{prefix}{i + 1}" for i in range(k)], total.alias(out))
+
+
+def as_of_join(left: DataFrame, right: DataFrame, on: str, left_time: str, right_time: str, take: Sequence[str],
+               bucket_micros: int = 7 * 86_400_000_000) -> DataFrame:
+    """Each row of ``left`` with the ``take`` columns of the latest ``right`` row of its key up to its time.
+
+    Times are timestamps without zone; a right row at the same instant counts.
+    Rows of ``left`` without a key, a time or a match get nulls, and none is
+    lost or repeated.  Of right rows at one instant any may be taken, but
+    always a whole one.
+
+    Keys are split into time buckets, so a key with very many rows does not
+    end in one task.  Each bucket starts from the last right row of the
+    buckets before it, which is found in a table of one row per bucket.
+    """
+    key, time = F.col(on), lambda c: epoch_micros(c)
+    bucket = F.floor(F.col("t") / bucket_micros).alias("b")
+    found = F.struct(*[F.col(c) for c in take])
+    usable = key.isNotNull() & F.col(left_time).isNotNull()
+    events = left.filter(usable).select(key.alias("k"), time(left_time).alias("t"), F.struct(*left.columns).alias("row"))
+    versions = right.filter(key.isNotNull() & F.col(right_time).isNotNull()).select(
+        key.alias("k"), time(right_time).alias("t"), found.alias("found"))
+    events, versions = events.select("*", bucket), versions.select("*", bucket)
+    last = versions.groupBy("k", "b").agg(F.max_by("found", "t").alias("found")).unionByName(
+        events.select("k", "b").distinct(), True).groupBy("k", "b").agg(F.max("found").alias("found"))
+    before = Window.partitionBy("k").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select("k", "b", F.last("found", True).over(before).alias("found")).filter("found is not null")
+    rows = events.unionByName(versions, True).unionByName(carried, True)  # what is carried has no time and comes first
+    so_far = Window.partitionBy("k", "b").orderBy(F.asc_nulls_first("t"), F.col("row").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    matched = rows.withColumn("found", F.last("found", True).over(so_far)).filter("row is not null").select(
+        "row.*", *[F.col(f"found.{c}").alias(c) for c in take])
+    return matched.unionByName(left.filter(~usable), True)

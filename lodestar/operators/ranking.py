@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.context import ensure_checkpoint_dir
 from lodestar.functions import hm_to_minutes
 
 
@@ -107,3 +108,25 @@ def flag_group_best(df: DataFrame, group: Sequence[str], price: str, duration_te
     return (j.withColumn(cheapest, yes_no(F.col(price).isNotNull() & (F.col(price) == F.col("__min_price"))))
              .withColumn(fastest, yes_no(F.col("__dur").isNotNull() & (F.col("__dur") == F.col("__min_dur"))))
              .drop("__dur", "__min_price", "__min_dur", *[f"__g_{g}" for g in group]))
+
+
+def share_below(df: DataFrame, value: str, group: str | None = None, out: str = "share_below") -> DataFrame:
+    """Add the share of rows with a strictly smaller ``value``, among all rows or those of the same ``group``.
+
+    Rows without a value are not counted and get null; a null group is a
+    group like any other.  Equal values are counted together and then split
+    by range, so no task sorts or holds a whole group: ranks within a range
+    are moved up by what lies in the ranges before it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    by = [F.col(group) if group else F.lit(0)]
+    counted = df.filter(F.col(value).isNotNull()).groupBy(by[0].alias("__g"), F.col(value).alias("__v")).agg(F.count("*").alias("n"))
+    ranges = counted.repartitionByRange("__g", "__v").withColumn("range", F.spark_partition_id()).checkpoint()
+    sizes = ranges.groupBy("__g", "range").agg(F.sum("n").alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy("__g").orderBy("range")) - F.col("size")
+    sizes = sizes.select(F.col("__g").alias("g"), F.col("range").alias("r"), earlier.alias("earlier"),
+                         F.sum("size").over(Window.partitionBy("__g")).alias("all"))
+    within = F.sum("n").over(Window.partitionBy("__g", "range").orderBy("__v")) - F.col("n")
+    ranked = ranges.withColumn("within", within).join(sizes, F.col("__g").eqNullSafe(F.col("g")) & (F.col("range") == F.col("r")))
+    ranked = ranked.select("__g", "__v", ((F.col("earlier") + F.col("within")) / F.col("all")).alias(out))
+    return df.join(ranked, by[0].eqNullSafe(F.col("__g")) & (F.col(value) == F.col("__v")), "left").drop("__g", "__v")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.context import table
-from lodestar.operators.intervals import daily_utilization, peak_concurrency
+from lodestar.operators.intervals import daily_utilization, overlapping_pairs, peak_concurrency
 from lodestar.operators.joins import fact_counts
 from lodestar.operators.ranking import flag_group_best, top_k
 
@@ -145,3 +145,18 @@ def route_daily_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(price).alias("avg_price"), F.max(price).alias("max_price"), best.alias("__best"),
     ).select("origin", "destination", "flight_date", "legs", "priced_legs", "min_price", "avg_price", "max_price",
              F.col("__best.a").alias("cheapest_airline"))
+
+
+AIRCRAFT_DOUBLE_BOOKINGS_SQL = """
+WITH l AS (SELECT * FROM flight_legs WHERE arrival_time > departure_time)
+SELECT a.flight_id AS flight_id_1, b.flight_id AS flight_id_2, a.aircraft_id,
+       greatest(a.departure_time, b.departure_time) AS overlap_start, least(a.arrival_time, b.arrival_time) AS overlap_end
+FROM l a JOIN l b ON a.aircraft_id = b.aircraft_id AND a.flight_id < b.flight_id
+ AND a.departure_time < b.arrival_time AND b.departure_time < a.arrival_time
+"""
+
+
+def aircraft_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of legs that have the same aircraft in the air at one instant, with the time they share."""
+    return overlapping_pairs(_legs(spark, tables_dir), "aircraft_id", "flight_id", "departure_time", "arrival_time").select(
+        "flight_id_1", "flight_id_2", "aircraft_id", "overlap_start", "overlap_end")

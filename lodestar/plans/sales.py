@@ -23,9 +23,10 @@ from lodestar.operators.aggregates import (
     customer_segments,
     daily_metrics,
     exact_discrete_quantiles,
+    subtotals,
 )
 from lodestar.operators.cleaning import flatten_sales, mask_columns
-from lodestar.operators.ranking import nth_ranked_group, top_winner
+from lodestar.operators.ranking import nth_ranked_group, share_below, top_winner
 from lodestar.operators.reshape import collect_item_totals, split_with_position, unpivot_columns
 from lodestar.plans.sales_jobs import (
     CATEGORY_COLUMNS,
@@ -609,3 +610,50 @@ __all__ = [
     "sales_quality_checks", "sales_window_analysis", "top_customer_per_country", "top_products_per_category",
     "unpivot_sales_charges",
 ]
+
+
+SALES_SUBTOTALS_SQL = """
+WITH s AS (SELECT customer.location.country AS country, product.category AS category, payment.amount AS amount,
+                  customer.id AS customer_id,
+                  CASE WHEN regexp_full_match(date, '\\d{4}-\\d{2}-\\d{2}') THEN strftime(TRY_CAST(date AS DATE), '%Y-%m') END AS month
+           FROM sales_records)
+SELECT grouping(country) = 0 AS by_country, grouping(category) = 0 AS by_category, grouping(month) = 0 AS by_month,
+       country, category, month, sum(amount) AS revenue, count(*) AS sales, count(DISTINCT customer_id) AS customers
+FROM s GROUP BY CUBE (country, category, month)
+"""
+
+
+def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, sales and distinct customers by country, category and month, with all subtotals and the grand total."""
+    rows = _sales(spark, tables_dir).select(
+        F.col("customer.location.country").alias("country"), F.col("product.category").alias("category"),
+        F.date_format(iso_date("date"), "yyyy-MM").alias("month"), F.col("customer.id").alias("customer_id"),
+        F.col("payment.amount").alias("amount"))
+    return subtotals(rows, ["country", "category", "month"], "amount", "customer_id", "revenue", "sales", "customers")
+
+
+CUSTOMER_SPEND_PERCENTILE_SQL = """
+WITH c AS (SELECT customer.id AS customer_id, customer.location.country AS country,
+                  sum(CAST(payment.amount AS DECIMAL(24, 2))) AS country_spent FROM sales_records GROUP BY 1, 2),
+     t AS (SELECT customer_id, sum(country_spent) AS total_spent FROM c GROUP BY 1),
+     tp AS (SELECT *, CASE WHEN total_spent IS NOT NULL THEN (rank() OVER (PARTITION BY total_spent IS NULL ORDER BY total_spent) - 1)
+                      / count(total_spent) OVER () END AS total_percentile FROM t),
+     cp AS (SELECT *, CASE WHEN country_spent IS NOT NULL
+                      THEN (rank() OVER (PARTITION BY country, country_spent IS NULL ORDER BY country_spent) - 1)
+                      / count(country_spent) OVER (PARTITION BY country) END AS country_percentile FROM c)
+SELECT cp.customer_id, country, country_spent, total_spent, country_percentile, total_percentile
+FROM cp JOIN tp ON cp.customer_id IS NOT DISTINCT FROM tp.customer_id
+"""
+
+
+def customer_spend_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share of customers who spent less, for each customer, over all countries and in each country they bought in."""
+    cents = F.col("payment.amount").cast("decimal(24,2)")
+    spent = lambda c: F.sum(c).cast("decimal(24,2)")
+    local = _sales(spark, tables_dir).groupBy(F.col("customer.id").alias("customer_id"), F.col("customer.location.country").alias(
+        "country")).agg(spent(cents).alias("country_spent"))
+    overall = share_below(local.groupBy(F.col("customer_id").alias("id")).agg(spent("country_spent").alias("total_spent")),
+                          "total_spent", out="total_percentile")
+    local = share_below(local, "country_spent", "country", "country_percentile")
+    return local.join(overall, F.col("customer_id").eqNullSafe(F.col("id"))).select(
+        "customer_id", "country", "country_spent", "total_spent", "country_percentile", "total_percentile")
