@@ -2,8 +2,9 @@
 
 Every word occurrence is a pointer to the suffix that starts there and ends
 with its piece of text or after a few words.  Suffixes are routed by their
-leading word, so that one task holds all that can share a phrase.  There a
-multikey quicksort splits the pointers three ways at a word: those before
+leading words: each task gets a range of them, in the order of their words,
+so that nearly every phrase lies in one task, however frequent its first
+word is.  There a multikey quicksort splits the pointers three ways at a word: those before
 it, those with it, and those after it.  The pointers with the word are the
 occurrences of a phrase and go on with the next word; any part too small to
 hold a frequent phrase is abandoned.
@@ -23,8 +24,8 @@ from lodestar.context import table
 from lodestar.llm.storage import stored
 from lodestar.llm.words import cut_words, text_runs
 
-#: Suffixes that one task sorts; a leading word with more of them is spread over tasks.
-TASK_SUFFIXES = 2_000_000
+#: Bytes of text whose suffixes one task sorts.
+TASK_BYTES = 5_000_000
 BLANKS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 #: Candidates of a language that one task ranks before the last step.
 RANKED_AT_ONCE = 500_000
@@ -74,25 +75,13 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.DictionaryArr
                 yield words.dictionary_encode(), some.column("lang").take(pa.array(owner)), piece
 
 
-def _word_totals(docs: DataFrame, hot: int) -> DataFrame:
-    """Per language the number of words, and those that occur more than ``hot`` times."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, lang, _ in _words(batches):
-            counts = pa.table({"lang": lang, "word": words.indices}).group_by(["lang", "word"], use_threads=False)
-            counts = counts.aggregate([([], "count_all")])
-            yield from pa.table({"lang": counts["lang"], "word": words.dictionary.take(counts["word"].combine_chunks()),
-                                 "n": counts["count_all"]}).to_batches()
-
-    counts = docs.mapInArrow(counted, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    return counts.groupBy("lang").agg(F.sum("n").alias("n"), F.collect_list(F.when(F.col("n") > hot, F.col("word"))).alias("hot"))
-
-
-def phrase_counts(docs: DataFrame, hot: dict[str, list[str]], tasks: int, max_words: int, min_count: int) -> DataFrame:
+def phrase_counts(docs: DataFrame, tasks: int, max_words: int, min_count: int) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``n`` of every phrase of 1 to ``max_words`` words that occurs ``min_count`` times.
 
-    Suffixes that begin with a word of ``hot`` are spread by all their words.
-    The counts of their longest phrases are whole in one task; shorter ones
-    are added up over tasks, so none of them is abandoned before that.
+    A row of no words holds the number of all words of its language.  A
+    phrase that begins the first or the last suffix of a task may go on in
+    the task before or after; such parts are sent whatever their number, and
+    added up.
     """
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, lang, piece in _words(batches):
@@ -106,12 +95,7 @@ def phrase_counts(docs: DataFrame, hot: dict[str, list[str]], tasks: int, max_wo
             # Equal suffixes are sent once, with their number.
             rows = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")]).combine_chunks()
             parts = [names.take(rows[f"w{k}"].combine_chunks()) for k in range(max_words)]
-            text = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
-            spread = np.zeros(len(rows), bool)
-            for language, frequent in hot.items():
-                known = pc.is_in(names, value_set=pa.array(frequent)).to_numpy(zero_copy_only=False)
-                spread |= known[rows["w0"].to_numpy()] & pc.equal(rows["lang"], language).to_numpy()
-            yield from pa.table({"lang": rows["lang"], "suffix": text, "spread": spread,
+            yield from pa.table({"lang": rows["lang"], "suffix": pc.binary_join_element_wise(*parts, " ", null_handling="skip"),
                                  "n": rows["count_all"].cast(pa.int32())}).to_batches(max_chunksize=100_000)
 
     def sorted_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,28 +104,44 @@ def phrase_counts(docs: DataFrame, hot: dict[str, list[str]], tasks: int, max_wo
             return
         rows = pa.Table.from_batches(held).combine_chunks()
         langs = rows["lang"].combine_chunks().dictionary_encode()
-        split = pc.split_pattern(rows["suffix"].combine_chunks(), " ")
+        suffixes = rows["suffix"].combine_chunks()
+        weights = rows["n"].to_numpy()
+        del held, rows
+        split = pc.split_pattern(suffixes, " ")
         lengths = pc.list_value_length(split).to_numpy()
         coded = split.flatten().dictionary_encode()
-        keys = np.full((max_words + 1, len(rows)), -1, np.int32)
+        keys = np.full((max_words + 1, len(suffixes)), -1, np.int32)
         keys[0] = langs.indices.to_numpy()
         place = np.arange(len(coded)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        keys[place + 1, np.repeat(np.arange(len(rows)), lengths)] = coded.indices.to_numpy()
-        weights, spread = rows["n"].to_numpy(), rows["spread"].to_numpy()
-        for chosen, least in ((~spread, [min_count] * (max_words + 1)), (spread, [1] * max_words + [min_count])):
-            some = np.flatnonzero(chosen)
-            member, depth, n = frequent_prefixes(keys[:, some], weights[some], least)
-            phrase = depth > 0  # depth 0 is the language
-            member, depth, n = some[member[phrase]], depth[phrase], n[phrase]
-            parts = [coded.dictionary.take(pa.array(keys[k, member], mask=depth < k)) for k in range(1, max_words + 1)]
-            yield from pa.table({"lang": langs.dictionary.take(pa.array(keys[0, member])),
-                                 "phrase": pc.binary_join_element_wise(*parts, " ", null_handling="skip"),
-                                 "words": depth.astype(np.int32), "n": n}).to_batches(max_chunksize=100_000)
-
-    leading = F.when(F.col("spread"), F.col("suffix")).otherwise(F.substring_index("suffix", " ", 1))
-    parts = (docs.mapInArrow(suffixes, "lang string, suffix string, spread boolean, n int").repartition(tasks, "lang", leading)
+        keys[place + 1, np.repeat(np.arange(len(suffixes)), lengths)] = coded.indices.to_numpy()
+        del split, lengths, place
+
+        edges = {}  # beginnings of the first and the last suffix of each language, and their number of occurrences
+        for lang in range(len(langs.dictionary)):
+            own = np.flatnonzero(keys[0] == lang)
+            ordered = pc.replace_substring(suffixes.take(pa.array(own)), " ", "\0")
+            for end in pc.min_max(ordered).values():
+                row, same = own[pc.index(ordered, end).as_py()], np.arange(len(weights))
+                for d in range(max_words + 1):
+                    same = same[keys[d, same] == keys[d, row]]
+                    if keys[d, row] >= 0:
+                        edges[tuple(keys[:d + 1, row].tolist())] = row, d, int(weights[same].sum())
+        member, depth, n = frequent_prefixes(keys, weights, [min_count] * (max_words + 1))
+        whole = [tuple(keys[:d + 1, m].tolist()) not in edges for m, d in zip(member, depth)]
+        member, depth, n = (np.concatenate((all_[whole], np.array(at_edge, np.int64)))
+                            for all_, at_edge in zip((member, depth, n), zip(*edges.values())))
+        parts = [coded.dictionary.take(pa.array(keys[k, member], mask=depth < k)) for k in range(1, max_words + 1)]
+        parts[0] = pc.fill_null(parts[0], "")
+        yield from pa.table({"lang": langs.dictionary.take(pa.array(keys[0, member])),
+                             "phrase": pc.binary_join_element_wise(*parts, " ", null_handling="skip"),
+                             "words": depth.astype(np.int32), "n": n}).to_batches(max_chunksize=100_000)
+
+    # With the least character between words, the suffixes that begin with a phrase follow each other.
+    by_words = F.replace("suffix", F.lit(" "), F.lit("\0"))
+    parts = (docs.mapInArrow(suffixes, "lang string, suffix string, n int").repartitionByRange(tasks, "lang", by_words)
                  .mapInArrow(sorted_counts, "lang string, phrase string, words int, n long"))
-    return parts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    counts = parts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return counts.filter((F.col("n") >= min_count) | (F.col("words") == 0))
 
 
 def _first_ranks(rows: DataFrame, k: int, group: str, order: list, parts: int) -> DataFrame:
@@ -154,7 +154,7 @@ def _first_ranks(rows: DataFrame, k: int, group: str, order: list, parts: int) -
 
 
 def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover_percent: int = 50, top: int = 2000,
-                 text_column: str = "text", lang_column: str = "lang", task_suffixes: int = TASK_SUFFIXES) -> DataFrame:
+                 text_column: str = "text", lang_column: str = "lang", task_bytes: int = TASK_BYTES) -> DataFrame:
     """The ``top`` phrases of 2 to ``max_words`` words of each language, by how closely their words belong together.
 
     Words are cut at spaces and tabs, in lower case (A-Z only); phrases do
@@ -172,11 +172,9 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover
     columns are not read.  An empty table gives no rows.
     """
     docs = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
-    totals = stored(_word_totals(docs, task_suffixes), "languages")
-    words = totals.agg(F.sum("n")).first()[0] or 0
-    # At most one word for each task's share of the corpus is this frequent.
-    hot = {r.lang: r.hot for r in totals.filter(F.size("hot") > 0).select("lang", "hot").collect()}
-    counts = stored(phrase_counts(docs, hot, -(-words // task_suffixes) or 1, max_words, min_count), "phrases")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = stored(phrase_counts(docs, -(-size // task_bytes) or 1, max_words, min_count), "phrases")
+    totals = counts.filter("words = 0").select("lang", "n")
 
     phrases = counts.filter("words > 1").withColumnRenamed("n", "a")
     split = F.split("phrase", " ")
@@ -199,7 +197,7 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover
                    .select("lang", "phrase", "a", "l", "r", "score"))
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     best = _first_ranks(kept, top, "lang", order, -(-counts.count() // RANKED_AT_ONCE))
-    return best.join(totals.select("lang", "n"), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,13 +52,13 @@ def test_documents(spark, tables, request):
 
 
 def test_frequent_words_are_spread_over_tasks(spark):
-    # Invented texts of few words, so that most phrases are frequent and every leading word is spread.
+    # Invented texts of few words, so that phrases of one leading word lie in several tasks.
     rng = np.random.default_rng(3)
-    texts = [" ".join(rng.choice(["a", "B", "c", "É", "d.", "e\te", "ab", "a-b"], rng.integers(0, 40))) for _ in range(60)]
+    texts = [" ".join(rng.choice(["a", "B", "c", "É", "d.", "e\te", "ab", "a-b", "b\0", "b\1"], rng.integers(0, 40))) for _ in range(60)]
     docs = [("xx" if i % 3 else None, t) for i, t in enumerate(texts)] + [("yy", None), ("yy", ""), ("zz", " \t.,")]
     frame = spark.createDataFrame([(lang, t, 1, 2, 3) for lang, t in docs], "lang string, text string, n int, a int, phrase int")
     for size in (2, 3, 4):
-        got = collocations(frame, max_words=size, min_count=3, top=20, task_suffixes=40)
+        got = collocations(frame, max_words=size, min_count=3, top=20, task_bytes=200)
         assert {tuple(r) for r in got.collect()} == _plain(docs, size, 3, 50, 20)
     assert collocations(frame.limit(0)).collect() == []
 
