@@ -128,8 +128,8 @@ def exact_dedup(df: DataFrame) -> DataFrame:
 def earliest_per_key(df: DataFrame, key: str | Sequence[str], order: str | Sequence[str]) -> DataFrame:
     """One row per key: the row with the smallest ``order``.
 
-    Implemented as a grouped ``min_by`` over a struct of the row, which
-    aggregates partially on the map side instead of sorting whole groups.
+    Implemented as a grouped ``min_by`` over a struct of the row, of which
+    each task sends one per key, however many copies it has.
     """
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)

@@ -10,9 +10,9 @@ latest in arrival order (``batch_id``, then ``line_no``).  Merging is a
 max-by-arrival, so merging files in any grouping or order gives the same
 table.  The table is kept in hash buckets of ``transaction_id``; a merge
 rewrites only the buckets it touches, writes a new bucket map, and then
-records the files it merged in a ledger.  A file already in the ledger is
-skipped, so re-running a batch changes nothing and a merge interrupted
-before its ledger entry is simply redone.
+commits its version in a ledger.  Lines that come again change nothing, so a
+batch can be run again, and a merge interrupted before its ledger entry is
+simply redone.
 """
 
 from __future__ import annotations
