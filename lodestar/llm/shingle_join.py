@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.context import table
@@ -61,19 +61,41 @@ def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield np.empty(0, np.uint64)
 
 
-def _hash_sets(text: str, size: int):
-    @F.arrow_udf("struct<n int, print binary, shingles binary>")
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each value of the low bits: whether an odd number of shingles has it.  There are over two bits a shingle."""
+    width = 1 << max(6, (2 * len(shingles)).bit_length())
+    odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little")
+
+
+def _least_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """Bits in which two parities differ; each shingle that only one set has changes one, so there are no fewer of those."""
+    while len(a) != len(b):
+        a, b = sorted((a, b), key=len)
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _hashes(text: str, words: int) -> Column:
+    """The shingle hashes of a text column."""
+    @F.arrow_udf("array<bigint>")
     def of(texts: pa.Array) -> pa.Array:
-        sets = list(_shingle_sets(texts, size))
-        return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int32()),
-                                           pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                                           pa.array([s.tobytes() for s in sets], pa.binary())], ["n", "print", "shingles"])
+        sets = list(_shingle_sets(texts, words))
+        values = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()), pa.array(values))
 
     return of(text)
 
 
-def _arrays(column: pa.Array) -> Iterator[np.ndarray]:
-    return (np.frombuffer(value.as_buffer(), np.uint64) for value in column)
+def _described(text: str, words: int) -> Column:
+    """Size, digest and parity of the shingle set of a text column."""
+    @F.arrow_udf("struct<n int, print binary, parity binary>")
+    def of(texts: pa.Array) -> pa.Array:
+        rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), _parity(s).tobytes()) for s in _shingle_sets(texts, words)]
+        return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))],
+                                          ["n", "print", "parity"])
+
+    return of(text)
 
 
 def _overlap(a: int, b: int, percent: int) -> int:
@@ -98,12 +120,12 @@ def _counter_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
-def _counters(sets: DataFrame) -> np.ndarray:
+def _counters(sets: DataFrame, words: int) -> np.ndarray:
     """About how many sets hold each shingle: one number for all shingles with the same low bits."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            held = np.concatenate([np.empty(0, np.uint64), *_arrays(batch.column("shingles"))])
+            held = np.concatenate([np.empty(0, np.uint64), *_shingle_sets(batch.column("text"), words)])
             total += np.bincount(_counter_of(held), minlength=COUNTERS)
         rows = total.reshape(-1, COUNTER_ROW)
         yield pa.record_batch([pa.array(range(len(rows)), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())],
@@ -114,7 +136,7 @@ def _counters(sets: DataFrame) -> np.ndarray:
         return pa.table({"row": rows["row"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     schema = "row int, counts binary"
-    sums = sets.mapInArrow(counted, schema).groupBy("row").applyInArrow(added, schema).collect()
+    sums = sets.select("text").mapInArrow(counted, schema).groupBy("row").applyInArrow(added, schema).collect()
     total = np.zeros((COUNTERS // COUNTER_ROW, COUNTER_ROW), np.int64)
     for r in sums:
         total[r.row] = np.frombuffer(r.counts, np.int64)
@@ -127,20 +149,20 @@ def _rarest(shingles: np.ndarray, counters: np.ndarray, percent: int) -> np.ndar
     return shingles[order[:len(shingles) - -(-percent * len(shingles) // 100) + 1]]
 
 
-def _cheapest_boundary(sets: DataFrame, counters: np.ndarray, percent: int) -> int:
+def _cheapest_boundary(sets: DataFrame, counters: np.ndarray, percent: int, words: int) -> int:
     """The largest size of sets for which listing subsets costs less than scanning lists."""
     usual = counters.mean()
 
     def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scans = np.zeros((2, MAX_LISTED + 1))
         for batch in batches:
-            for s in _arrays(batch.column("shingles")):
+            for s in _shingle_sets(batch.column("text"), words):
                 lists = counters[_counter_of(_rarest(s, counters, percent))]
                 scans[:, len(s)] += 1, np.maximum(lists - usual, 1).sum()
         yield pa.record_batch([pa.array(np.arange(MAX_LISTED + 1)), pa.array(scans[0]), pa.array(scans[1])],
                               names=["n", "sets", "scanned"])
 
-    small = sets.filter(F.col("n").between(1, MAX_LISTED)).select("shingles")
+    small = sets.filter(F.col("n").between(1, MAX_LISTED)).select("text")
     rows = small.mapInArrow(costs, "n long, sets double, scanned double").groupBy("n").agg(F.sum("sets"), F.sum("scanned"))
     by_size = {n: (count, scanned) for n, count, scanned in rows.collect()}
     saved, best, boundary = 0.0, 0.0, 0
@@ -152,7 +174,7 @@ def _cheapest_boundary(sets: DataFrame, counters: np.ndarray, percent: int) -> i
     return boundary
 
 
-def _small_links(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
+def _small_links(sets: DataFrame, boundary: int, percent: int, words: int) -> DataFrame:
     """Links ``(a, b)`` that connect all similar sets of at most ``boundary`` shingles, through equal subsets.
 
     Sets of sizes ``low`` and ``high`` are similar if they share a subset of
@@ -161,7 +183,7 @@ def _small_links(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
     """
     def subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, s in zip(batch.column("node"), _arrays(batch.column("shingles"))):
+            for node, s in zip(batch.column("node"), _shingle_sets(batch.column("text"), words)):
                 second = _mixed(s)
                 for m in _partner_sizes(len(s), percent):
                     if m <= boundary:
@@ -174,18 +196,18 @@ def _small_links(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
                                               names=["first", "second", "low", "high", "node", "smaller"])
 
     key = ["low", "high", "first", "second"]
-    rows = sets.filter(F.col("n").between(1, boundary)).select("node", "shingles").mapInArrow(
+    rows = sets.filter(F.col("n").between(1, boundary)).select("node", "text").mapInArrow(
         subsets, "first long, second long, low int, high int, node long, smaller boolean")
     hubs = rows.groupBy(*key).agg(F.min(F.when(F.col("smaller"), F.col("node"))).alias("a"), F.count("*").alias("members"))
     return (rows.join(hubs.filter("members > 1 and a is not null"), key).filter("a <> node")
                 .select("a", F.col("node").alias("b")).distinct())
 
 
-def _list_entries(sets: DataFrame, counters: np.ndarray, boundary: int, percent: int) -> DataFrame:
+def _list_entries(sets: DataFrame, counters: np.ndarray, boundary: int, percent: int, words: int) -> DataFrame:
     """Inverted lists of the rarest shingles of each set, as rows ``(shingle, node, n)``."""
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = [_rarest(s, counters, percent) for s in _arrays(batch.column("shingles"))]
+            chosen = [_rarest(s, counters, percent) for s in _shingle_sets(batch.column("text"), words)]
             if chosen:
                 sizes = [len(c) for c in chosen]
                 yield pa.record_batch([pa.array(np.concatenate(chosen).view(np.int64)),
@@ -193,24 +215,35 @@ def _list_entries(sets: DataFrame, counters: np.ndarray, boundary: int, percent:
                                        pa.array(np.repeat(batch.column("n").to_numpy(), sizes))], names=["shingle", "node", "n"])
 
     within_reach = F.col("n") >= _partner_sizes(boundary + 1, percent)[0]
-    return sets.filter(within_reach).select("node", "n", "shingles").mapInArrow(entries, "shingle long, node long, n int")
+    return sets.filter(within_reach).select("node", "n", "text").mapInArrow(entries, "shingle long, node long, n int")
+
 
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
+    """Those of the ``pairs`` ``(a, b)`` whose sets are similar enough.
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` ``(a, b)`` whose sets are similar enough."""
+    The short parities rule out most of the other pairs, so that hardly any
+    set is read in vain.
+    """
     @F.arrow_udf("int")
-    def shared(left: pa.Array, right: pa.Array) -> pa.Array:
-        def count(a: np.ndarray, b: np.ndarray) -> int:
-            both = np.sort(np.concatenate((a, b)), kind="stable")
-            return int((both[1:] == both[:-1]).sum())
-        return pa.array([count(a, b) for a, b in zip(_arrays(left), _arrays(right))], pa.int32())
+    def apart(left: pa.Array, right: pa.Array) -> pa.Array:
+        bits = lambda value: np.frombuffer(value.as_buffer(), np.uint8)
+        return pa.array([_least_difference(bits(a), bits(b)) for a, b in zip(left, right)], pa.int32())
+
+    def joined(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+        one = lambda end: sets.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col(column).alias(f"set_{end}"))
+        return pairs.join(one("b"), "b").join(one("a"), "a")
 
-    one = lambda name: sets.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"set_{name}"))
-    both = pairs.join(one("b"), "b").join(one("a"), "a").select("a", "b", "n_a", "n_b", shared("set_a", "set_b").alias("shared"))
-    return both.filter(F.col("shared") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b")
+    size = F.col("n_a") + F.col("n_b")
+    near = joined(pairs, sets, "parity").withColumn("apart", apart("set_a", "set_b"))
+    near = stored(near.filter((size - F.col("apart")) * (100 + percent) >= size * 2 * percent).select("a", "b"), "near")
+    wanted = stored(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
+    both = joined(near, stored(sets.join(wanted, "node").select("node", "n", _hashes("text", words).alias("shingles")), "needed"), "shingles")
+    both = both.withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
+    return both.filter(F.col("shared") * (100 + percent) >= size * percent).select("a", "b")
 
 
-def _large_links(entries: DataFrame, sets: DataFrame, links: DataFrame, boundary: int, percent: int) -> DataFrame:
+def _large_links(entries: DataFrame, sets: DataFrame, links: DataFrame, boundary: int, percent: int,
+                 words: int) -> DataFrame:
     """``links``, and more that connect all similar sets of which one has more than ``boundary`` shingles.
 
     Every list first compares its sets with one of them, its hub.  Sets that
@@ -224,7 +257,8 @@ def _large_links(entries: DataFrame, sets: DataFrame, links: DataFrame, boundary
     helped = True
     while True:
         roots = stored(connected_components(links), "roots")
-        open_ = entries.select("shingle", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        open_ = (entries.select("shingle", "node", "n").join(roots, "node", "left")
+                        .withColumn("root", F.coalesce("root", "node")).repartition("shingle"))
         split = open_.groupBy("shingle").agg(F.min("root").alias("one"), F.max("root").alias("other")).filter("one <> other")
         entries = stored(open_.join(split.select("shingle"), "shingle"), "entries")
         parts = entries.groupBy("shingle", "root").agg(F.count("*").cast("double").alias("c"), F.min(F.struct("node", "n")).alias("first"))
@@ -241,7 +275,7 @@ def _large_links(entries: DataFrame, sets: DataFrame, links: DataFrame, boundary
             met = entries.join(per_list.select("shingle", F.col("hub.first.node").alias("a"), F.col("hub.first.n").alias("n_a"),
                                                F.col("hub.root").alias("root_a")), "shingle")
         pairs = met.filter("root_a <> root").withColumnRenamed("n", "n_b").filter(possible).select("a", F.col("node").alias("b"))
-        found = stored(_similar(pairs.distinct(), sets, percent), "similar")
+        found = stored(_similar(stored(pairs.distinct(), "pairs"), sets, percent, words), "similar")
         links, helped = links.unionAll(found), not found.isEmpty()
         if last:
             return links
@@ -259,17 +293,20 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85, i
     repeated; a null id is never the smallest; other columns are not read.
     An empty table gives no rows.
     """
-    hashed = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"),
-                         _hash_sets(text_column, shingle_words).alias("set"))
-    rows = stored(hashed.select("id", "row", "set.*"), "shingles")
+    # Texts take half the room of their hashes, which are made again where they are needed.
+    numbered = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"),
+                           _described(text_column, shingle_words).alias("set"))
+    rows = stored(numbered.select("id", "row", "text", "set.*"), "texts")
     # Equal sets are one node, named by its first row.
     nodes = stored(rows.filter("n > 0").groupBy("n", "print").agg(F.min("row").alias("node"), F.min("id").alias("low")), "nodes")
-    sets = rows.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi").select("node", "n", "shingles")
-    counters = _counters(rows.select("shingles"))
-    boundary = _cheapest_boundary(sets, counters, percent)
-    links = stored(_small_links(sets, boundary, percent), "small_links")
-    entries = _list_entries(sets, counters, boundary, percent)
-    links = _large_links(entries, sets, links, boundary, percent)
+    sets = rows.select(F.col("row").alias("node"), "n", "parity", "text")
+    once = lambda df: df.join(nodes.select("node"), "node", "left_semi")
+    counters = _counters(sets, shingle_words)
+    boundary = _cheapest_boundary(sets, counters, percent, shingle_words)
+    small = once(sets.filter(F.col("n") <= boundary).drop("parity"))
+    links = stored(_small_links(small, boundary, percent, shingle_words), "small_links")
+    entries = once(_list_entries(sets, counters, boundary, percent, shingle_words))
+    links = _large_links(entries, sets, links, boundary, percent, shingle_words)
     roots = connected_components(links)
     grouped = nodes.join(roots, "node", "left").select("n", "print", "low", F.coalesce("root", "node").alias("root"))
     lowest = grouped.groupBy("root").agg(F.min("low").alias("component_id"))
