@@ -10,19 +10,19 @@ of them hold as one matrix product, the others through an inverted index.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.context import table
-from lodestar.llm.storage import each_text
+from lodestar.llm.words import cut_words, text_runs
 
 #: Weight of a word that toxic examples hold no oftener than others, where one standard deviation more adds 1.
 PLAIN_WORD = 0.1
@@ -30,15 +30,25 @@ PLAIN_WORD = 0.1
 COMMON = 0.1
 #: Texts compared at a time.
 AT_ONCE = 32
-_WORD = re.compile(r"[^\W\d_]+")
+_NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 
 
-def _words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct lower-cased words of a text as ascending 64-bit hashes, and how often each occurs."""
-    counts = Counter(_WORD.findall(text.lower())) if text else {}
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, counts), np.uint64, len(counts))
-    order = np.argsort(hashes)
-    return hashes[order], np.fromiter(counts.values(), np.uint32, len(counts))[order]
+def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The lower-cased words of consecutive texts, for a few megabytes of them at a time.
+
+    Gives the distinct words as ascending 64-bit hashes; where each text
+    starts in the two arrays that follow; the places of its distinct words in
+    the first one, ascending; and how often each occurs in it.
+    """
+    for run in text_runs(texts):
+        words, owner, _ = cut_words(pc.utf8_lower(texts.slice(*run)), blanks=_NO_LETTERS)
+        coded = words.dictionary_encode()
+        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
+        hashes, place = np.unique(hashes, return_inverse=True)
+        of = place[coded.indices.to_numpy()] if len(coded) else np.empty(0, np.int64)
+        pairs, counts = np.unique(owner * max(1, len(hashes)) + of, return_counts=True)
+        owner, of = np.divmod(pairs, max(1, len(hashes)))
+        yield hashes, np.searchsorted(owner, np.arange(run[1] + 1)), of, counts.astype(np.uint32)
 
 
 def _places(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,26 +157,34 @@ class ToxicityModel:
         del self._terms, self._counts
         return self
 
-    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The text's words that examples hold, by number, and their weights."""
-        words, counts = _words(text)
-        terms, held = _places(words, self.words)
-        values = self.weights[terms] * (1 + np.log(counts[held]))
-        return terms, values / max(np.sqrt((values ** 2).sum()), 1e-300)
-
-    def scores(self, texts: Sequence[str | None]) -> Iterator[tuple[float, list]]:
+    def vectors(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text its words that examples hold, by number, and their weights."""
+        for words, edges, of, counts in _words(texts):
+            known = np.full(len(words), -1)
+            places, held = _places(words, self.words)
+            known[held] = places
+            terms = known[of]
+            values = np.where(terms >= 0, self.weights[terms], 0) * (1 + np.log(counts)) if len(self.words) else np.zeros(len(of))
+            for start, stop in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                here = terms[start:stop] >= 0
+                weights = values[start:stop][here]
+                yield terms[start:stop][here], weights / max(np.sqrt((weights ** 2).sum()), 1e-300)
+
+    def scores(self, texts: pa.Array) -> Iterator[tuple[float, list]]:
         """For each text, the share of toxic votes among the nearest examples, and the ids of the nearest three."""
-        for near in self.index.nearest([self.vector(t) for t in texts], self.neighbours):
-            votes, toxic = 1.0, self.unmatched
-            for cosine, example in near:
-                weight = cosine / (1.01 - min(cosine, 1.0))
-                votes += weight * self.total[example]
-                toxic += weight * self.positive[example]
-            yield float(toxic / votes), [self.ids[example] for _, example in near[:3]]
+        vectors = self.vectors(texts)
+        while some := list(islice(vectors, AT_ONCE)):
+            for near in self.index.nearest(some, self.neighbours):
+                votes, toxic = 1.0, self.unmatched
+                for cosine, example in near:
+                    weight = cosine / (1.01 - min(cosine, 1.0))
+                    votes += weight * self.total[example]
+                    toxic += weight * self.positive[example]
+                yield float(toxic / votes), [self.ids[example] for _, example in near[:3]]
 
     def score(self, text: str | None) -> tuple[float, list]:
         """:meth:`scores` of a single text."""
-        return next(self.scores([text]))
+        return next(self.scores(pa.array([text], pa.string())))
 
 
 def _word_column(text: str) -> Column:
@@ -174,7 +192,8 @@ def _word_column(text: str) -> Column:
     kind = pa.struct([("words", pa.binary()), ("counts", pa.binary())])
 
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array([{"words": w.tobytes(), "counts": c.tobytes()} for w, c in map(_words, each_text(texts))], kind)
+        return pa.array([{"words": words[of[a:b]].tobytes(), "counts": counts[a:b].tobytes()}
+                         for words, edges, of, counts in _words(texts) for a, b in zip(edges[:-1], edges[1:])], kind)
 
     return F.arrow_udf(of, "struct<words binary, counts binary>")(text)
 
@@ -184,8 +203,9 @@ def _document_frequencies(docs: DataFrame, text: str, known: np.ndarray) -> tupl
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(known) + 1, np.int64)  # the last is for all documents
         for batch in batches:
-            for t in each_text(batch.column(0)):
-                counts[_places(_words(t)[0], known)[0]] += 1
+            for words, _, of, _ in _words(batch.column(0)):
+                places, held = _places(words, known)
+                counts[places] += np.bincount(of, minlength=len(words))[held]
             counts[-1] += batch.num_rows
         held = np.flatnonzero(counts)
         yield pa.record_batch({"place": pa.array(held, pa.int32()), "n": pa.array(counts[held], pa.int64())})
@@ -221,9 +241,7 @@ def toxicity(model: ToxicityModel, text: str | Column) -> Column:
     kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.string()))])
 
     def scored(texts: pa.Array) -> pa.Array:
-        slices = (texts.slice(i, AT_ONCE).to_pylist() for i in range(0, len(texts), AT_ONCE))
-        found = (f for s in slices for f in shared.value.scores(s))
-        return pa.array([{"score": s, "evidence": list(map(str, e))} for s, e in found], kind)
+        return pa.array([{"score": s, "evidence": list(map(str, e))} for s, e in shared.value.scores(texts)], kind)
 
     return F.arrow_udf(scored, "struct<score double, evidence array<string>>")(text)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 
 from lodestar.context import table
 from lodestar.llm import toxicity
@@ -51,3 +53,13 @@ def test_odd_rows(spark):
     assert got[1] > 0.5 > got[0] and got[101] > 0.5 > got[100] == got[None]
     nothing = toxicity.fit_toxicity(docs.limit(0), labels.limit(0))
     assert 0 <= nothing.score("anything")[0] < 0.5
+
+
+def test_words_of_texts():
+    # Invented texts: accents, digits and marks between words, repeats, and texts without words.
+    texts = ["Élan élan, don't x2y", None, "", "12 !?", "b a B"]
+    got = []
+    for words, edges, of, counts in toxicity._words(pa.array(texts)):
+        got += [dict(zip(words[of[a:b]].tolist(), counts[a:b].tolist())) for a, b in zip(edges[:-1], edges[1:])]
+    plain = [{"élan": 2, "don": 1, "t": 1, "x": 1, "y": 1}, {}, {}, {}, {"a": 1, "b": 2}]
+    assert got == [{xxhash.xxh3_64_intdigest(w): n for w, n in words.items()} for words in plain]
