@@ -8,7 +8,7 @@ than the stage at work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.context import table
@@ -20,31 +20,52 @@ from lodestar.llm.storage import stored
 from lodestar.llm.toxicity import fit_toxicity, held_out, toxicity
 
 
+def _row_key() -> list[Column]:
+    """Two hashes that tell rows apart by id and text."""
+    return [F.xxhash64("doc_id", "text").alias("__row"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("__sum")]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without those that are more likely toxic than not, judged by the labelled ones."""
+    """Documents without those that are more likely toxic than not, judged by the labelled ones.
+
+    Null and empty texts are judged alike, as texts without words; repeated
+    rows go or stay together; an empty table stays empty.  The toxic rows are
+    stored by key first, so that no task scores texts and writes whole rows at
+    the same time.
+    """
     labels = table(spark, tables_dir, "labels").filter(~held_out("doc_id"))
-    return docs.filter(toxicity(fit_toxicity(docs, labels), "text")["score"] < 0.5)
+    scored = docs.select(*_row_key(), toxicity(fit_toxicity(docs, labels), "text")["score"].alias("score"))
+    toxic = stored(scored.filter("score >= 0.5").select("__row", "__sum").distinct(), "toxic")
+    return docs.select("*", *_row_key()).join(toxic, ["__row", "__sum"], "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id, or with any text where ids are null."""
-    row = [F.xxhash64("doc_id", "text").alias("__row"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("__sum")]
-    groups = near_duplicate_groups(docs.select("doc_id", "text", *row), shingle_words=3, max_distance=2,
+    groups = near_duplicate_groups(docs.select("doc_id", "text", *_row_key()), shingle_words=3, max_distance=2,
                                    carry=("__row", "__sum"))
     kept = (groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group_fingerprint")
                   .agg(F.min(F.struct("__row", "__sum")).alias("row")).select("row.*"))
-    return (docs.select("*", *row).join(kept, ["__row", "__sum"], "left_semi")
+    return (docs.select("*", *_row_key()).join(kept, ["__row", "__sum"], "left_semi")
                 .dropDuplicates(["__row", "__sum"]).select(*docs.columns))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with every secret in their text replaced by its kind in brackets."""
+    """All documents, with every secret in their text replaced by its kind in brackets.
+
+    Null texts stay null, and repeated rows stay repeated.  A column
+    ``n_chars``, where there is one, gets the new length.
+    """
     masked = docs.withColumn("text", mask_spans("text", secret_spans("text")))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Training sequences: one row per piece of a document, with its token ids."""
+    """Training sequences: one row per piece of a document, with its token ids.
+
+    A null text counts as empty; an empty table gives no rows.
+    """
     return pack_documents(docs)
 
 
