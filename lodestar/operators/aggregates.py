@@ -48,10 +48,14 @@ def category_share(flat: DataFrame, group: str = "category", txn: str = "transac
     The grand total is taken over the per-group table, which has one row per
     category, so the input is read once.
     """
-    per_group = flat.groupBy(group).agg(
+    return share_of_revenue(flat.groupBy(group).agg(
         F.sum(amount).alias("category_revenue"),
         F.count(txn).alias("category_transactions"),
-    )
+    ), group)
+
+
+def share_of_revenue(per_group: DataFrame, group: str = "category") -> DataFrame:
+    """Add to each group its 0-1 share of all ``category_revenue``."""
     total = F.sum("category_revenue").over(Window.partitionBy())
     return per_group.withColumn("__total", total).select(
         group, "category_revenue", "category_transactions",
@@ -140,8 +144,14 @@ def customer_segments(flat: DataFrame, cuts: Sequence[float] = (0.4, 0.7, 0.9),
     non-null total: approximate ones by default, exact discrete ones with
     ``exact=True``.  The totals are checkpointed, so the input is read once.
     """
-    ensure_checkpoint_dir(flat.sparkSession)
-    totals = customer_totals(flat, customer, txn, amount).checkpoint()
+    return segment_by_spend(customer_totals(flat, customer, txn, amount), cuts, exact, accuracy)
+
+
+def segment_by_spend(totals: DataFrame, cuts: Sequence[float] = (0.4, 0.7, 0.9), exact: bool = False,
+                     accuracy: int = 20_000) -> DataFrame:
+    """Add a segment to each customer's ``total_spent``, cut as in :func:`customer_segments`."""
+    ensure_checkpoint_dir(totals.sparkSession)
+    totals = totals.checkpoint()
     if exact:
         values = exact_discrete_quantiles(totals, "total_spent", cuts)
     else:

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators.aggregates import category_share, customer_segments, daily_metrics
+from lodestar.context import fresh_dir
+from lodestar.operators.aggregates import daily_metrics, segment_by_spend, share_of_revenue
 from lodestar.operators.cleaning import flatten_sales
 from lodestar.operators.ranking import rank_within
 from lodestar.operators.sequences import moving_average
@@ -63,7 +64,11 @@ def flatten_sales_job(spark: SparkSession, src: str, dst: str, fmt: str = "parqu
 
 def daily_with_moving_average(flat: DataFrame, calendar: bool = False) -> DataFrame:
     """Daily metrics per (date, country, category) with 7-row (or 7-day) averages."""
-    daily = daily_metrics(flat, DAILY_KEYS)
+    return with_moving_average(daily_metrics(flat, DAILY_KEYS), calendar)
+
+
+def with_moving_average(daily: DataFrame, calendar: bool = False) -> DataFrame:
+    """Add 7-row (or 7-day) averages of revenue and transactions to daily metrics."""
     out = moving_average(daily, ["country", "category"], "date",
                          {"revenue_7d_avg": "total_revenue", "transactions_7d_avg": "total_transactions"},
                          n=7, calendar=calendar)
@@ -76,10 +81,56 @@ def top_products(flat: DataFrame, k: int = 10) -> DataFrame:
         F.sum("payment_amount").alias("product_revenue"),
         F.count("transaction_id").alias("sales_count"),
     )
+    return rank_products(per_product, k)
+
+
+def rank_products(per_product: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` highest levels of ``product_revenue`` per category, with dense rank."""
     return rank_within(per_product, ["category"], [F.col("product_revenue").desc_nulls_last()], k,
                        dense=True).select(*TOP_PRODUCT_COLUMNS)
 
 
+def summed_sales(flat: DataFrame) -> DataFrame:
+    """Sums and counts of flat sales at two levels, from one pass over them.
+
+    Rows where ``of_products`` is false are per day, country, category and
+    customer; the others are per product.  Columns that a level does not
+    group by are null in it.
+    """
+    products = ["product_id", "name", "category"]
+    days = [*DAILY_KEYS, "customer_id"]
+    return flat.groupingSets([days, products], *days, "product_id", "name").agg(
+        (F.grouping("customer_id") == 1).alias("of_products"),
+        F.count("transaction_id").alias("transactions"), F.sum("payment_amount").alias("revenue"),
+        F.count("payment_amount").alias("priced"), F.sum("transaction_fee").alias("fees"), F.sum("tax").alias("tax"))
+
+
+def metric_tables(summed: DataFrame) -> dict[str, DataFrame]:
+    """The four metric tables from the result of :func:`summed_sales`.
+
+    Daily metrics, category shares and customer segments add up the rows of
+    customers' days; each customer has one row there per day, country and
+    category, so counting rows counts distinct customers.
+    """
+    days, products = summed.filter("not of_products"), summed.filter("of_products")
+    transactions, revenue = F.sum("transactions"), F.sum("revenue")
+    average = F.try_divide(revenue, F.sum("priced"))
+    daily = days.groupBy(*DAILY_KEYS).agg(
+        transactions.alias("total_transactions"), revenue.alias("total_revenue"), average.alias("avg_order_value"),
+        F.sum("fees").alias("total_fees"), F.sum("tax").alias("total_tax"), F.count("customer_id").alias("unique_customers"))
+    categories = products.groupBy("category").agg(revenue.alias("category_revenue"), transactions.alias("category_transactions"))
+    customers = days.groupBy("customer_id").agg(
+        revenue.alias("total_spent"), transactions.alias("purchase_count"), average.alias("avg_purchase"))
+    per_product = products.select("product_id", "name", "category", F.col("revenue").alias("product_revenue"),
+                                  F.col("transactions").alias("sales_count"))
+    return {
+        "daily_metrics": with_moving_average(daily),
+        "category_performance": share_of_revenue(categories),
+        "top_products": rank_products(per_product),
+        "customer_segments": segment_by_spend(customers).select(*SEGMENT_COLUMNS),
+    }
+
+
 def sales_metrics_job(spark: SparkSession, src: str, dst: str) -> dict[str, DataFrame]:
     """Flat sales at ``src`` -> four metric datasets under ``dst``.
 
@@ -87,17 +138,16 @@ def sales_metrics_job(spark: SparkSession, src: str, dst: str) -> dict[str, Data
     ``category_performance``, ``top_products`` (partitioned by category) and
     ``customer_segments``; each write overwrites its folder, so a rerun
     leaves the same datasets.  Every row counts, whatever its payment status.
-    Returns the four datasets as written (read back).
+    The flat sales are read once, into sums that are stored and serve all
+    four.  Returns the four datasets as written (read back).
     """
-    flat = read_flat_sales(spark, src)
-    outputs = {
-        "daily_metrics": (daily_with_moving_average(flat), ("country",), MOVING_COLUMNS),
-        "category_performance": (category_share(flat), (), CATEGORY_COLUMNS),
-        "top_products": (top_products(flat), ("category",), TOP_PRODUCT_COLUMNS),
-        "customer_segments": (customer_segments(flat).select(*SEGMENT_COLUMNS), (), SEGMENT_COLUMNS),
-    }
+    summed = summed_sales(read_flat_sales(spark, src))
+    sums = fresh_dir(spark, "summed_sales")
+    summed.write.parquet(sums)
+    partitions = {"daily_metrics": ("country",), "top_products": ("category",)}
     result = {}
-    for name, (df, parts, cols) in outputs.items():
+    for name, df in metric_tables(read_parquet(spark, sums, schema=summed.schema)).items():
+        parts, cols = partitions.get(name, ()), df.columns
         path = f"{dst.rstrip('/')}/{name}"
         write_parquet(df, path, parts)
         result[name] = read_parquet(spark, path, schema=df.schema).select(*cols)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodestar.context import fresh_dir
 from lodestar.plans import landing, sales
-from lodestar.plans.sales_jobs import flatten_sales_job, read_flat_sales, sales_metrics_job
+from lodestar.plans.sales_jobs import flatten_sales_job, read_flat_sales, sales_metrics_job, summed_sales
 from tests.conftest import assert_same, data_root, duck, rows_of, sql_rows
 
 
@@ -19,12 +19,12 @@ def tables(request):
     return os.path.join(data_root(), request.param)
 
 
-def test_metrics_job_leaves_the_same_four_tables_when_run_again(spark, sf001):
+def test_metrics_job_leaves_the_same_four_tables_when_run_again(spark, tables):
     root = fresh_dir(spark, "metrics")
-    flatten_sales_job(spark, f"{sf001}/sales_records.parquet", f"{root}/flat")
+    flatten_sales_job(spark, f"{tables}/sales_records.parquet", f"{root}/flat")
     sales_metrics_job(spark, f"{root}/flat", f"{root}/out")
     written = sales_metrics_job(spark, f"{root}/flat", f"{root}/out")
-    con = duck(sf001)
+    con = duck(tables)
     for name, sql in {"daily_metrics": sales.DAILY_SALES_MOVING_AVERAGE_SQL,
                       "category_performance": sales.CATEGORY_REVENUE_SHARE_SQL,
                       "top_products": sales.TOP_PRODUCTS_PER_CATEGORY_SQL}.items():
@@ -88,3 +88,8 @@ def test_catalog_keeps_the_entries_of_earlier_runs(spark, sf0001):
 def test_reports_with_totals_read_the_sales_once(spark, sf0001):
     plan = sales.category_revenue_share(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_sums_behind_all_metric_tables_take_one_scan(spark, sf0001):
+    summed = summed_sales(sales.flatten_sales(spark.read.parquet(f"{sf0001}/sales_records.parquet")))
+    assert summed._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
