@@ -73,7 +73,7 @@ def find_boundaries(keyed: DataFrame, parts: int, tolerance: float = 0.005) -> t
         if probes:
             passes += 1
             ordered = np.array(sorted(probes), np.int64)
-            below = list(zip(ordered.tolist(), _bytes_below(keyed, ordered - 1).tolist()))
+            below = list(zip(ordered.tolist(), _bytes_below(keyed, ordered).tolist()))
         for i in set(range(len(wanted))) - found.keys():
             inside = [p for p in below if low[i][0] < p[0] < high[i][0]] if probes else []
             low[i] = max([low[i], *(p for p in inside if p[1] <= wanted[i])])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from lodestar.llm.sharding import document_shards, shard_by_size
+from lodestar.llm.sharding import document_shards, find_boundaries, shard_by_size
 
 
 def _check(rows, shards: int, total: int, largest: int) -> dict:
@@ -39,3 +39,9 @@ def test_odd_rows(spark):
     got = shard_by_size(docs, 3).collect()
     assert len(got) == 5 and {r.shard for r in got} <= {0, 1, 2}
     assert shard_by_size(docs.limit(0), 3).collect() == []
+
+
+def test_boundary_between_neighbouring_keys_of_many_rows(spark):
+    first = 5 << 32
+    keyed = spark.range(200).selectExpr(f"{first}L + id % 2 AS key", "10L AS size")
+    assert find_boundaries(keyed, 2)[0] == [first + 1]
