@@ -2,10 +2,11 @@
 
 Every word occurrence is a pointer to the suffix that starts there and ends
 with its piece of text or after a few words.  Suffixes are routed by their
-leading words: each task gets a range of them, in the order of their words,
-so that nearly every phrase lies in one task, however frequent its first
-word is.  There a multikey quicksort splits the pointers three ways at a word: those before
-it, those with it, and those after it.  The pointers with the word are the
+leading words: each group gets a range of them, in the order of their words,
+so that nearly every phrase lies in one group, however frequent its first
+word is.  The suffixes that one part of the corpus has for a group travel as
+one row.  In a group a multikey quicksort splits the pointers three ways at a
+word: those before it, those with it, and those after it.  The pointers with the word are the
 occurrences of a phrase and go on with the next word; any part too small to
 hold a frequent phrase is abandoned.
 """
@@ -24,8 +25,10 @@ from lodestar.context import table
 from lodestar.llm.storage import stored
 from lodestar.llm.words import cut_words, text_runs
 
-#: Bytes of text whose suffixes one task sorts.
+#: Bytes of text whose suffixes are sorted in one group.
 TASK_BYTES = 5_000_000
+#: Suffixes drawn for each group, to find where the ranges begin.
+DRAWN = 200
 BLANKS, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 #: Candidates of a language that one task ranks before the last step.
 RANKED_AT_ONCE = 500_000
@@ -39,9 +42,23 @@ def frequent_prefixes(keys: np.ndarray, weights: np.ndarray, least: Sequence[int
     occurs ``least[d]`` times or more, one row that has it, ``d``, and the
     summed weight of all rows that have it.  All parts of one round are split
     together; a part is dropped once its weight is below the ``least`` it
-    could still reach.
+    could still reach.  A row ends before the first number that is too rare
+    at its depth, and rows that are equal then are sorted as one.
     """
     least = np.append(np.asarray(least, np.int64), np.iinfo(np.int64).max)  # nothing is deeper than the last key
+    keys, code = keys.copy(), np.zeros(keys.shape[1], np.int64)
+    for d, key in enumerate(keys):
+        key[np.bincount(key + 1, weights)[key + 1] < least[d]] = -1
+        if d:
+            key[keys[d - 1] < 0] = -1
+        size = int(key.max(initial=-1)) + 2
+        if code.max(initial=0) >= (1 << 62) // size:
+            code = np.unique(code, return_inverse=True)[1]
+        code = code * size + key + 1
+    order = np.argsort(code)
+    starts = np.flatnonzero(np.diff(code[order], prepend=-1))
+    distinct, weights = order[starts], np.add.reduceat(weights[order], starts)
+    keys = keys[:, distinct]
     rows = np.random.default_rng(5).permutation(keys.shape[1])  # so that the last pointer of a part is a random pivot
     part, depth = np.zeros(len(rows), np.int64), np.zeros(1, np.int64)
     found = [(np.empty(0, np.int64),) * 3]
@@ -62,84 +79,157 @@ def frequent_prefixes(keys: np.ndarray, weights: np.ndarray, least: Sequence[int
         alive[1::3] &= pivot >= 0
         going = alive[split]
         rows, part, depth = rows[going], (np.cumsum(alive) - 1)[split[going]], depth[alive]
-    return tuple(np.concatenate(column) for column in zip(*found))
+    member, depth, total = (np.concatenate(column) for column in zip(*found))
+    return distinct[member], depth, total
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.DictionaryArray, pa.Array, np.ndarray]]:
-    """Coded words of some texts at a time, each with its language and piece."""
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+    """The words of some texts at a time, each with its language and piece."""
     for batch in batches:
         for run in text_runs(batch.column("text")):
             some = batch.slice(*run)
             words, owner, piece = cut_words(some.column("text"), BLANKS, BREAKS)
             if len(words):
-                yield words.dictionary_encode(), some.column("lang").take(pa.array(owner)), piece
+                yield words, some.column("lang").take(pa.array(owner)), piece
 
 
-def phrase_counts(docs: DataFrame, tasks: int, max_words: int, min_count: int) -> DataFrame:
+def _ranked(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """For each string its place among the distinct ones in byte order, and those."""
+    coded = values.dictionary_encode()
+    order = pc.array_sort_indices(coded.dictionary)
+    rank = np.empty(len(order), np.int64)
+    rank[order.to_numpy()] = np.arange(len(order))
+    return rank[coded.indices.to_numpy()], coded.dictionary.take(order)
+
+
+def _following(ids: np.ndarray, piece: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th word after each word, or -1 where its piece has ended."""
+    later = np.full(len(ids), -1, np.int64)
+    if k < len(ids):
+        later[:len(ids) - k] = np.where(piece[k:] == piece[:len(ids) - k], ids[k:], -1)
+    return later
+
+
+def _distinct_suffixes(keys: list[np.ndarray], sizes: list[int], bounds: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The distinct rows of ``keys`` in ascending order, how often each occurs, and where each bound falls among them.
+
+    The last ``bounds`` rows are bounds and are not counted.  ``keys[d]`` is
+    -1 or a number below ``sizes[d]``.
+    """
+    code, span, names = np.zeros(len(keys[0]), np.int64), 1, []
+    for key, size in zip(keys, sizes):
+        seen = None
+        if span > (1 << 62) // (size + 1):  # no room for another key: number the beginnings so far
+            seen, code = np.unique(code, return_inverse=True)
+            span = len(seen)
+        names.append(seen)
+        code, span = code * (size + 1) + key + 1, span * (size + 1)
+    rows, edges = np.sort(code[:len(code) - bounds]), code[len(code) - bounds:]
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    counts, rows = np.diff(first, append=len(rows)), rows[first]
+    cuts, out = np.searchsorted(rows, edges), []
+    for seen, size in zip(reversed(names), reversed(sizes)):
+        rows, key = np.divmod(rows, size + 1)
+        out.append(key - 1)
+        rows = rows if seen is None else seen[rows]
+    return out[::-1], counts, cuts
+
+
+def _range_bounds(docs: DataFrame, groups: int, size: int, max_words: int) -> list[tuple[str, ...]]:
+    """Language and words of the suffixes at which ranges begin, ascending, for about ``groups`` ranges of equal length.
+
+    They are found from some suffixes of some texts, and only tell where a suffix goes.
+    """
+    if groups < 2:
+        return []
+    wanted = DRAWN * groups
+
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, lang, piece in _words(batches):
+            at = np.arange(0, len(words), 8)
+            follow = np.arange(len(words))
+            columns = [lang.take(pa.array(at))]
+            for k in range(max_words):
+                place = _following(follow, piece, k)[at] if k else at
+                columns.append(pc.fill_null(words.take(pa.array(place, mask=place < 0)), ""))
+            yield pa.record_batch(columns, names=["lang", *(f"w{k}" for k in range(max_words))])
+
+    share = min(1.0, wanted * 8 * 6 / size)  # a word takes some 6 bytes
+    kinds = ", ".join(f"{c} string" for c in ["lang", *(f"w{k}" for k in range(max_words))])
+    found = docs.sample(share, seed=7).mapInArrow(drawn, kinds).toArrow()
+    found = found.sort_by([(c, "ascending") for c in found.column_names])
+    places = np.unique(np.arange(1, groups) * len(found) // groups) if len(found) else np.empty(0, np.int64)
+    return sorted(set(zip(*(c.to_pylist() for c in found.take(pa.array(places)).columns))), key=lambda b: [w.encode() for w in b])
+
+
+def phrase_counts(docs: DataFrame, bounds: list[tuple[str, ...]], max_words: int, min_count: int) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``n`` of every phrase of 1 to ``max_words`` words that occurs ``min_count`` times.
 
-    A row of no words holds the number of all words of its language.  A
-    phrase that begins the first or the last suffix of a task may go on in
-    the task before or after; such parts are sent whatever their number, and
-    added up.
+    A row of no words holds the number of all words of its language.  The
+    suffixes from one of the ``bounds`` to the next are counted in one group.
+    Only a phrase that begins a bound can go on in another group; such parts
+    are sent whatever their number, and added up.
     """
+    bound_langs = pa.array([b[0] for b in bounds], pa.string())
+    bound_words = [pa.array([b[k + 1] for b in bounds], pa.string()) for k in range(max_words)]
+
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, lang, piece in _words(batches):
-            ids, names = words.indices.to_numpy(), words.dictionary
-            columns = {"lang": lang, "w0": pa.array(ids)}
-            for k in range(1, max_words):
-                later = np.concatenate((ids[k:], np.zeros(min(k, len(ids)), ids.dtype)))[:len(ids)]
-                ended = np.ones(len(ids), bool)
-                ended[:-k] = piece[k:] != piece[:-k]
-                columns[f"w{k}"] = pa.array(later, mask=ended)
-            # Equal suffixes are sent once, with their number.
-            rows = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")]).combine_chunks()
-            parts = [names.take(rows[f"w{k}"].combine_chunks()) for k in range(max_words)]
-            yield from pa.table({"lang": rows["lang"], "suffix": pc.binary_join_element_wise(*parts, " ", null_handling="skip"),
-                                 "n": rows["count_all"].cast(pa.int32())}).to_batches(max_chunksize=100_000)
-
-    def sorted_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if len(b)]
-        if not held:
-            return
-        rows = pa.Table.from_batches(held).combine_chunks()
+            ids, names = _ranked(pa.concat_arrays([words, *bound_words]))
+            own, at_bounds = ids[:len(words)], ids[len(words):].reshape(max_words, -1)
+            langs, lang_names = _ranked(pa.concat_arrays([lang, bound_langs]))
+            keys = [np.concatenate((_following(own, piece, k), at_bounds[k])) for k in range(max_words)]
+            (langs, *keys), counts, cuts = _distinct_suffixes([langs, *keys], [len(lang_names)] + [len(names)] * max_words, len(bounds))
+            parts = [names.take(pa.array(key, mask=key < 0)) for key in keys]
+            texts = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
+            edges = np.unique(np.concatenate(([0], cuts, np.flatnonzero(np.diff(langs)) + 1, [len(langs)])))
+            first = edges[:-1]
+            yield pa.record_batch({
+                "part": pa.array(np.searchsorted(cuts, first, "right"), pa.int32()),
+                "lang": lang_names.take(pa.array(langs[first])),
+                "suffixes": pc.binary_join(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), texts), "\n"),
+                "counts": pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((edges * 4).astype(np.int32)),
+                                                                          pa.py_buffer(counts.astype("<i4"))])})
+
+    def sorted_counts(rows: pa.Table) -> pa.Table:
+        part = rows["part"][0].as_py()
+        lists = pc.split_pattern(rows["suffixes"].combine_chunks(), "\n")
         langs = rows["lang"].combine_chunks().dictionary_encode()
-        suffixes = rows["suffix"].combine_chunks()
-        weights = rows["n"].to_numpy()
-        del held, rows
-        split = pc.split_pattern(suffixes, " ")
+        weights = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<i4")
+        split = pc.split_pattern(lists.flatten(), " ")
         lengths = pc.list_value_length(split).to_numpy()
         coded = split.flatten().dictionary_encode()
-        keys = np.full((max_words + 1, len(suffixes)), -1, np.int32)
-        keys[0] = langs.indices.to_numpy()
-        place = np.arange(len(coded)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        keys[place + 1, np.repeat(np.arange(len(suffixes)), lengths)] = coded.indices.to_numpy()
-        del split, lengths, place
-
-        edges = {}  # beginnings of the first and the last suffix of each language, and their number of occurrences
-        for lang in range(len(langs.dictionary)):
-            own = np.flatnonzero(keys[0] == lang)
-            ordered = pc.replace_substring(suffixes.take(pa.array(own)), " ", "\0")
-            for end in pc.min_max(ordered).values():
-                row, same = own[pc.index(ordered, end).as_py()], np.arange(len(weights))
-                for d in range(max_words + 1):
-                    same = same[keys[d, same] == keys[d, row]]
-                    if keys[d, row] >= 0:
-                        edges[tuple(keys[:d + 1, row].tolist())] = row, d, int(weights[same].sum())
-        member, depth, n = frequent_prefixes(keys, weights, [min_count] * (max_words + 1))
-        whole = [tuple(keys[:d + 1, m].tolist()) not in edges for m, d in zip(member, depth)]
-        member, depth, n = (np.concatenate((all_[whole], np.array(at_edge, np.int64)))
-                            for all_, at_edge in zip((member, depth, n), zip(*edges.values())))
+        keys = np.full((max_words + 1, len(weights)), -1, np.int32)
+        keys[0] = np.repeat(langs.indices.to_numpy(), pc.list_value_length(lists).to_numpy())
+        first, ids = np.cumsum(lengths) - lengths, coded.indices.to_numpy()
+        for k in range(max_words):
+            has = lengths > k
+            keys[k + 1, has] = ids[first[has] + k]
+        del lists, split, lengths, first
+
+        shared = {(lang,) for lang in range(len(langs.dictionary))}  # phrases of which other groups may have a part
+        for bound in bounds[max(0, part - 1):part + 1]:
+            lang, *words = pc.index(langs.dictionary, bound[0]).as_py(), *(pc.index(coded.dictionary, w).as_py() for w in bound[1:])
+            for k in range(max_words):
+                if lang < 0 or words[k] < 0:
+                    break
+                shared.add((lang, *words[:k + 1]))
+        member, depth, n = (column.tolist() for column in frequent_prefixes(keys, weights, [min_count] * (max_words + 1)))
+        whole = [i for i, (m, d) in enumerate(zip(member, depth)) if tuple(keys[:d + 1, m].tolist()) not in shared]
+        found = [(member[i], depth[i], n[i]) for i in whole]
+        for phrase in shared:
+            same = np.flatnonzero(np.all(keys[:len(phrase)] == np.array(phrase, np.int32)[:, None], axis=0))
+            if len(same):
+                found.append((int(same[0]), len(phrase) - 1, int(weights[same].sum())))
+        member, depth, n = (np.array(column, np.int64) for column in zip(*found))
         parts = [coded.dictionary.take(pa.array(keys[k, member], mask=depth < k)) for k in range(1, max_words + 1)]
         parts[0] = pc.fill_null(parts[0], "")
-        yield from pa.table({"lang": langs.dictionary.take(pa.array(keys[0, member])),
-                             "phrase": pc.binary_join_element_wise(*parts, " ", null_handling="skip"),
-                             "words": depth.astype(np.int32), "n": n}).to_batches(max_chunksize=100_000)
-
-    # With the least character between words, the suffixes that begin with a phrase follow each other.
-    by_words = F.replace("suffix", F.lit(" "), F.lit("\0"))
-    parts = (docs.mapInArrow(suffixes, "lang string, suffix string, n int").repartitionByRange(tasks, "lang", by_words)
-                 .mapInArrow(sorted_counts, "lang string, phrase string, words int, n long"))
+        return pa.table({"lang": langs.dictionary.take(pa.array(keys[0, member])),
+                         "phrase": pc.binary_join_element_wise(*parts, " ", null_handling="skip"),
+                         "words": pa.array(depth, pa.int32()), "n": n})
+
+    parts = (docs.mapInArrow(suffixes, "part int, lang string, suffixes string, counts binary")
+                 .groupBy("part").applyInArrow(sorted_counts, "lang string, phrase string, words int, n long"))
     counts = parts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return counts.filter((F.col("n") >= min_count) | (F.col("words") == 0))
 
@@ -173,7 +263,8 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, cover
     """
     docs = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counts = stored(phrase_counts(docs, -(-size // task_bytes) or 1, max_words, min_count), "phrases")
+    bounds = _range_bounds(docs, -(-size // task_bytes), size, max_words)
+    counts = stored(phrase_counts(docs, bounds, max_words, min_count), "phrases")
     totals = counts.filter("words = 0").select("lang", "n")
 
     phrases = counts.filter("words > 1").withColumnRenamed("n", "a")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from lodestar.context import table
-from lodestar.llm.collocations import collocations, document_collocations, frequent_prefixes
+from lodestar.llm.collocations import _distinct_suffixes, collocations, document_collocations, frequent_prefixes
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -76,3 +76,14 @@ def test_prefixes_with_weights():
     member, depth, count = frequent_prefixes(keys, weights, [30, 30, 30])
     got = {tuple(keys[:d + 1, m].tolist()): n for m, d, n in zip(member, depth, count.tolist())}
     assert len(got) == len(member) and got == {p: n for p, n in expected.items() if n >= 30}
+
+
+def test_suffixes_are_sent_once_in_order():
+    rng = np.random.default_rng(4)
+    keys = list(rng.integers(-1, 4, (4, 300)))
+    rows = list(zip(*(k.tolist() for k in keys)))
+    expected = sorted(Counter(rows[:-9]).items())
+    for size in (4, 1 << 21):  # with the larger one, the numbers of a row do not fit in one integer
+        columns, counts, cuts = _distinct_suffixes(keys, [size] * 4, bounds=9)
+        assert list(zip(zip(*(c.tolist() for c in columns)), counts.tolist())) == expected
+        assert cuts.tolist() == [sum(row < bound for row, _ in expected) for bound in rows[-9:]]
