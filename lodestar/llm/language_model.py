@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 
 from lodestar.context import table
 from lodestar.llm.toxicity import held_out
+from lodestar.llm.words import cut_words, text_runs
 
 #: Text bytes of a block of documents, and n-grams whose counts are added up in one group.
 BLOCK_BYTES = 6_000_000
 GROUP_GRAMS = 2_000_000
+#: Bytes of text whose words are hashed at a time.
+HASHED_AT_ONCE = 1_000_000
 #: Share of an n-gram's own estimate in its probability, by order from two on; the rest comes from one word less.
 WEIGHTS = (0.1, 0.3)
 _RANDOM = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 257, np.uint64)
@@ -39,23 +42,28 @@ _LOW = 40  # bits of an n-gram's hash that are sent within its group
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Even 64-bit hashes of all tokens, and each text's number of them: words cut at ASCII white space, then one end."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
-    words = lists.flatten()
-    edges = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
-    sizes = np.diff(edges)
-    real = sizes > 0  # a text that begins or ends in white space has empty words there
-    owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))[real]
-    sizes, starts = sizes[real], edges[:-1][real] - edges[0]
-    tokens = np.full(len(owner) + len(lists), _END)
-    if len(sizes):
+    """Even 64-bit hashes of all tokens, and each text's number of them: words cut at ASCII white space, then one end.
+
+    Hashing takes many times the room of the text, so only a part of the texts is hashed at a time.
+    """
+    parts = [_hashed(texts.slice(*run)) for run in text_runs(texts, HASHED_AT_ONCE)]
+    return (np.concatenate([np.empty(0, np.uint64), *(tokens for tokens, _ in parts)]),
+            np.concatenate([np.empty(0, np.int64), *(lengths for _, lengths in parts)]))
+
+
+def _hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words, owner, _ = cut_words(texts)
+    tokens = np.full(len(words) + len(texts), _END)
+    if len(words):
         # A word's hash is a polynomial with a random number for each byte.
-        chars = np.frombuffer(words.buffers()[2], np.uint8)[edges[0]:edges[-1]]
+        edges = np.frombuffer(words.buffers()[1], np.int32)
+        starts, sizes = edges[:-1], np.diff(edges)
         powers = np.cumprod(np.full(sizes.max(), _MIX))
+        chars = np.frombuffer(words.buffers()[2], np.uint8)
         hashes = np.add.reduceat(_RANDOM[chars] * powers[np.arange(len(chars)) - np.repeat(starts, sizes)], starts)
         hashes = (hashes ^ hashes >> np.uint64(32)) * _MIX
         tokens[np.arange(len(owner)) + owner] = (hashes ^ hashes >> np.uint64(32)) & ~np.uint64(1)
-    return tokens, np.bincount(owner, minlength=len(lists)) + 1
+    return tokens, np.bincount(owner, minlength=len(texts)) + 1
 
 
 def _grams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:

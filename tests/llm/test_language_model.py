@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from lodestar.context import table
@@ -62,3 +63,15 @@ def test_odd_tables(spark):
     assert sorted(r.n_tokens for r in got) == [1, 3, 3, 3, 100_001]
     assert language_model.score_texts(docs.limit(0), docs.doc_id.isNotNull()).collect() == []
     assert len(language_model.score_texts(docs, docs.doc_id < 0).collect()) == 5
+
+
+def test_texts_are_hashed_in_parts(monkeypatch):
+    texts = pa.array(["The cat  sat", None, "", " \t on THE\nmat ", "é cat", "mat"] * 5)
+    whole, lengths = language_model._tokens(texts)
+    rooms = []
+    hashed = language_model._hashed
+    monkeypatch.setattr(language_model, "HASHED_AT_ONCE", 20)
+    monkeypatch.setattr(language_model, "_hashed", lambda some: rooms.append(some.nbytes) or hashed(some))
+    tokens, again = language_model._tokens(texts)
+    assert len(rooms) > 5 and tokens.tolist() == whole.tolist()
+    assert again.tolist() == lengths.tolist() == [4, 1, 1, 4, 3, 2] * 5
