@@ -63,3 +63,23 @@ def test_words_of_texts():
         got += [dict(zip(words[of[a:b]].tolist(), counts[a:b].tolist())) for a, b in zip(edges[:-1], edges[1:])]
     plain = [{"élan": 2, "don": 1, "t": 1, "x": 1, "y": 1}, {}, {}, {}, {"a": 1, "b": 2}]
     assert got == [{xxhash.xxh3_64_intdigest(w): n for w, n in words.items()} for words in plain]
+
+
+def test_index_is_built_in_parts(monkeypatch):
+    rng = np.random.default_rng(6)
+    lengths = rng.integers(1, 9, 200)
+    terms = np.concatenate([np.sort(rng.choice(30, n, replace=False)) for n in lengths]).astype(np.int32)
+    weights = rng.random(len(terms)).astype(np.float32)
+    whole = toxicity.ExampleIndex(lengths, terms, weights, 30)._by_term
+    monkeypatch.setattr(toxicity, "INDEXED_AT_ONCE", 7)  # parts end inside examples
+    parts = toxicity.ExampleIndex(lengths, terms, weights, 30)._by_term
+    assert all(np.array_equal(a, b) for a, b in zip(whole, parts))
+    column, matrix, first, held, examples, values = parts
+    example = np.repeat(np.arange(200), lengths)
+    for term in range(30):
+        own = terms == term
+        if column[term] >= 0:
+            assert np.array_equal(matrix[column[term], example[own]], weights[own])
+        else:
+            at = slice(first[term], first[term] + held[term])
+            assert np.array_equal(examples[at], example[own]) and np.array_equal(values[at], weights[own])
