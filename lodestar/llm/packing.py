@@ -56,18 +56,23 @@ class _WordIds(dict):
         self._tokenizer.encode_special_tokens = True  # their strings in a document are ordinary text
         self._model = self._tokenizer.model
         self._characters = _byte_characters()
+        ids = np.arange(max(self._tokenizer.get_vocab().values()) + 1, dtype="<u4").tobytes()
+        self._bytes = [ids[i:i + 4] for i in range(0, len(ids), 4)]
 
     def _part(self, part: str) -> bytes:
-        if part in self:
-            return self[part]
-        characters = part.encode().decode("latin-1").translate(self._characters)
-        return np.array([t.id for t in self._model.tokenize(characters)], "<u4").tobytes()
+        if known := self.get(part):
+            return known
+        # The ASCII characters of a basic word are printable, so they stand for themselves.
+        characters = part if part.isascii() else part.encode().decode("latin-1").translate(self._characters)
+        return b"".join([self._bytes[t.id] for t in self._model.tokenize(characters)])
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             for _ in range(REMEMBERED_WORDS // 2):
                 self.popitem()
-        if _BASIC_WORD.fullmatch(word):  # in normal form, so only case and parts are left to settle
+        if word.isascii() and word.isalpha():
+            ids = self._part(word.lower())
+        elif _BASIC_WORD.fullmatch(word):  # in normal form, so only case and parts are left to settle
             ids = b"".join(map(self._part, _PARTS.findall(word.lower())))
         else:
             ids = self.encode(word)

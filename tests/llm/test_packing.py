@@ -64,3 +64,10 @@ def test_odd_rows(spark):
     assert sum(r.length for r in got) == 4 + 30_000
     assert [r.ids for r in got if r.doc_id is None] == [[2]]
     assert pack_documents(docs.limit(0)).collect() == []
+
+
+def test_plain_words_are_not_translated(monkeypatch):
+    words = _WordIds(PATH)
+    monkeypatch.setattr(words, "_characters", None)  # only other letters need it
+    for word in ("The", "tokenisation", "A1b2-C3", "zqxjkv", "x_y=z;"):
+        assert words[word] == words.encode(word)
