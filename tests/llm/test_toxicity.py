@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -83,3 +85,12 @@ def test_index_is_built_in_parts(monkeypatch):
         else:
             at = slice(first[term], first[term] + held[term])
             assert np.array_equal(examples[at], example[own]) and np.array_equal(values[at], weights[own])
+
+
+def test_index_keeps_each_weight_once():
+    rng = np.random.default_rng(3)
+    lengths = np.full(2000, 100)
+    terms = np.concatenate([np.sort(rng.choice(20_000, 100, replace=False)) for _ in lengths]).astype(np.int32)
+    index = toxicity.ExampleIndex(lengths, terms, rng.random(len(terms)).astype(np.float32), 20_000)
+    assert index.nearest([(terms[:100], np.full(100, 0.1))], 3)
+    assert len(pickle.dumps(index, 5)) < 8 * len(terms) + 24 * 20_000
