@@ -3,9 +3,9 @@
 Texts are sets of shingles.  Small and large sets are joined in different
 ways.  Two similar small sets share a subset of a fixed size, so each small
 set lists its subsets of that size, and equal subsets are links.  That grows
-too fast for large sets: they scan inverted lists, which hold the sets of
-each shingle, and compare themselves with the sets they find there.  The
-size where one way gets dearer than the other is found from the corpus.
+too fast for large sets: they meet in inverted lists, which hold the sets of
+each shingle.  Those that meet often enough are compared.  The size where
+one way gets dearer than the other is found from the corpus.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.context import table
@@ -32,6 +32,10 @@ MAX_LISTED = 24
 COUNTERS, COUNTER_ROW = 1 << 20, 1 << 13
 #: Pairs left per list entry at which all are compared instead of going on with hubs.
 FEW_PAIRS = 4
+#: Similar sets must meet in one list, and in one more for so many shingles of the smaller set.
+MEET_AGAIN = 64
+#: Long integers in a sketch, the parity of a set in a fixed number of bits.
+SKETCH = 4
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,6 +72,12 @@ def _parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), bitorder="little")
 
 
+def _sketch(shingles: np.ndarray) -> list[int]:
+    """The parities of the lowest bits of the shingles, in a few long integers."""
+    odd = np.bincount((shingles & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8").tolist()
+
+
 def _least_difference(a: np.ndarray, b: np.ndarray) -> int:
     """Bits in which two parities differ; each shingle that only one set has changes one, so there are no fewer of those."""
     while len(a) != len(b):
@@ -88,12 +98,13 @@ def _hashes(text: str, words: int) -> Column:
 
 
 def _described(text: str, words: int) -> Column:
-    """Size, digest and parity of the shingle set of a text column."""
-    @F.arrow_udf("struct<n int, print binary, parity binary>")
+    """Size, digest, parity and sketch of the shingle set of a text column."""
+    kinds = {"n": pa.int32(), "print": pa.binary(), "parity": pa.binary(), "sketch": pa.list_(pa.int64())}
+
+    @F.arrow_udf("struct<n int, print binary, parity binary, sketch array<bigint>>")
     def of(texts: pa.Array) -> pa.Array:
-        rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), _parity(s).tobytes()) for s in _shingle_sets(texts, words)]
-        return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))],
-                                          ["n", "print", "parity"])
+        rows = [(len(s), xxhash.xxh3_128_digest(s.tobytes()), _parity(s).tobytes(), _sketch(s)) for s in _shingle_sets(texts, words)]
+        return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds.values())], list(kinds))
 
     return of(text)
 
@@ -144,9 +155,9 @@ def _counters(sets: DataFrame, words: int) -> np.ndarray:
 
 
 def _rarest(shingles: np.ndarray, counters: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest shingles of a set, so many that every similar set has one of them among its own rarest."""
+    """The rarest shingles of a set, rarest first: so many that it meets every similar set often enough."""
     order = np.lexsort((shingles, counters[_counter_of(shingles)]))
-    return shingles[order[:len(shingles) - -(-percent * len(shingles) // 100) + 1]]
+    return shingles[order[:len(shingles) - -(-percent * len(shingles) // 100) + 1 + len(shingles) // MEET_AGAIN]]
 
 
 def _cheapest_boundary(sets: DataFrame, counters: np.ndarray, percent: int, words: int) -> int:
@@ -204,7 +215,7 @@ def _small_links(sets: DataFrame, boundary: int, percent: int, words: int) -> Da
 
 
 def _list_entries(sets: DataFrame, counters: np.ndarray, boundary: int, percent: int, words: int) -> DataFrame:
-    """Inverted lists of the rarest shingles of each set, as rows ``(shingle, node, n)``."""
+    """Inverted lists of the rarest shingles of each set, as rows ``(shingle, node, n, place)``; ``place`` is 0 for the rarest."""
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen = [_rarest(s, counters, percent) for s in _shingle_sets(batch.column("text"), words)]
@@ -212,10 +223,12 @@ def _list_entries(sets: DataFrame, counters: np.ndarray, boundary: int, percent:
                 sizes = [len(c) for c in chosen]
                 yield pa.record_batch([pa.array(np.concatenate(chosen).view(np.int64)),
                                        pa.array(np.repeat(batch.column("node").to_numpy(), sizes)),
-                                       pa.array(np.repeat(batch.column("n").to_numpy(), sizes))], names=["shingle", "node", "n"])
+                                       pa.array(np.repeat(batch.column("n").to_numpy(), sizes)),
+                                       pa.array(np.concatenate([np.arange(size, dtype=np.int32) for size in sizes]))],
+                                      names=["shingle", "node", "n", "place"])
 
     within_reach = F.col("n") >= _partner_sizes(boundary + 1, percent)[0]
-    return sets.filter(within_reach).select("node", "n", "text").mapInArrow(entries, "shingle long, node long, n int")
+    return sets.filter(within_reach).select("node", "n", "text").mapInArrow(entries, "shingle long, node long, n int, place int")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int, words: int) -> DataFrame:
@@ -246,36 +259,54 @@ def _large_links(entries: DataFrame, sets: DataFrame, links: DataFrame, boundary
                  words: int) -> DataFrame:
     """``links``, and more that connect all similar sets of which one has more than ``boundary`` shingles.
 
-    Every list first compares its sets with one of them, its hub.  Sets that
-    are linked already, directly or not, need no comparison, so a large group
-    of near copies is settled by few.  This goes on with what is left of the
-    lists while it helps and many pairs are left; then all of those are
-    compared.
+    Every long list first compares its sets with one of them, its hub.  Sets
+    that are linked already, directly or not, need no comparison, so a large
+    group of near copies is settled by few.  This goes on with what is left of
+    the long lists while it helps and many pairs are left; then those sets are
+    compared that meet in enough lists, short ones included.
+
+    Two sets can only be similar if few shingles are in one of them alone.
+    Their sketches differ in no more bits than that, and the places before
+    those where they first meet hold no more shingles.
     """
-    possible = ((F.greatest("n_a", "n_b") > boundary)
-                & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
+    size = F.col("n_a") + F.col("n_b")
+    again = F.floor(F.least("n_a", "n_b") / MEET_AGAIN)  # meetings that must follow the first
+    unlike = sum(F.coalesce(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])), F.lit(0)) for i in range(SKETCH))
+    apart = F.greatest(unlike, F.col("place_a") + F.col("place_b") - 2 * again)
+    possible = ((F.col("root_a") != F.col("root_b")) & (F.greatest("n_a", "n_b") > boundary)
+                & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+                & ((size - apart) * (100 + percent) >= size * 2 * percent))
+    columns = ["node", "n", "place", "sketch", "root"]
+    end = lambda df, name: df.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in columns])
+    same_list = Window.partitionBy("shingle")
+    shared = stored(entries.withColumn("held", F.count("*").over(same_list)).filter("held > 1"), "shared")
+    is_long = F.col("held") > 2 * FEW_PAIRS + 1
+    short = shared.filter(~is_long).select("shingle", "node", "n", "place", F.lit(None).cast("array<bigint>").alias("sketch"),
+                                           F.col("node").alias("root"))
+    entries = shared.filter(is_long).drop("held").join(sets.select("node", "sketch"), "node")
     helped = True
     while True:
         roots = stored(connected_components(links), "roots")
-        open_ = (entries.select("shingle", "node", "n").join(roots, "node", "left")
-                        .withColumn("root", F.coalesce("root", "node")).repartition("shingle"))
-        split = open_.groupBy("shingle").agg(F.min("root").alias("one"), F.max("root").alias("other")).filter("one <> other")
-        entries = stored(open_.join(split.select("shingle"), "shingle"), "entries")
-        parts = entries.groupBy("shingle", "root").agg(F.count("*").cast("double").alias("c"), F.min(F.struct("node", "n")).alias("first"))
+        rooted = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        open_ = rooted.withColumn("one", F.min("root").over(same_list)).withColumn("other", F.max("root").over(same_list))
+        rooted = stored(open_.filter("one <> other").select("shingle", *columns), "entries")
+        entries = rooted.drop("root")
+        parts = rooted.groupBy("shingle", "root").agg(F.count("*").cast("double").alias("c"),
+                                                      F.min(F.struct("place", "node", "n", "sketch", "root")).alias("first"))
         per_list = parts.groupBy("shingle").agg(F.sum("c").alias("c"), F.sum(F.col("c") * F.col("c")).alias("same"),
-                                                F.max_by(F.struct("first", "root"), "c").alias("hub"))
-        rows, left = per_list.agg(F.sum("c"), F.sum((F.col("c") * F.col("c") - F.col("same")) / 2)).first()
-        if not rows:
-            return links
-        last = left <= FEW_PAIRS * rows or not helped
+                                                F.min(F.struct(-F.col("c"), "first")).alias("hub"))
+        pairs_left = (F.col("c") * F.col("c") - F.col("same")) / 2
+        rows, left = per_list.agg(F.sum("c"), F.sum(pairs_left)).first()
+        last = not rows or left <= FEW_PAIRS * rows or not helped
         if last:
-            other = entries.select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-            met = entries.join(other, "shingle").filter("a < node")
+            every = rooted.unionByName(short)
+            met = end(every, "a").join(end(every, "b"), "shingle").filter(possible & (F.col("node_a") < F.col("node_b")))
+            met = met.groupBy("node_a", "node_b").agg(F.count("*").alias("times"), F.first(again).alias("again")).filter("times > again")
         else:
-            met = entries.join(per_list.select("shingle", F.col("hub.first.node").alias("a"), F.col("hub.first.n").alias("n_a"),
-                                               F.col("hub.root").alias("root_a")), "shingle")
-        pairs = met.filter("root_a <> root").withColumnRenamed("n", "n_b").filter(possible).select("a", F.col("node").alias("b"))
-        found = stored(_similar(stored(pairs.distinct(), "pairs"), sets, percent, words), "similar")
+            hubs = per_list.select("shingle", "hub.first.*")
+            met = end(hubs, "a").join(end(rooted, "b"), "shingle").filter(possible).select("node_a", "node_b").distinct()
+        pairs = stored(met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), "pairs")
+        found = stored(_similar(pairs, sets, percent, words), "similar")
         links, helped = links.unionAll(found), not found.isEmpty()
         if last:
             return links
@@ -299,11 +330,12 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 4, percent: int = 85, i
     rows = stored(numbered.select("id", "row", "text", "set.*"), "texts")
     # Equal sets are one node, named by its first row.
     nodes = stored(rows.filter("n > 0").groupBy("n", "print").agg(F.min("row").alias("node"), F.min("id").alias("low")), "nodes")
-    sets = rows.select(F.col("row").alias("node"), "n", "parity", "text")
-    once = lambda df: df.join(nodes.select("node"), "node", "left_semi")
+    sets = rows.select(F.col("row").alias("node"), "n", "parity", "sketch", "text")
+    copies = stored(rows.filter("n > 0").select(F.col("row").alias("node")).join(nodes, "node", "left_anti"), "copies")
+    once = lambda df: df.join(copies, "node", "left_anti")
     counters = _counters(sets, shingle_words)
     boundary = _cheapest_boundary(sets, counters, percent, shingle_words)
-    small = once(sets.filter(F.col("n") <= boundary).drop("parity"))
+    small = once(sets.filter(F.col("n") <= boundary).drop("parity", "sketch"))
     links = stored(_small_links(small, boundary, percent, shingle_words), "small_links")
     entries = once(_list_entries(sets, counters, boundary, percent, shingle_words))
     links = _large_links(entries, sets, links, boundary, percent, shingle_words)

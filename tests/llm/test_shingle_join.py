@@ -70,3 +70,19 @@ def test_near_copies_of_all_sizes(spark, boundary, monkeypatch):
     frame = spark.createDataFrame([(i, t, 1, 2) for i, t in docs], "doc_id long, text string, n int, node int")
     assert sorted(map(tuple, jaccard_groups(frame).collect())) == _plain(docs)
     assert jaccard_groups(frame.limit(0)).collect() == []
+
+
+def test_few_comparisons_in_a_group_of_unlike_copies(spark, monkeypatch):
+    # Invented texts: copies of one text, most of them edited too much to be similar to each other.
+    rng = np.random.default_rng(5)
+    base, compared, similar = [f"w{i}" for i in range(150)], [], shingle_join._similar
+    docs = [(i, " ".join(_edited(rng, base, i % 12))) for i in range(360)]
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return similar(pairs, *args)
+
+    monkeypatch.setattr(shingle_join, "_similar", counted)
+    got = jaccard_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == _plain(docs)
+    assert sum(compared) < 10 * len(docs)
