@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from lodestar.context import table
 from lodestar.llm.packing import pack_documents
-from lodestar.llm.secret_scan import secret_spans
+from lodestar.llm.secret_scan import masked_secrets
 from lodestar.llm.simhash import near_duplicate_groups
-from lodestar.llm.spans import mask_spans
 from lodestar.llm.storage import stored
 from lodestar.llm.toxicity import fit_toxicity, held_out, toxicity
 
@@ -55,7 +54,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     Null texts stay null, and repeated rows stay repeated.  A column
     ``n_chars``, where there is one, gets the new length.
     """
-    masked = docs.withColumn("text", mask_spans("text", secret_spans("text")))
+    masked = docs.withColumn("text", masked_secrets("text"))
     if "n_chars" not in docs.columns:
         return masked
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

@@ -13,6 +13,7 @@ import base64
 import os
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import accumulate
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.context import table
-from lodestar.llm.spans import SPANS, count_kind, listed, of_kinds
+from lodestar.llm.spans import SPANS, count_kind, listed, masked, of_kinds
 from lodestar.llm.storage import each_text
 
 #: Kinds found by their form, in the order in which spans of one start are listed; random strings come last.
@@ -125,6 +126,11 @@ def _find(text: str, encoding: tiktoken.Encoding, candidate: re.Pattern, min_len
     return [{"kind": kinds[k], "start": start, "stop": stop} for start, k, stop in sorted(found)]
 
 
+def _finder(min_length: int, max_ratio: float, vocabulary_dir: str | None) -> Callable[[str | None], list[dict]]:
+    candidate = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % min_length)
+    return lambda text: _find(text, _encoding(vocabulary_dir), candidate, min_length, max_ratio) if text else []
+
+
 def secret_spans(text: str | Column, min_length: int = 20, max_ratio: float = 1.9, vocabulary_dir: str | None = None) -> Column:
     """Spans of secrets in a text column, by start and then kind.
 
@@ -136,13 +142,28 @@ def secret_spans(text: str | Column, min_length: int = 20, max_ratio: float = 1.
     from the folder that each worker's TOKENIZER_DIR names.  Null and empty
     texts have no spans.
     """
-    candidate = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % min_length)
+    find = _finder(min_length, max_ratio, vocabulary_dir)
 
     @F.arrow_udf(SPANS)
     def of(texts: pa.Array) -> pa.Array:
-        encoding = _encoding(vocabulary_dir)
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
-        return pa.array([_find(t, encoding, candidate, min_length, max_ratio) if t else [] for t in each_text(texts)], kind)
+        return pa.array([find(t) for t in each_text(texts)], kind)
+
+    return of(text)
+
+
+def masked_secrets(text: str | Column, min_length: int = 20, max_ratio: float = 1.9, vocabulary_dir: str | None = None) -> Column:
+    """The text with each of its :func:`secret_spans` replaced by its kind in brackets; null stays null.
+
+    Texts are searched and masked in one step.  With a column of spans in
+    between, each task would need two Python workers, which stay in memory
+    and take their share of later work.
+    """
+    find = _finder(min_length, max_ratio, vocabulary_dir)
+
+    @F.arrow_udf("string")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([masked(t, find(t)) for t in each_text(texts)], pa.string())
 
     return of(text)
 

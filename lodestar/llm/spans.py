@@ -31,7 +31,8 @@ def listed(spans: Column | str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
-def _mask(text: str | None, spans: list | None) -> str | None:
+def masked(text: str | None, spans: list | None) -> str | None:
+    """One text with every span replaced by its kind in brackets; overlapping spans become one."""
     if not text or not spans:
         return text
     kept, at = [], 0
@@ -44,5 +45,5 @@ def _mask(text: str | None, spans: list | None) -> str | None:
 
 @F.arrow_udf(StringType())
 def mask_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The text with every span replaced by its kind in brackets; overlapping spans become one."""
-    return pa.array([_mask(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+    """:func:`masked` for a column of texts and one of their spans."""
+    return pa.array([masked(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
