@@ -28,14 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents without those that are more likely toxic than not, judged by the labelled ones.
 
     Null and empty texts are judged alike, as texts without words; repeated
-    rows go or stay together; an empty table stays empty.  The toxic rows are
-    stored by key first, so that no task scores texts and writes whole rows at
-    the same time.
+    rows go or stay together; an empty table stays empty.  Each row is judged
+    where it is read, so no text is sent between machines.
     """
     labels = table(spark, tables_dir, "labels").filter(~held_out("doc_id"))
-    scored = docs.select(*_row_key(), toxicity(fit_toxicity(docs, labels), "text")["score"].alias("score"))
-    toxic = stored(scored.filter("score >= 0.5").select("__row", "__sum").distinct(), "toxic")
-    return docs.select("*", *_row_key()).join(toxic, ["__row", "__sum"], "left_anti").select(*docs.columns)
+    return docs.filter(toxicity(fit_toxicity(docs, labels), "text")["score"] < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
