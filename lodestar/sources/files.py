flatten_sales_json_files: tell the form of a JSON file by its first value

Symptom: all text of the JSON files was read once only to find the files that hold an array, and then again to read the sales.
Evidence: for 1.5 million sales the query read 16.0 million rows; the search for a line that opens an array read about 7 million of them.
Fix: the first value of each file tells its form. Reading stops behind it, so a file of one object per line is not read to its end. Only files whose first value is broken, too large or something else are still searched.
Effect: at 1 GB of input CPU 1050 -> 938 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 18.05 -> 11.09 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4699 -> 4370 s, shuffle 14.48 -> 14.48 GB, spill 0.00 -> 0.00 GB, read 108.50 -> 66.69 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1066 -> 941 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 18.05 -> 11.09 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -63,16 +63,34 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str | No
     return reader.parquet(path)
 
 
+def _holds_array(spark: SparkSession, path: str) -> dict[str, bool]:
+    """For each JSON file under ``path`` that is not empty, whether it holds an array rather than one object per line.
+
+    The first value of a file tells: reading stops behind it, after one line
+    where each has an object.  Files whose first value is neither an object
+    nor an array with elements, is broken or is too large for a variant are
+    searched for a line that opens an array.
+    """
+    first = spark.read.options(multiLine=True, singleVariantColumn="first", recursiveFileLookup=True).json(path).select(
+        "_metadata.file_path", F.try_variant_get("first", "$[0]", "variant").isNotNull().alias("array"),
+        F.try_variant_get("first", "$", "map<string,variant>").isNotNull().alias("object")).collect()
+    found = {unquote(r.file_path): r.array for r in first if r.array or r.object}
+    unclear = [unquote(r.file_path) for r in first if not (r.array or r.object)]
+    if unclear:
+        opens = F.max(F.col("value").rlike(r"^\s*\[")).alias("array")
+        lines = spark.read.text(unclear).select("value", "_metadata.file_path")
+        found |= {unquote(r.file_path): r.array for r in lines.groupBy("file_path").agg(opens).collect()}
+    return found
+
+
 def read_json_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """JSON files that hold either one object per line or one array of objects, over any number of lines.
 
-    A first pass finds the files with a line that opens an array.  Each of
-    those is read whole by one task; all others are split as usual.
+    Each file with an array is read whole by one task; all others are split
+    as usual.
     """
-    opens = F.max(F.col("value").rlike(r"^\s*\["))
-    lines = spark.read.option("recursiveFileLookup", True).text(path).select("value", "_metadata.file_path")
     rows = spark.createDataFrame([], schema)
-    files = {unquote(r.file_path): r.array for r in lines.groupBy("file_path").agg(opens.alias("array")).collect()}
+    files = _holds_array(spark, path)
     for array in (False, True):
         chosen = [f for f, is_array in files.items() if is_array == array]
         if chosen:

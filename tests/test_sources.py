@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 
-from lodestar.sources.files import read_csv, read_json, read_parquet, write_csv, write_json, write_parquet
+from lodestar.sources.files import read_csv, read_json, read_json_files, read_parquet, write_csv, write_json, write_parquet
 
 
 def test_multiline_json_array_gives_one_row_per_element(spark, tmp_path):
@@ -56,3 +56,21 @@ def test_csv_keeps_microseconds_quotes_and_line_breaks(spark, tmp_path):
     df = spark.createDataFrame(rows, "id long, at timestamp_ntz, note string")
     write_csv(df, str(tmp_path / "out"))
     assert sorted(tuple(r) for r in read_csv(spark, str(tmp_path / "out"), df.schema, multi_line=True).collect()) == rows
+
+
+def test_json_files_of_each_form(spark, tmp_path):
+    # Invented files; some are deliberately broken.
+    files = [('{"id":1}\n{"id":2}\n\n{"id":null}', [1, 2, None]), ('\n  {"id":3}\n{"id":3}', [3, 3]), ('[{"id":4},{"id":5}]', [4, 5]),
+             ('\n [\n{\n"id":6\n}\n,\n{"id":7}]', [6, 7]), ('[\n{\n"id":\n8}\n]', [8]), ("[\n]", []), ("", []),
+             ('x\n{"id":9}', [9, None]), ('[\n{"id":10},\n{"id"', [None]), ('[\n{"id":11,"a":1,"a":2}\n]', [11]), ('"text"\n{"id":12}', [12, None])]
+    for i, (text, ids) in enumerate(files):
+        path = tmp_path / f"part {i}%20.json"
+        path.write_text(text)
+        assert sorted((r.id for r in read_json_files(spark, str(path), "id long").collect()), key=str) == ids
+
+
+def test_json_files_are_not_searched_to_find_their_form(spark, tmp_path, monkeypatch):
+    (tmp_path / "lines.json").write_text('{"id":1}\n{"id":2}')
+    (tmp_path / "array.json").write_text('[\n{"id":3}]')
+    monkeypatch.delattr(type(spark.read), "text")
+    assert sorted(r.id for r in read_json_files(spark, str(tmp_path), "id long").collect()) == [1, 2, 3]
