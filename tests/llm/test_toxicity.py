@@ -67,6 +67,20 @@ def test_words_of_texts():
     assert got == [{xxhash.xxh3_64_intdigest(w): n for w, n in words.items()} for words in plain]
 
 
+def test_hashes_of_words():
+    words = ["", "a", "élan", "a" * 300]
+    assert toxicity._hashes(pa.array(["left out", *words])[1:]).tolist() == [xxhash.xxh3_64_intdigest(w) for w in words]
+    assert toxicity._hashes(pa.array([], pa.string())).dtype == np.uint64
+
+
+def test_search_passes_words_without_list():
+    # The last word is in no example; each query ends in another place of the lists.
+    index = toxicity.ExampleIndex(np.full(20, 1), np.arange(20, dtype=np.int32), np.ones(20, np.float32), 21)
+    queries = [[20], [], [19, 20], [0, 20], [3, 7]]
+    found = index.nearest([(np.array(q, int), np.full(len(q), 0.5)) for q in queries], 5)
+    assert found == [[], [], [(0.5, 19)], [(0.5, 0)], [(0.5, 7), (0.5, 3)]]
+
+
 def test_index_is_built_in_parts(monkeypatch):
     rng = np.random.default_rng(6)
     lengths = rng.integers(1, 9, 200)
