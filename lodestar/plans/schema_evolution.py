landing_schema_evolution: parse each landed line once and store it once

Symptom: following the fields of landed sales took 1181 CPU seconds per GB, most of them in steps that stored and read the same lines again.
Evidence: each line was read and parsed twice, once for the quarantine and once for the sales, and all lines were stored again for each level of nested objects, with the values of that level in full.
Fix: the levels that declared sales have are opened in one pass, so lines are stored once; only deeper objects take further passes. Valid and malformed lines are parsed together and parted after that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 801 -> 457 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3917 -> 1805 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.53 GB, longest task 88 -> 87 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 855 -> 473 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -31,6 +31,7 @@ def _declared_paths(schema: T.StructType, prefix: str = "") -> list[str]:
 
 
 DECLARED = _declared_paths(SALE_SCHEMA)
+DECLARED_DEPTH = 1 + max(path.count(".") for path in DECLARED)
 
 
 def _kind(value: Column) -> Column:
@@ -39,29 +40,32 @@ def _kind(value: Column) -> Column:
     return F.when(name.isin("array", "boolean", "object", "string"), name).when(name == "void", "null").otherwise("number")
 
 
-def walk_fields(rows: DataFrame, record: str, out: str = "fields") -> DataFrame:
+def walk_fields(rows: DataFrame, record: str, out: str = "fields", levels: int = DECLARED_DEPTH) -> DataFrame:
     """Replace the variant column ``record`` by ``out``: the path, kind and text of every field of its objects.
 
-    Nested objects are opened level by level until none is left.  Arrays are
-    not looked into.  Objects with fields of their own have no text.
+    The first ``levels`` levels of nested objects are opened in one pass, and
+    deeper ones level by level until none is left.  Arrays are not looked
+    into.  Objects with fields of their own have no text.  A null record
+    gives null.  The result is stored, so it can be used several times.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     members = lambda value: F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
     described = lambda prefix: lambda e: F.struct(F.concat(prefix, e["key"]).alias("path"), _kind(e["value"]).alias("kind"),
                                                   e["value"].alias("value"))
+    texts = F.transform("__new", lambda f: F.struct(
+        f["path"].alias("path"), f["kind"].alias("kind"),
+        F.when((f["kind"] != "object") | (F.size(members(f["value"])) == 0), f["value"].cast("string")).alias("text")))
+    deeper = F.transform(F.filter("__new", lambda f: f["kind"] == "object"),
+                         lambda f: F.transform(members(f["value"]), described(F.concat(f["path"], F.lit(".")))))
     level = rows.withColumn("__new", F.transform(members(F.col(record)), described(F.lit("")))).drop(record)
     level = level.withColumn(out, F.array().cast("array<struct<path:string,kind:string,text:string>>"))
     while True:
+        for _ in range(levels):
+            level = level.withColumns({out: F.concat(out, texts), "__new": F.flatten(deeper)})
         level = level.checkpoint()
-        opened = F.filter("__new", lambda f: f["kind"] == "object")
-        texts = F.transform("__new", lambda f: F.struct(
-            f["path"].alias("path"), f["kind"].alias("kind"),
-            F.when((f["kind"] != "object") | (F.size(members(f["value"])) == 0), f["value"].cast("string")).alias("text")))
-        level = level.withColumn(out, F.concat(out, texts))
-        if level.filter(F.size(opened) > 0).isEmpty():
+        if level.filter(F.size("__new") > 0).isEmpty():
             return level.drop("__new")
-        deeper = F.transform(opened, lambda f: F.transform(members(f["value"]), described(F.concat(f["path"], F.lit(".")))))
-        level = level.withColumn("__new", F.flatten(deeper))
+        levels = 1
 
 
 def take_lines(lines: DataFrame, root: str) -> DataFrame:
@@ -79,11 +83,12 @@ def take_lines(lines: DataFrame, root: str) -> DataFrame:
         stored = _read_or_none(spark, f"{root}/{part}", f"{key}, v int")
         if stored is not None:
             lines = lines.join(stored.filter(F.col("v") <= version).select(*LINE), LINE, "left_anti")
-    records = sale_variants(lines)
+    # Valid and malformed lines stay together until the walk has stored them, so that each is parsed once.
+    records = sale_variants(lines).select(*QUARANTINE_COLUMNS, "record", F.try_variant_get("record", "$", SALE_TYPE).alias("sale"))
+    walked = walk_fields(records.withColumn("value", F.when(F.col("record").isNull(), F.col("value"))), "record")
     nxt = version + 1
-    write_parquet(records.filter("record is null").select(*QUARANTINE_COLUMNS), f"{root}/quarantine/v={nxt}")
-    sale = F.try_variant_get("record", "$", SALE_TYPE).alias("sale")
-    fields = walk_fields(records.filter("record is not null").select(*LINE, "record", sale), "record")
+    write_parquet(walked.filter("fields is null").select(*QUARANTINE_COLUMNS), f"{root}/quarantine/v={nxt}")
+    fields = walked.filter("fields is not null")
     # Keys with dots can give two fields of a line one path; of equal ones the first stays.
     extra = F.transform(F.filter("fields", lambda f: ~f["path"].isin(DECLARED) & f["text"].isNotNull()),
                         lambda f: F.struct(f["path"].alias("path"), f["text"].alias("text")))

@@ -60,3 +60,21 @@ def test_new_fields_are_kept_and_null_before(spark):
     assert [sales[t]["gift.wrap.paper.colour"] for t in "ABC"] == [None, "red", None]
     assert [sales[t]["gift"] for t in "ABC"] == [None, None, "true"] and sales["C"]["tags"] == '["x",{"y":1}]'
     assert sales["B"]["payment"]["amount"] == 2.0 and spark.read.parquet(f"{root}/quarantine").count() == 1
+
+
+def test_lines_are_stored_once_while_walked(spark, monkeypatch):
+    # Invented sale lines: one is as deep as declared sales, one is malformed, one is null.
+    lines = _lines(spark, [(1, 1, '{"transaction_id":"A","product":{"specifications":{"dimensions":{"length":1}}}}'), (1, 2, "{"), (1, 3, None)])
+    stored, checkpoint = [], type(lines).checkpoint
+    monkeypatch.setattr(type(lines), "checkpoint", lambda df, *a: stored.append(1) or checkpoint(df, *a))
+    root = fresh_dir(spark, "evolved")
+    assert evolution.take_lines(lines, root).count() == 5 and len(stored) == 1
+    assert sorted(r.line_no for r in spark.read.parquet(f"{root}/quarantine").filter("value is null or value = '{'").collect()) == [2, 3]
+
+
+def test_objects_deeper_than_declared_ones(spark):
+    # Invented sale lines with objects in objects, some of them empty.
+    deep = '{"transaction_id":"A","a":{"b":{"c":{"d":{"e":{"f":{"g":1},"h":{}}}}}}}'
+    rows = [(1, 1, deep), (2, 1, '{"transaction_id":"B","a":{}}')]
+    got = {r.field: tuple(r)[1:] for r in evolution.take_lines(_lines(spark, rows), fresh_dir(spark, "evolved")).collect()}
+    assert got == _plain([(b, v) for b, _, v in rows])
