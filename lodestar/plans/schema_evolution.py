landing_schema_evolution: find the kind of a JSON value in one step

Symptom: with each line parsed and stored once, the query still took 873 CPU seconds per GB, most of them in the step that opens the fields.
Evidence: the type of each field's value was worked out anew for each comparison that names its kind, up to three times.
Fix: the type is worked out once and looked up in a small map of kinds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 801 -> 457 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3917 -> 1805 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.53 GB, longest task 88 -> 87 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 855 -> 473 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -36,8 +36,9 @@ DECLARED_DEPTH = 1 + max(path.count(".") for path in DECLARED)
 
 def _kind(value: Column) -> Column:
     """The kind of a JSON value: array, boolean, null, number, object or string."""
-    name = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
-    return F.when(name.isin("array", "boolean", "object", "string"), name).when(name == "void", "null").otherwise("number")
+    kinds = {"ARRAY": "array", "BOOLEAN": "boolean", "OBJECT": "object", "STRING": "string", "VOID": "null"}
+    named = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
+    return F.coalesce(F.try_element_at(named, F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)), F.lit("number"))
 
 
 def walk_fields(rows: DataFrame, record: str, out: str = "fields", levels: int = DECLARED_DEPTH) -> DataFrame:
